@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.operators.counts import merge_partial_counts
+from eventtally.session import delete_path, path_exists
 from eventtally.sinks.series_writers import write_series
 from eventtally.sources.series_readers import FILE_SERIES_SCHEMA, read_parquet_series
 
@@ -57,7 +58,7 @@ class SeriesTable:
         return self.spark.read.schema("id STRING").text(f"{self.path}/{APPLIED}")
 
     def _is_applied(self, batch_id: str) -> bool:
-        if not self._exists(f"{self.path}/{APPLIED}"):
+        if not path_exists(self.spark, f"{self.path}/{APPLIED}"):
             return False
         return bool(self.applied_batches().where(F.col("id") == F.lit(batch_id)).limit(1).count())
 
@@ -72,7 +73,7 @@ class SeriesTable:
         if self._is_applied(batch_id):
             return False
         staged = f"{self.path}/{STAGING}/{hashlib.sha256(batch_id.encode()).hexdigest()[:24]}"
-        staged_here = not self._exists(f"{staged}/_SUCCESS")
+        staged_here = not path_exists(self.spark, f"{staged}/_SUCCESS")
         if staged_here:
             touched = batch.select("country").distinct()
             current = self.read().join(touched, "country", "left_semi")
@@ -86,19 +87,5 @@ class SeriesTable:
         )
         if staged_here:
             # Rows staged by an interrupted earlier call are reused above and left in place.
-            self._delete(staged)
+            delete_path(self.spark, staged)
         return True
-
-    def _filesystem(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _exists(self, path: str) -> bool:
-        hadoop_path, fs = self._filesystem(path)
-        return bool(fs.exists(hadoop_path))
-
-    def _delete(self, path: str) -> None:
-        """Remove a staging folder written earlier in the same call."""
-        hadoop_path, fs = self._filesystem(path)
-        fs.delete(hadoop_path, True)
