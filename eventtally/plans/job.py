@@ -6,7 +6,9 @@ One call builds a lazy plan and runs one write:
       -> final count -> shuffle(country) -> sort(country, date) per task -> write
 
 The first shuffle carries one row per key and scan task; the second only the
-result rows. Counters are observed on that same run, not by a second pass.
+result rows. Counters are observed on that same run, not by a second pass:
+line counters on the counted rows (before empty countries are filtered out),
+result counters where the rows enter the writer.
 
 Command line (exit status 0 on success, 5 for an unsupported format, 1 for any
 other failure)::
@@ -69,26 +71,6 @@ class JobCounters:
     written: int
 
 
-def observe_line_counters(
-    split: DataFrame,
-    observation: Observation,
-    *,
-    max_index: int,
-    country_index: int,
-    line_col: str = "value",
-) -> DataFrame:
-    """Attach line counters to the output of :func:`split_lines`, computed as the rows pass."""
-    parts = F.col(FIELDS)
-    ok = has_field(F.col(line_col), parts, max_index)
-    kept = ok & (field_at(parts, country_index) != F.lit(""))
-    return split.observe(
-        observation,
-        F.count(F.lit(1)).alias("input_lines"),
-        F.sum(F.when(ok, 0).otherwise(1)).alias("malformed_lines"),
-        F.sum(F.when(kept, 1).otherwise(0)).alias("kept_events"),
-    )
-
-
 def counted_lines(
     lines: DataFrame,
     observation: Observation,
@@ -96,28 +78,38 @@ def counted_lines(
     on_malformed: str = "fail",
     country_index: int = COUNTRY_INDEX,
     date_index: int = DATE_INDEX,
+    line_col: str = "value",
 ) -> DataFrame:
-    """The job's counting plan over ``lines`` with its line counters observed."""
+    """The job's counting plan over ``lines``, with its line counters observed.
+
+    Every line enters the count: malformed lines under a null key (or the
+    run fails on them, by default) and empty-country lines under ``''``. The
+    counters are observed on the counted rows, where adaptive execution cannot
+    prune them away even when nothing survives the filter, and only then are
+    the extra groups filtered out. The extra groups are few (one per date at
+    most per task), so the shuffle hardly grows.
+    """
     max_index = max(country_index, date_index)
-    split = observe_line_counters(
-        split_lines(lines, max_index=max_index), observation, max_index=max_index, country_index=country_index
-    )
-    events = events_from_fields(
-        split, country_index=country_index, date_index=date_index, on_malformed=on_malformed
+    split = split_lines(lines, max_index=max_index, line_col=line_col)
+    parts = F.col(FIELDS)
+    ok = has_field(F.col(line_col), parts, max_index)
+    if check_mode(on_malformed) == "drop":
+        country = F.when(ok, field_at(parts, country_index))
+        date = F.when(ok, field_at(parts, date_index))
+        keyed = split.select(country.alias("country"), date.alias("date"))
+    else:
+        keyed = events_from_fields(
+            split, country_index=country_index, date_index=date_index, on_malformed="fail", line_col=line_col
+        )
+    every_line = count_by_country_date(keyed)
+    count = F.col("count")
+    observed = every_line.observe(
+        observation,
+        F.coalesce(F.sum(count), F.lit(0)).alias("input_lines"),
+        F.coalesce(F.sum(F.when(F.col("country").isNull(), count)), F.lit(0)).alias("malformed_lines"),
+        F.coalesce(F.sum(F.when(F.col("country") != F.lit(""), count)), F.lit(0)).alias("kept_events"),
     )
-    return count_by_country_date(filter_nonempty_country(events))
-
-
-def _line_counters(observation: Observation, result_rows: int) -> dict:
-    try:
-        return dict(observation.get)
-    except Exception:
-        # Adaptive execution drops the scan side of a plan whose input is
-        # provably empty, and its metrics with it; that only happens when
-        # nothing was read, so the counters are all zero.
-        if result_rows == 0:
-            return {"input_lines": 0, "malformed_lines": 0, "kept_events": 0}
-        raise
+    return filter_nonempty_country(observed)
 
 
 def daily_counts_job(
@@ -159,11 +151,11 @@ def daily_counts_job(
         keep_country=keep_country,
         num_partitions=num_partitions,
     )
-    line_counters = _line_counters(observation, written.written)
+    line_counters = observation.get
     return JobCounters(
         input_lines=int(line_counters["input_lines"]),
-        malformed_lines=int(line_counters["malformed_lines"] or 0),
-        kept_events=int(line_counters["kept_events"] or 0),
+        malformed_lines=int(line_counters["malformed_lines"]),
+        kept_events=int(line_counters["kept_events"]),
         result_rows=written.written,
         processed=written.processed,
         written=written.written,

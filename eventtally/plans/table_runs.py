@@ -161,8 +161,8 @@ def job_record_counters_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = observation.get
     counters = JobCounters(
         input_lines=int(lines["input_lines"]),
-        malformed_lines=int(lines["malformed_lines"] or 0),
-        kept_events=int(lines["kept_events"] or 0),
+        malformed_lines=int(lines["malformed_lines"]),
+        kept_events=int(lines["kept_events"]),
         result_rows=written.written,
         processed=written.processed,
         written=written.written,
