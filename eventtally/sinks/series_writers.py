@@ -142,7 +142,7 @@ def write_series(
     rows = series_rows(counts, count_as_string=count_as_string).observe(
         processed_obs, F.count(F.lit(1)).alias("rows")
     )
-    ordered = sort_series(cluster_by_country(rows, num_partitions))
+    ordered = sort_series(cluster_by_country(rows, num_partitions or _writer_tasks(spark)))
     if fmt == "text":
         body = F.concat_ws(TAB, "country", "date", F.col("count").cast("string"))
         payload = ordered.select(body.alias("value"), "country")
@@ -173,6 +173,21 @@ def write_series(
     return WriteCounters(processed_obs.get["rows"], written_obs.get["rows"])
 
 
+def _writer_tasks(spark: SparkSession) -> int | None:
+    """Number of tasks that write the country folders: the session's shuffle partition count.
+
+    The counted rows are small, so adaptive execution would merge them into a
+    single partition by size, and one task would then open, fill and commit
+    every country's file in turn. A fixed count keeps it from merging them and
+    lets the files be written in parallel, one country per task where the
+    count allows.
+    """
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return None
+
+
 def _rename_partition_folders(spark: SparkSession, root: str, old: str, new: str) -> None:
     """Rename ``<old>=<value>`` folders under ``root`` to ``<new>=<value>``.
 
