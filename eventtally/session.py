@@ -2,8 +2,10 @@
 
 Intermediate tables go under the folder the session names in
 ``spark.checkpoint.dir``, which on a cluster is shared storage every executor
-and the driver can reach. A session without that setting (a test, a notebook
-on one machine) gets a fresh local folder, set as its checkpoint folder.
+and the driver can reach. A local-mode session without that setting (a test,
+a notebook on one machine) gets a fresh local folder, set as its checkpoint
+folder; a cluster session without it is refused rather than handed a folder
+only one machine can see.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir")
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="eventtally-checkpoints-"))
         root = context.getCheckpointDir()
     return root.rstrip("/")
