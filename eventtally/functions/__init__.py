@@ -1,11 +1,5 @@
 """Scalar column expressions used by the operators."""
 
-from eventtally.functions.fields import (
-    TAB,
-    field_at,
-    field_count,
-    has_field,
-    split_leading_fields,
-)
+from eventtally.functions.fields import TAB, field_at, field_count, has_field, has_tabs
 
-__all__ = ["TAB", "field_at", "field_count", "has_field", "split_leading_fields"]
+__all__ = ["TAB", "field_at", "field_count", "has_field", "has_tabs"]

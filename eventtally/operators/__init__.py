@@ -3,7 +3,9 @@
 from eventtally.operators.counts import (
     count_by_country_date,
     count_by_fields,
+    count_every_line,
     count_per_file,
+    kept_counts,
     merge_partial_counts,
 )
 from eventtally.operators.layout import (
@@ -24,9 +26,11 @@ __all__ = [
     "cluster_by_country",
     "count_by_country_date",
     "count_by_fields",
+    "count_every_line",
     "count_per_file",
     "filter_nonempty_country",
     "find_malformed_lines",
+    "kept_counts",
     "malformed_line",
     "merge_partial_counts",
     "partition_placement",

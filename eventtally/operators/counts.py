@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventtally.operators.parse import (
-    COUNTRY_INDEX,
-    DATE_INDEX,
-    filter_nonempty_country,
-    project_fields,
-)
+from eventtally.operators.parse import COUNTRY_INDEX, DATE_INDEX, filter_nonempty_country, keyed_fields
 
 SERIES_KEY = ("country", "date")
 
@@ -26,6 +21,37 @@ def count_by_country_date(events: DataFrame) -> DataFrame:
     return events.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("count"))
 
 
+def count_every_line(
+    lines: DataFrame,
+    *,
+    country_index: int = COUNTRY_INDEX,
+    date_index: int = DATE_INDEX,
+    on_malformed: str = "fail",
+    line_col: str = "value",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Count every line under its ``(country, date)`` key, the uncounted kinds included.
+
+    Empty-country lines land under country ``''`` and, with
+    ``on_malformed="drop"``, malformed lines under a null key; by default a
+    malformed line fails the query. Columns in ``keep`` join the key. The
+    extra groups are at most one per date and task, so counting them costs
+    next to nothing, and the line is parsed once, in the projection below the
+    count, instead of again in a filter. :func:`kept_counts` drops the extra
+    groups.
+    """
+    country, date = keyed_fields(
+        F.col(line_col), country_index=country_index, date_index=date_index, on_malformed=on_malformed
+    )
+    keyed = lines.select(*keep, country.alias("country"), date.alias("date"))
+    return keyed.groupBy(*keep, *SERIES_KEY).agg(F.count(F.lit(1)).alias("count"))
+
+
+def kept_counts(every_line: DataFrame) -> DataFrame:
+    """Drop the malformed (null) and empty-country groups of :func:`count_every_line`."""
+    return filter_nonempty_country(every_line)
+
+
 def count_by_fields(
     lines: DataFrame,
     *,
@@ -37,16 +63,19 @@ def count_by_fields(
     """Parse, filter and count lines in one go, with the positions as parameters.
 
     With the default positions this is the daily series of the export files:
-    field 7 is the first actor's country and field 1 the event date.
+    field 7 is the first actor's country and field 1 the event date. The
+    result equals ``count_by_country_date(filter_nonempty_country(
+    project_fields(...)))``, planned with one parse per line.
     """
-    events = project_fields(
-        lines,
-        country_index=country_index,
-        date_index=date_index,
-        on_malformed=on_malformed,
-        line_col=line_col,
+    return kept_counts(
+        count_every_line(
+            lines,
+            country_index=country_index,
+            date_index=date_index,
+            on_malformed=on_malformed,
+            line_col=line_col,
+        )
     )
-    return count_by_country_date(filter_nonempty_country(events))
 
 
 def count_per_file(
@@ -62,14 +91,8 @@ def count_per_file(
     daily series. Keeping the partials lets a rerun recount only the files that
     changed.
     """
-    events = filter_nonempty_country(
-        project_fields(lines, on_malformed=on_malformed, line_col=line_col, keep=(file_col,))
-    )
-    return (
-        events.groupBy(file_col, *SERIES_KEY)
-        .agg(F.count(F.lit(1)).alias("count"))
-        .withColumnRenamed(file_col, "file_name")
-    )
+    every_line = count_every_line(lines, on_malformed=on_malformed, line_col=line_col, keep=(file_col,))
+    return kept_counts(every_line).withColumnRenamed(file_col, "file_name")
 
 
 def merge_partial_counts(counts: DataFrame) -> DataFrame:

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventtally.functions.fields import field_at, field_count, has_field, split_leading_fields
+from eventtally.functions.fields import field_at, field_count, has_field
 
 DATE_INDEX = 1
 COUNTRY_INDEX = 7
 MALFORMED_MODES = ("fail", "drop")
 
-# Column holding the split fields between the steps below.
-FIELDS = "_fields"
-
 
 def check_mode(on_malformed: str) -> str:
     if on_malformed not in MALFORMED_MODES:
@@ -23,54 +20,41 @@ def check_mode(on_malformed: str) -> str:
 
 def malformed_line(line: Column, max_index: int = COUNTRY_INDEX) -> Column:
     """True when ``line`` has fewer than ``max_index + 1`` fields after trailing tabs go."""
-    return ~has_field(line, split_leading_fields(line, max_index), max_index)
-
+    return ~has_field(line, max_index)
 
-def split_lines(
-    lines: DataFrame,
-    *,
-    max_index: int,
-    line_col: str = "value",
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """``keep`` columns, the line, and its first ``max_index + 1`` fields as ``_fields``.
 
-    The split happens once here; every later test and projection reads the
-    array, so a line is never split twice.
-    """
-    return lines.select(*keep, line_col, split_leading_fields(F.col(line_col), max_index).alias(FIELDS))
+def malformed_error(line: Column, max_index: int) -> Column:
+    """An expression that fails the query, quoting the start of ``line``."""
+    return F.raise_error(
+        F.concat(
+            F.lit(f"malformed line (fewer than {max_index + 1} tab-separated fields): "),
+            F.substring(line, 1, 300),
+        )
+    )
 
 
-def events_from_fields(
-    split: DataFrame,
+def keyed_fields(
+    line: Column,
     *,
-    country_index: int,
-    date_index: int,
-    on_malformed: str,
-    line_col: str = "value",
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """Turn the output of :func:`split_lines` into ``keep`` + ``(country, date)``."""
+    country_index: int = COUNTRY_INDEX,
+    date_index: int = DATE_INDEX,
+    on_malformed: str = "fail",
+) -> tuple[Column, Column]:
+    """``(country, date)`` expressions of ``line`` in which a malformed line is null or an error.
+
+    With ``on_malformed="drop"`` both are null for a malformed line; with
+    ``"fail"`` evaluating either fails the query. The check sits inside both
+    value expressions, so no plan that reads either column can skip it; a
+    separate assertion column would be pruned.
+    """
     max_index = max(country_index, date_index)
-    parts = F.col(FIELDS)
-    ok = has_field(F.col(line_col), parts, max_index)
-    country = field_at(parts, country_index)
-    date = field_at(parts, date_index)
+    ok = has_field(line, max_index)
+    country = field_at(line, country_index)
+    date = field_at(line, date_index)
     if check_mode(on_malformed) == "drop":
-        return split.where(ok).select(*keep, country.alias("country"), date.alias("date"))
-    # The check sits inside both value expressions, so no plan that reads
-    # either column can skip it; a separate assertion column would be pruned.
-    problem = F.raise_error(
-        F.concat(
-            F.lit(f"malformed line (fewer than {max_index + 1} tab-separated fields): "),
-            F.substring(F.col(line_col), 1, 300),
-        )
-    )
-    return split.select(
-        *keep,
-        F.when(ok, country).otherwise(problem).alias("country"),
-        F.when(ok, date).otherwise(problem).alias("date"),
-    )
+        return F.when(ok, country), F.when(ok, date)
+    problem = malformed_error(line, max_index)
+    return F.when(ok, country).otherwise(problem), F.when(ok, date).otherwise(problem)
 
 
 def project_fields(
@@ -94,16 +78,14 @@ def project_fields(
     empty are kept here; :func:`filter_nonempty_country` removes them. Columns
     named in ``keep`` are carried along in front.
     """
-    check_mode(on_malformed)
-    split = split_lines(lines, max_index=max(country_index, date_index), line_col=line_col, keep=keep)
-    return events_from_fields(
-        split,
-        country_index=country_index,
-        date_index=date_index,
-        on_malformed=on_malformed,
-        line_col=line_col,
-        keep=keep,
+    line = F.col(line_col)
+    country, date = keyed_fields(
+        line, country_index=country_index, date_index=date_index, on_malformed=on_malformed
     )
+    events = lines.select(*keep, country.alias("country"), date.alias("date"))
+    if on_malformed == "drop":
+        events = events.where(F.col("country").isNotNull())
+    return events
 
 
 def project_country_date(lines: DataFrame, *, on_malformed: str = "fail", line_col: str = "value") -> DataFrame:
@@ -132,7 +114,7 @@ def find_malformed_lines(
     A line is returned when that is below ``max_index + 1``. Every other column
     of ``lines`` is kept as it is, so callers can carry file names and line
     numbers through. The full field count is only computed for the returned
-    rows; the test itself never splits past ``max_index``.
+    rows; the test itself never looks past field ``max_index``.
     """
     return lines.where(malformed_line(F.col(line_col), max_index)).withColumn(
         "n_fields", field_count(F.col(line_col))

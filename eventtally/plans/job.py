@@ -28,17 +28,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.functions.fields import field_at, has_field
-from eventtally.operators.counts import count_by_country_date
-from eventtally.operators.parse import (
-    COUNTRY_INDEX,
-    DATE_INDEX,
-    FIELDS,
-    check_mode,
-    events_from_fields,
-    filter_nonempty_country,
-    split_lines,
-)
+from eventtally.operators.counts import count_every_line, kept_counts
+from eventtally.operators.parse import COUNTRY_INDEX, DATE_INDEX, check_mode
 from eventtally.sinks.series_writers import (
     OverlappingPaths,
     UnsupportedFormat,
@@ -82,26 +73,19 @@ def counted_lines(
 ) -> DataFrame:
     """The job's counting plan over ``lines``, with its line counters observed.
 
-    Every line enters the count: malformed lines under a null key (or the
-    run fails on them, by default) and empty-country lines under ``''``. The
-    counters are observed on the counted rows, where adaptive execution cannot
-    prune them away even when nothing survives the filter, and only then are
-    the extra groups filtered out. The extra groups are few (one per date at
-    most per task), so the shuffle hardly grows.
+    Every line enters the count (see :func:`count_every_line`): malformed
+    lines under a null key, empty-country lines under ``''``. The counters are
+    observed on the counted rows, where adaptive execution cannot prune them
+    away even when nothing survives the filter, and only then are the extra
+    groups dropped.
     """
-    max_index = max(country_index, date_index)
-    split = split_lines(lines, max_index=max_index, line_col=line_col)
-    parts = F.col(FIELDS)
-    ok = has_field(F.col(line_col), parts, max_index)
-    if check_mode(on_malformed) == "drop":
-        country = F.when(ok, field_at(parts, country_index))
-        date = F.when(ok, field_at(parts, date_index))
-        keyed = split.select(country.alias("country"), date.alias("date"))
-    else:
-        keyed = events_from_fields(
-            split, country_index=country_index, date_index=date_index, on_malformed="fail", line_col=line_col
-        )
-    every_line = count_by_country_date(keyed)
+    every_line = count_every_line(
+        lines,
+        country_index=country_index,
+        date_index=date_index,
+        on_malformed=on_malformed,
+        line_col=line_col,
+    )
     count = F.col("count")
     observed = every_line.observe(
         observation,
@@ -109,7 +93,7 @@ def counted_lines(
         F.coalesce(F.sum(F.when(F.col("country").isNull(), count)), F.lit(0)).alias("malformed_lines"),
         F.coalesce(F.sum(F.when(F.col("country") != F.lit(""), count)), F.lit(0)).alias("kept_events"),
     )
-    return filter_nonempty_country(observed)
+    return kept_counts(observed)
 
 
 def daily_counts_job(

@@ -14,7 +14,7 @@ their names). The tests run both and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.operators.counts import count_by_country_date, count_by_fields, count_per_file, merge_partial_counts
@@ -32,7 +32,6 @@ from eventtally.sources.series_readers import (
     read_text_series,
 )
 
-from pyspark.sql import Observation
 
 # Partition count given explicitly when placement is reported, so that the
 # check cannot pass merely because everything landed in one partition.
@@ -50,9 +49,7 @@ def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily series of ``event_lines`` with malformed lines dropped."""
-    return count_by_country_date(
-        filter_nonempty_country(project_country_date(export_lines(spark, tables_dir), on_malformed="drop"))
-    )
+    return count_by_fields(export_lines(spark, tables_dir), on_malformed="drop")
 
 
 def _top_country(counts: DataFrame) -> str | None:
@@ -101,8 +98,8 @@ DAILY_COUNTS_SQL = PARSED_LINES_SQL + "SELECT country, date, count FROM counts"
 
 
 def count_by_country_date_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events per country and date."""
-    return daily_counts(spark, tables_dir)
+    """Events per country and date, from the parsed and filtered events."""
+    return count_by_country_date(filter_nonempty_country_run(spark, tables_dir))
 
 
 MERGED_PARTS_SQL = "SELECT country, date, sum(count)::BIGINT AS count FROM series_parts GROUP BY country, date"

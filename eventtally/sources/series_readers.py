@@ -6,7 +6,7 @@ into the integer 47, move ``country`` last, and fail on an empty output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -60,9 +60,8 @@ def read_parquet_series(spark: SparkSession, root: str, *, string_count: bool =
 def read_series_file(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet files that store ``country`` themselves, without folder names.
 
-    ``path`` may be one data file, several (comma-separated is not supported;
-    pass a glob), or a glob; partition discovery is switched off so that the
-    columns come from the files alone.
+    ``path`` may be one data file, a folder or a glob; partition discovery is
+    switched off so that the columns come from the files alone.
     """
     return (
         spark.read.schema(FILE_SERIES_SCHEMA)
@@ -81,10 +80,8 @@ def read_country_series(spark: SparkSession, root: str, country: str) -> DataFra
     only ever sees that single country's few hundred rows.
     """
     series = read_parquet_series(spark, root).where(F.col("country") == F.lit(country))
-    ranked = series.withColumn(
-        "pos",
-        F.row_number().over(_date_order_within("country")).cast("long"),
-    )
+    by_date = Window.partitionBy("country").orderBy("date")
+    ranked = series.withColumn("pos", F.row_number().over(by_date).cast("long"))
     return ranked.select("date", "count", "pos").orderBy("pos")
 
 
@@ -124,8 +121,3 @@ def read_text_series(spark: SparkSession, root: str) -> DataFrame:
         count_text.cast("long").alias("count"),
     )
 
-
-def _date_order_within(key: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(key).orderBy(F.col("date"))
