@@ -14,6 +14,7 @@ from eventtally.operators.layout import (
     series_positions,
     sort_series,
 )
+from eventtally.operators.quality import lateness_profile, spelling_variants
 from eventtally.operators.parse import (
     filter_nonempty_country,
     find_malformed_lines,
@@ -31,6 +32,7 @@ __all__ = [
     "filter_nonempty_country",
     "find_malformed_lines",
     "kept_counts",
+    "lateness_profile",
     "malformed_line",
     "merge_partial_counts",
     "partition_placement",
@@ -38,4 +40,5 @@ __all__ = [
     "project_fields",
     "series_positions",
     "sort_series",
+    "spelling_variants",
 ]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventtally.operators.counts import count_by_country_date, count_by_fields, count_per_file, merge_partial_counts
 from eventtally.operators.layout import cluster_by_country, partition_placement, series_positions, sort_series
 from eventtally.operators.parse import filter_nonempty_country, find_malformed_lines, project_country_date
+from eventtally.operators.quality import lateness_profile, spelling_variants
 from eventtally.plans.job import JobCounters, counted_lines
 from eventtally.plans.upsert import SeriesTable
 from eventtally.session import scratch_path
@@ -322,3 +323,47 @@ def daily_counts_incremental_upsert_run(spark: SparkSession, tables_dir: str) ->
     table.upsert(batch, batch_id)
     table.upsert(batch, batch_id)
     return table.read()
+
+
+SPELLING_VARIANTS_SQL = (
+    PARSED_LINES_SQL
+    + """, per_country AS (
+  SELECT f[8] AS country, count(*) AS lines FROM parsed WHERE n_fields >= 8 AND f[8] <> '' GROUP BY 1
+)
+SELECT upper(trim(country)) AS code, country, lines FROM per_country
+WHERE upper(trim(country)) IN (SELECT upper(trim(country)) FROM per_country GROUP BY 1 HAVING count(*) > 1)"""
+)
+
+
+def country_code_variants_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country codes of the counted events that differ only by case or spaces, with their event counts."""
+    return spelling_variants(filter_nonempty_country_run(spark, tables_dir))
+
+
+LATENESS_PROFILE_SQL = (
+    PARSED_LINES_SQL
+    + """, dated AS (
+  SELECT CAST(x.exported_at AS DATE) AS export_day,
+         CASE WHEN regexp_full_match(p.f[2], '[0-9]{8}') THEN CAST(try_strptime(p.f[2], '%Y%m%d') AS DATE) END
+           AS event_day
+  FROM parsed p JOIN export_files x USING (file_name)
+  WHERE p.n_fields >= 8 AND p.f[8] <> ''
+)
+SELECT strftime(export_day, '%Y%m%d') AS export_day,
+       CASE WHEN event_day IS NULL THEN 'unparsed'
+            WHEN date_diff('day', event_day, export_day) < 0 THEN 'after export'
+            WHEN date_diff('day', event_day, export_day) = 0 THEN 'same day'
+            WHEN date_diff('day', event_day, export_day) = 1 THEN '1 day'
+            WHEN date_diff('day', event_day, export_day) <= 7 THEN '2-7 days'
+            WHEN date_diff('day', event_day, export_day) <= 30 THEN '8-30 days'
+            WHEN date_diff('day', event_day, export_day) <= 365 THEN '31-365 days'
+            ELSE 'over 365 days' END AS lateness,
+       count(*) AS lines
+FROM dated GROUP BY 1, 2"""
+)
+
+
+def late_event_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted events per export day and lateness class (export day minus event date)."""
+    files = spark.read.parquet(table_path(tables_dir, "export_files"))
+    return lateness_profile(per_file_partial_counts_run(spark, tables_dir), files)

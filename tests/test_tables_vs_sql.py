@@ -28,6 +28,8 @@ PAIRS = [
     (runs.read_text_series_run, runs.DAILY_COUNTS_SQL),
     (runs.write_parquet_with_country_column_run, runs.DAILY_COUNTS_SQL),
     (runs.daily_counts_incremental_upsert_run, runs.UPSERTED_SERIES_SQL),
+    (runs.country_code_variants_run, runs.SPELLING_VARIANTS_SQL),
+    (runs.late_event_profile_run, runs.LATENESS_PROFILE_SQL),
 ]
 
 
@@ -35,7 +37,7 @@ PAIRS = [
 def tables(tables_root):
     folder = os.path.join(tables_root, "sf0.01")
     con = duckdb.connect()
-    for name in ("event_lines", "series_parts"):
+    for name in ("event_lines", "series_parts", "export_files"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return folder, con
 
