@@ -168,3 +168,24 @@ def test_overlapping_output_is_refused(output, inputs):
 )
 def test_separate_output_is_accepted(output, inputs):
     refuse_overlap(output, inputs)
+
+
+@pytest.mark.parametrize(
+    "bad",
+    ["FRA\t20240101", "FRA\t20240101\t2\textra", "FRA\t20240101\t-2", "FRA\t20240101\ttwo", "FRA\t20240101\t"],
+)
+def test_text_reader_refuses_lines_that_are_not_series_rows(spark, counts, tmp_path, bad):
+    out = tmp_path / "text"
+    write_series(counts, str(out), "text")
+    # A made-up damaged line in an extra file of the FRA folder.
+    (out / "country=FRA" / "extra.txt").write_text(bad + "\n")
+    with pytest.raises(Exception, match="not a series line"):
+        read_text_series(spark, str(out)).collect()
+
+
+def test_text_reader_refuses_a_line_in_another_country_folder(spark, counts, tmp_path):
+    out = tmp_path / "text"
+    write_series(counts, str(out), "text")
+    (out / "country=FRA" / "extra.txt").write_text("USA\t20240109\t1\n")
+    with pytest.raises(Exception, match="not a series line"):
+        read_text_series(spark, str(out)).collect()
