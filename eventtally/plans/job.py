@@ -2,8 +2,9 @@
 
 One call builds a lazy plan and runs one write:
 
-    text scan -> split -> (check) -> filter -> partial count -> shuffle(country, date)
-      -> final count -> shuffle(country) -> sort(country, date) per task -> write
+    text scan -> fields 1 and 7 (checked) -> partial count -> shuffle(country, date)
+      -> final count -> drop uncounted groups -> shuffle(country) -> sort(country, date)
+      per task -> write
 
 The first shuffle carries one row per key and scan task; the second only the
 result rows. Counters are observed on that same run, not by a second pass:

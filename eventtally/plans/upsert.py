@@ -43,9 +43,12 @@ class SeriesTable:
 
         A run stores one row per key, so rows equal in ``(run_id, country,
         date)`` are copies and count once; the rest are summed per key.
-        Replaces anything at ``path``.
+        Replaces anything at ``path``. The parts are shuffled once, on
+        ``(country, date)``: copies share that key, so removing them and
+        summing both happen inside the same partitions.
         """
-        distinct_parts = parts.dropDuplicates(["run_id", "country", "date"])
+        by_key = parts.repartition("country", "date")
+        distinct_parts = by_key.dropDuplicates(["run_id", "country", "date"])
         write_series(merge_partial_counts(distinct_parts), path, "parquet")
         return cls(spark, path)
 
