@@ -3,8 +3,9 @@
 Every sink lays the series out the same way: one ``country=<value>`` folder per
 country (path-unsafe characters percent-escaped, so ``A/B`` becomes
 ``country=A%2FB``), holding exactly one data file whose rows are in date order
-by UTF-8 bytes. Writes replace the whole output folder, never single countries,
-whatever the session's partition overwrite mode says.
+by UTF-8 bytes. A write replaces the whole output folder, whatever the
+session's partition overwrite mode says; only incremental updates ask to
+replace just the countries they carry.
 
 Rows reach the writer already counted, so the shuffle that gathers a country
 into one task moves one row per country and date, not raw events.
@@ -134,6 +135,8 @@ def write_series(
     check_format(fmt)
     if replace not in ("all", "countries"):
         raise ValueError(f"replace must be 'all' or 'countries', not {replace!r}")
+    if keep_country and (fmt != "parquet" or replace != "all"):
+        raise ValueError("keep_country applies to Parquet writes that replace the whole folder")
     refuse_overlap(path, inputs)
     spark = counts.sparkSession
     processed_obs = Observation("series_processed")
@@ -167,8 +170,6 @@ def write_series(
     else:
         writer.option("compression", "gzip").parquet(path)
         if keep_country:
-            if replace != "all":
-                raise ValueError("keep_country writes replace the whole folder")
             _rename_partition_folders(spark, path, _FOLDER_COPY, "country")
     return WriteCounters(processed_obs.get["rows"], written_obs.get["rows"])
 
