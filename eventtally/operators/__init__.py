@@ -14,7 +14,7 @@ from eventtally.operators.layout import (
     series_positions,
     sort_series,
 )
-from eventtally.operators.quality import lateness_profile, spelling_variants
+from eventtally.operators.quality import lateness_profile, repeated_events, spelling_variants
 from eventtally.operators.parse import (
     filter_nonempty_country,
     find_malformed_lines,
@@ -38,6 +38,7 @@ __all__ = [
     "partition_placement",
     "project_country_date",
     "project_fields",
+    "repeated_events",
     "series_positions",
     "sort_series",
     "spelling_variants",

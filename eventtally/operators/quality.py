@@ -1,8 +1,9 @@
 """Data-quality reports over the counted events.
 
-The counts take every country code and date as given, so a code written in
-two spellings becomes two series, and a late export changes old days. These
-reports show how much of either is in the data.
+The counts take every country code, date and line as given, so a code written
+in two spellings becomes two series, a late export changes old days, and a
+re-exported event counts twice. These reports show how much of each is in the
+data.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventtally.functions.fields import field_at
+from eventtally.operators.parse import keyed_fields
+
 # Lateness classes, from the export day back to the event date, in days.
 LATENESS_CLASSES = (
     "unparsed",
@@ -74,3 +78,24 @@ def lateness_profile(file_counts: DataFrame, files: DataFrame) -> DataFrame:
         F.date_format("exported_at", "yyyyMMdd").alias("export_day"),
         lateness_class("date", "exported_at").alias("lateness"),
     ).agg(F.sum("lines").cast("long").alias("lines"))
+
+
+def repeated_events(lines: DataFrame, *, line_col: str = "value", file_col: str = "file_name") -> DataFrame:
+    """Event ids (field 0) found on more than one counted line: ``(event_id, lines, files)``.
+
+    Only lines the daily counts include are looked at (enough fields and a
+    non-empty country). ``lines`` is how often the id was counted and
+    ``files`` in how many input files it appeared, so re-exports show up
+    as ``files > 1`` and copies within a file as ``lines > files``. Spark
+    counts per id and file inside each scan task before shuffling on
+    ``(id, file)`` and then on the id, so an id on a third of all lines still
+    reaches its final task as one row per file, never as raw lines.
+    """
+    country, _ = keyed_fields(F.col(line_col), on_malformed="drop")
+    counted = lines.where(country != F.lit("")).select(
+        field_at(F.col(line_col), 0).alias("event_id"), F.col(file_col).alias("file_name")
+    )
+    per_id = counted.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files")
+    )
+    return per_id.where(F.col("lines") > 1)

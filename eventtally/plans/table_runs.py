@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventtally.operators.counts import count_by_country_date, count_by_fields, count_per_file, merge_partial_counts
 from eventtally.operators.layout import cluster_by_country, partition_placement, series_positions, sort_series
 from eventtally.operators.parse import filter_nonempty_country, find_malformed_lines, project_country_date
-from eventtally.operators.quality import lateness_profile, spelling_variants
+from eventtally.operators.quality import lateness_profile, repeated_events, spelling_variants
 from eventtally.plans.job import JobCounters, counted_lines
 from eventtally.plans.upsert import SeriesTable
 from eventtally.session import scratch_path
@@ -367,3 +367,18 @@ def late_event_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted events per export day and lateness class (export day minus event date)."""
     files = spark.read.parquet(table_path(tables_dir, "export_files"))
     return lateness_profile(per_file_partial_counts_run(spark, tables_dir), files)
+
+
+REPEATED_EVENTS_SQL = (
+    PARSED_LINES_SQL
+    + """SELECT f[1] AS event_id, count(*) AS lines, count(DISTINCT file_name) AS files
+FROM parsed WHERE n_fields >= 8 AND f[8] <> '' GROUP BY 1 HAVING count(*) > 1"""
+)
+
+
+def reexported_events_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids counted more than once, with how many lines and files carry them."""
+    lines = spark.read.parquet(table_path(tables_dir, "event_lines")).select(
+        "file_name", F.col("line").alias("value")
+    )
+    return repeated_events(lines)

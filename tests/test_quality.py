@@ -1,6 +1,6 @@
 import datetime
 
-from eventtally.operators import lateness_profile, spelling_variants
+from eventtally.operators import lateness_profile, repeated_events, spelling_variants
 
 
 def rows(df):
@@ -46,3 +46,23 @@ def test_lateness_profile_classes(spark):
         ("20240305", "same day", 4),
         ("20240305", "unparsed", 2),
     ]
+
+
+def test_repeated_events_count_lines_and_files(spark):
+    # Made-up export lines: id 1 re-exported in a second file, id 2 copied within one
+    # file, id 3 once, id 4 twice but never counted (empty country).
+    line = "{}\t20240301\t\t\t\t\t\t{}\tx"
+    lines = spark.createDataFrame(
+        [
+            ("a", line.format(1, "USA")),
+            ("b", line.format(1, "USA")),
+            ("a", line.format(2, "FRA")),
+            ("a", line.format(2, "FRA")),
+            ("a", line.format(3, "FRA")),
+            ("a", line.format(4, "")),
+            ("b", line.format(4, "")),
+            ("b", "short\tline"),
+        ],
+        "file_name STRING, value STRING",
+    )
+    assert rows(repeated_events(lines)) == [("1", 2, 2), ("2", 2, 1)]

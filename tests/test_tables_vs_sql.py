@@ -30,6 +30,7 @@ PAIRS = [
     (runs.daily_counts_incremental_upsert_run, runs.UPSERTED_SERIES_SQL),
     (runs.country_code_variants_run, runs.SPELLING_VARIANTS_SQL),
     (runs.late_event_profile_run, runs.LATENESS_PROFILE_SQL),
+    (runs.reexported_events_run, runs.REPEATED_EVENTS_SQL),
 ]
 
 
