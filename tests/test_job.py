@@ -118,3 +118,27 @@ def test_command_line_exits_5_for_unsupported_format(tmp_path, fmt):
     assert done.returncode == EXIT_UNSUPPORTED_FORMAT
     assert "Unsupported output format" in done.stderr
     assert (out / "old").read_text() == "earlier output"
+
+
+def test_counter_laws_with_every_kind_of_line(spark, tmp_path):
+    extra = MALFORMED_LINES[1:] + ["x\t1\t\t\t\t\t\t\ty"]
+    root = write_export_root(tmp_path / "in", GOLDEN_LINES, extra=extra)
+    out = str(tmp_path / "out")
+    counters = daily_counts_job(spark, root, out, on_malformed="drop")
+    empty_country = 3
+    assert counters.input_lines == len(GOLDEN_LINES) + len(extra)
+    assert counters.malformed_lines == len(MALFORMED_LINES) - 1
+    assert counters.input_lines == counters.malformed_lines + counters.kept_events + empty_country
+    total = read_parquet_series(spark, out).agg({"count": "sum"}).first()[0]
+    assert counters.kept_events == total
+    assert counters.result_rows <= counters.kept_events
+
+
+def test_per_file_counts_from_files_merge_into_the_series(spark, tmp_path):
+    from eventtally.operators import count_per_file, merge_partial_counts
+
+    root = write_export_root(tmp_path / "in", GOLDEN_LINES)
+    per_file = count_per_file(scan_event_lines(spark, root, with_file_name=True))
+    assert per_file.select("file_name").distinct().count() == 3
+    merged = merge_partial_counts(per_file.drop("file_name"))
+    assert sorted(tuple(r) for r in merged.collect()) == GOLDEN_COUNTS

@@ -124,3 +124,22 @@ def test_fail_mode_cannot_be_pruned_away(spark):
     dates_only = project_country_date(lines).select("date").where(F.col("date") != "")
     with pytest.raises(PySparkException):
         dates_only.collect()
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line_text, max_size=25), st.sampled_from([(7, 1), (3, 5), (0, 2)]))
+def test_fused_count_equals_composed_steps(spark, lines, positions):
+    country_index, date_index = positions
+    df = lines_frame(spark, lines)
+    fused = count_by_fields(df, country_index=country_index, date_index=date_index, on_malformed="drop")
+    composed = count_by_country_date(
+        filter_nonempty_country(
+            project_fields(df, country_index=country_index, date_index=date_index, on_malformed="drop")
+        )
+    )
+    expected = Counter(
+        fields
+        for fields in (reference_fields(line, country_index, date_index) for line in lines)
+        if fields is not None and fields[0] != ""
+    )
+    assert rows(fused) == rows(composed) == sorted((c, d, n) for (c, d), n in expected.items())

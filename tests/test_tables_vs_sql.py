@@ -71,3 +71,10 @@ def test_per_file_counts_merge_into_daily_counts(spark, tables):
     merged = merge_partial_counts(runs.per_file_partial_counts_run(spark, folder).drop("file_name"))
     daily = runs.count_by_country_date_run(spark, folder)
     assert merged.exceptAll(daily).count() == 0 and daily.exceptAll(merged).count() == 0
+
+
+def test_malformed_and_parsed_rows_add_up_to_all_lines(spark, tables):
+    folder, con = tables
+    malformed = runs.find_malformed_lines_run(spark, folder).count()
+    parsed = runs.project_country_date_run(spark, folder).count()
+    assert malformed + parsed == con.execute("SELECT count(*) FROM event_lines").fetchall()[0][0]
