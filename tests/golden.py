@@ -34,7 +34,7 @@ GOLDEN_COUNTS = [
     ("usa", "20240101", 1),
 ]
 
-# Each line is malformed: fewer than eight fields once trailing tabs go.
+# Made-up lines, each malformed: fewer than eight fields once trailing tabs go.
 MALFORMED_LINES = [
     "",
     "no tabs",
@@ -45,7 +45,7 @@ MALFORMED_LINES = [
 ]
 
 
-def reference_fields(line, country_index=7, date_index=1):
+def plain_fields(line, country_index=7, date_index=1):
     """Plain-Python statement of the parsing rule: (country, date), or None when malformed."""
     stripped = line.rstrip("\t")
     fields = stripped.split("\t") if stripped else []

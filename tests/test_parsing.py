@@ -16,7 +16,7 @@ from eventtally.operators import (
     project_country_date,
     project_fields,
 )
-from golden import GOLDEN_COUNTS, GOLDEN_LINES, MALFORMED_LINES, reference_fields
+from golden import GOLDEN_COUNTS, GOLDEN_LINES, MALFORMED_LINES, plain_fields
 
 
 def rows(df):
@@ -113,10 +113,10 @@ def test_projection_matches_plain_python(spark, lines):
         r["id"]: (r["country"], r["date"])
         for r in project_fields(df, on_malformed="drop", keep=("id",)).collect()
     }
-    expected = {i: reference_fields(line) for i, line in enumerate(lines) if reference_fields(line) is not None}
+    expected = {i: plain_fields(line) for i, line in enumerate(lines) if plain_fields(line) is not None}
     assert got == expected
     malformed = {r["id"] for r in find_malformed_lines(df, line_col="value").collect()}
-    assert malformed == {i for i, line in enumerate(lines) if reference_fields(line) is None}
+    assert malformed == {i for i, line in enumerate(lines) if plain_fields(line) is None}
 
 
 def test_fail_mode_cannot_be_pruned_away(spark):
@@ -139,7 +139,7 @@ def test_fused_count_equals_composed_steps(spark, lines, positions):
     )
     expected = Counter(
         fields
-        for fields in (reference_fields(line, country_index, date_index) for line in lines)
+        for fields in (plain_fields(line, country_index, date_index) for line in lines)
         if fields is not None and fields[0] != ""
     )
     assert rows(fused) == rows(composed) == sorted((c, d, n) for (c, d), n in expected.items())

@@ -15,6 +15,7 @@ def test_spelling_variants_group_case_and_spaces(spark):
 
 
 def test_lateness_profile_classes(spark):
+    # Made-up partial counts and export times covering every lateness class.
     counts = spark.createDataFrame(
         [
             ("f1", "A", "20240305", 3),
