@@ -25,7 +25,3 @@ def spark(tmp_path_factory):
 def tables_root():
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def lines_frame(spark, lines):
-    return spark.createDataFrame([(line,) for line in lines], "value STRING")

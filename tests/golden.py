@@ -52,3 +52,8 @@ def plain_fields(line, country_index=7, date_index=1):
     if len(fields) < max(country_index, date_index) + 1:
         return None
     return fields[country_index], fields[date_index]
+
+
+def lines_frame(spark, lines):
+    """A one-column ``value`` DataFrame of the given lines."""
+    return spark.createDataFrame([(line,) for line in lines], "value STRING")

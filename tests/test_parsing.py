@@ -6,7 +6,6 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
 from eventtally.operators import (
     count_by_country_date,
     count_by_fields,
@@ -16,7 +15,7 @@ from eventtally.operators import (
     project_country_date,
     project_fields,
 )
-from golden import GOLDEN_COUNTS, GOLDEN_LINES, MALFORMED_LINES, plain_fields
+from golden import GOLDEN_COUNTS, GOLDEN_LINES, MALFORMED_LINES, lines_frame, plain_fields
 
 
 def rows(df):

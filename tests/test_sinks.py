@@ -4,7 +4,6 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import lines_frame
 from eventtally.operators import count_by_country_date, filter_nonempty_country, project_country_date
 from eventtally.sinks import OverlappingPaths, UnsupportedFormat, refuse_overlap, write_series
 from eventtally.sources import (
@@ -14,7 +13,7 @@ from eventtally.sources import (
     read_text_lines,
     read_text_series,
 )
-from golden import GOLDEN_COUNTS, GOLDEN_LINES
+from golden import GOLDEN_COUNTS, GOLDEN_LINES, lines_frame
 
 
 @pytest.fixture()

@@ -1,10 +1,9 @@
 import os
 
-from conftest import lines_frame
 from eventtally.operators import count_by_fields
 from eventtally.plans.upsert import SeriesTable
 from eventtally.streaming import start_daily_counts_stream, stream_result
-from golden import GOLDEN_COUNTS, GOLDEN_LINES
+from golden import GOLDEN_COUNTS, GOLDEN_LINES, lines_frame
 
 
 def rows(df):
