@@ -10,6 +10,13 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def one_file_per_country(root):
+    folders = [name for name in os.listdir(root) if name.startswith("country=")]
+    return folders and all(
+        len([f for f in os.listdir(os.path.join(root, d)) if not f.startswith((".", "_"))]) == 1 for d in folders
+    )
+
+
 def test_upsert_adds_batches_once(spark, tmp_path):
     parts = spark.createDataFrame(
         [
@@ -31,6 +38,7 @@ def test_upsert_adds_batches_once(spark, tmp_path):
     assert rows(table.read()) == expected
     assert table.upsert(batch, "batch-1") is False
     assert rows(table.read()) == expected
+    assert one_file_per_country(tmp_path / "series")
     staging = tmp_path / "series" / "_staging"
     assert not staging.exists() or not any(staging.iterdir())
 
@@ -67,5 +75,6 @@ def test_stream_counts_each_file_once_across_restarts(spark, tmp_path):
     finally:
         query.stop()
     assert rows(stream_result(spark, result)) == GOLDEN_COUNTS
+    assert one_file_per_country(result)
     staging = os.path.join(checkpoint, "_staging")
     assert not os.path.isdir(staging) or os.listdir(staging) == []
