@@ -17,6 +17,7 @@ other failure)::
     python -m eventtally daily-counts INPUT OUTPUT [parquet|text] [--on-malformed drop]
     python -m eventtally parquet-counts INPUT OUTPUT
     python -m eventtally string-parquet-counts INPUT OUTPUT [IGNORED]
+    python -m eventtally update-counts INPUT OUTPUT CHECKPOINT   # only files new since the last update
 """
 
 from __future__ import annotations
@@ -161,6 +162,12 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
     legacy.add_argument("input")
     legacy.add_argument("output")
     legacy.add_argument("ignored", nargs="?", help="accepted and ignored")
+    update = sub.add_parser("update-counts", help="count only files new since the last update into OUTPUT")
+    update.add_argument("input")
+    update.add_argument("output")
+    update.add_argument("checkpoint", help="folder on shared storage that remembers the files already counted")
+    update.add_argument("--on-malformed", choices=("fail", "drop"), default="fail")
+    update.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting for this run")
     for command in (daily, parquet, legacy):
         command.add_argument("--on-malformed", choices=("fail", "drop"), default="fail")
         command.add_argument("--keep-country", action="store_true", help="also store country inside each file")
@@ -173,7 +180,7 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the command line; returns the process exit status."""
     args = _parse(sys.argv[1:] if argv is None else argv)
-    fmt = args.format if args.command == "daily-counts" else "parquet"
+    fmt = getattr(args, "format", "parquet") if args.command == "daily-counts" else "parquet"
     try:
         check_format(fmt)
     except UnsupportedFormat as err:
@@ -186,6 +193,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             key, _, value = setting.partition("=")
             builder = builder.config(key, value)
         spark = builder.getOrCreate()
+    if args.command == "update-counts":
+        return _update(spark, args)
     try:
         counters = daily_counts_job(
             spark,
@@ -205,3 +214,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for name, value in asdict(counters).items():
         print(f"{name}\t{value}")
     return EXIT_OK
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> int:
+    from eventtally.streaming.daily_stream import update_daily_counts
+
+    try:
+        refuse_overlap(args.output, [args.input])
+        update_daily_counts(spark, args.input, args.output, args.checkpoint, on_malformed=args.on_malformed)
+    except Exception as err:
+        print(f"daily counts update failed: {err}", file=sys.stderr)
+        return EXIT_FAILED
+    return EXIT_OK

@@ -5,6 +5,7 @@ from eventtally.streaming.daily_stream import (
     start_daily_counts_stream,
     stream_event_lines,
     stream_result,
+    update_daily_counts,
 )
 
-__all__ = ["install_totals", "start_daily_counts_stream", "stream_event_lines", "stream_result"]
+__all__ = ["install_totals", "start_daily_counts_stream", "stream_event_lines", "stream_result", "update_daily_counts"]

@@ -2,7 +2,7 @@ import os
 
 from eventtally.operators import count_by_fields
 from eventtally.plans.upsert import SeriesTable
-from eventtally.streaming import start_daily_counts_stream, stream_result
+from eventtally.streaming import start_daily_counts_stream, stream_result, update_daily_counts
 from golden import GOLDEN_COUNTS, GOLDEN_LINES, lines_frame
 
 
@@ -78,3 +78,18 @@ def test_stream_counts_each_file_once_across_restarts(spark, tmp_path):
     assert one_file_per_country(result)
     staging = os.path.join(checkpoint, "_staging")
     assert not os.path.isdir(staging) or os.listdir(staging) == []
+
+
+def test_scheduled_updates_count_only_new_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    land(tmp_path, landing, "d1/a.tsv", GOLDEN_LINES[:7])
+    update_daily_counts(spark, str(landing), result, checkpoint)
+    first = rows(stream_result(spark, result))
+    update_daily_counts(spark, str(landing), result, checkpoint)
+    assert rows(stream_result(spark, result)) == first
+    land(tmp_path, landing, "d2/b.tsv", GOLDEN_LINES[7:])
+    update_daily_counts(spark, str(landing), result, checkpoint)
+    assert rows(stream_result(spark, result)) == GOLDEN_COUNTS
+    assert one_file_per_country(result)
