@@ -8,7 +8,7 @@ data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventtally.functions.fields import field_at
@@ -47,7 +47,7 @@ def spelling_variants(events: DataFrame) -> DataFrame:
     )
 
 
-def lateness_class(date: str, exported_at: str) -> F.Column:
+def lateness_class(date: str, exported_at: str) -> Column:
     """Lateness class of an event date (``yyyyMMdd`` text) against its file's export time."""
     event_day = F.when(F.col(date).rlike("^[0-9]{8}$"), F.try_to_date(F.col(date), "yyyyMMdd"))
     lag = F.datediff(F.to_date(F.col(exported_at)), event_day)
