@@ -1,7 +1,8 @@
 """Every operator and job run over a folder of the project's Parquet tables.
 
 The folder holds ``event_lines`` (one row per physical line of an export
-file: ``file_name``, ``line_no``, ``line``) and ``series_parts`` (partial
+file: ``file_name``, ``line_no``, ``line``), ``export_files`` (one row per
+file, with its export time ``exported_at``) and ``series_parts`` (partial
 counts ``run_id, country, date, count`` stored by earlier runs), each as
 ``<name>.parquet``. Each function takes ``(spark, tables_dir)`` and returns a
 DataFrame; functions that exercise a sink write to a fresh folder under the
@@ -33,7 +34,6 @@ from eventtally.sources.series_readers import (
     read_text_series,
 )
 
-
 # Partition count given explicitly when placement is reported, so that the
 # check cannot pass merely because everything landed in one partition.
 PLACEMENT_PARTITIONS = 8
