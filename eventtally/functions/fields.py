@@ -54,11 +54,11 @@ def has_field(line: Column, index: int) -> Column:
     the line without its trailing tabs still has ``index`` tabs.
     """
     here = field_at(line, index)
-    return (
-        F.when(here != F.lit(""), F.lit(True))
-        .when(here.isNull(), F.lit(False))
-        .otherwise(has_tabs(F.rtrim(line, F.lit(TAB)), index))
-    )
+    stripped = F.rtrim(line, F.lit(TAB))
+    # Without trailing tabs, a line with ``index >= 1`` tabs has a field after
+    # its last tab; for field 0 the line only needs to be non-empty.
+    rest = has_tabs(stripped, index) if index > 0 else stripped != F.lit("")
+    return F.when(here != F.lit(""), F.lit(True)).when(here.isNull(), F.lit(False)).otherwise(rest)
 
 
 def field_count(line: Column) -> Column:

@@ -126,7 +126,7 @@ def test_fail_mode_cannot_be_pruned_away(spark):
 
 
 @settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(line_text, max_size=25), st.sampled_from([(7, 1), (3, 5), (0, 2)]))
+@given(st.lists(line_text, max_size=25), st.sampled_from([(7, 1), (3, 5), (0, 2), (0, 0), (1, 0)]))
 def test_fused_count_equals_composed_steps(spark, lines, positions):
     country_index, date_index = positions
     df = lines_frame(spark, lines)
