@@ -151,3 +151,14 @@ def test_update_command_counts_new_files_once(spark, tmp_path):
     assert main(["update-counts", root, out, checkpoint], spark=spark) == 0
     assert sorted(tuple(r) for r in read_parquet_series(spark, out).collect()) == GOLDEN_COUNTS
     assert main(["update-counts", root, os.path.join(root, "series"), checkpoint], spark=spark) == 1
+
+
+def test_keep_country_flag_stores_the_column_in_each_file(spark, tmp_path):
+    from eventtally.sources import read_series_file
+
+    root = write_export_root(tmp_path / "in", GOLDEN_LINES)
+    out = str(tmp_path / "out")
+    assert main(["daily-counts", root, out, "parquet", "--keep-country"], spark=spark) == 0
+    alone = read_series_file(spark, f"{out}/country=FRA/*.parquet")
+    assert sorted(tuple(r) for r in alone.collect()) == [("FRA", "20240101", 2), ("FRA", "20240105", 1)]
+    assert main(["daily-counts", root, str(tmp_path / "text"), "text", "--keep-country"], spark=spark) == 1
