@@ -86,16 +86,19 @@ def repeated_events(lines: DataFrame, *, line_col: str = "value", file_col: str
     Only lines the daily counts include are looked at (enough fields and a
     non-empty country). ``lines`` is how often the id was counted and
     ``files`` in how many input files it appeared, so re-exports show up
-    as ``files > 1`` and copies within a file as ``lines > files``. Spark
-    counts per id and file inside each scan task before shuffling on
-    ``(id, file)`` and then on the id, so an id on a third of all lines still
-    reaches its final task as one row per file, never as raw lines.
+    as ``files > 1`` and copies within a file as ``lines > files``.
+
+    Both levels are plain counts with partial aggregation: lines per id and
+    file, then files per id as rows of that result. An id on a third of all
+    lines therefore reaches its final task as one partial row per task, never
+    as raw lines or as a set of its file names.
     """
     country, _ = keyed_fields(F.col(line_col), on_malformed="drop")
     counted = lines.where(country != F.lit("")).select(
         field_at(F.col(line_col), 0).alias("event_id"), F.col(file_col).alias("file_name")
     )
-    per_id = counted.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files")
+    per_file = counted.groupBy("event_id", "file_name").agg(F.count(F.lit(1)).alias("lines"))
+    per_id = per_file.groupBy("event_id").agg(
+        F.sum("lines").cast("long").alias("lines"), F.count(F.lit(1)).alias("files")
     )
     return per_id.where(F.col("lines") > 1)
