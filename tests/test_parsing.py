@@ -142,3 +142,14 @@ def test_fused_count_equals_composed_steps(spark, lines, positions):
         if fields is not None and fields[0] != ""
     )
     assert rows(fused) == rows(composed) == sorted((c, d, n) for (c, d), n in expected.items())
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_input_order_and_partitioning_do_not_matter(spark, partitions):
+    import random
+
+    shuffled = list(GOLDEN_LINES)
+    random.Random(partitions).shuffle(shuffled)
+    lines = lines_frame(spark, shuffled).repartition(partitions)
+    assert rows(count_by_fields(lines)) == GOLDEN_COUNTS
+    assert rows(count_by_country_date(filter_nonempty_country(project_country_date(lines)))) == GOLDEN_COUNTS
