@@ -36,11 +36,15 @@ from eventtally.sinks.series_writers import (
     OverlappingPaths,
     UnsupportedFormat,
     check_format,
+    observed,
     refuse_overlap,
     write_series,
 )
 from eventtally.sources.text_lines import scan_event_lines
 
+# Line counters observed by :func:`counted_lines`.
+LINE_COUNTERS = ("input_lines", "malformed_lines", "kept_events")
+
 EXIT_OK = 0
 EXIT_FAILED = 1
 EXIT_UNSUPPORTED_FORMAT = 5
@@ -137,11 +141,11 @@ def daily_counts_job(
         keep_country=keep_country,
         num_partitions=num_partitions,
     )
-    line_counters = observation.get
+    line_counters = observed(observation, LINE_COUNTERS)
     return JobCounters(
-        input_lines=int(line_counters["input_lines"]),
-        malformed_lines=int(line_counters["malformed_lines"]),
-        kept_events=int(line_counters["kept_events"]),
+        input_lines=line_counters["input_lines"],
+        malformed_lines=line_counters["malformed_lines"],
+        kept_events=line_counters["kept_events"],
         result_rows=written.written,
         processed=written.processed,
         written=written.written,

@@ -22,10 +22,10 @@ from eventtally.operators.counts import count_by_country_date, count_by_fields,
 from eventtally.operators.layout import cluster_by_country, partition_placement, series_positions, sort_series
 from eventtally.operators.parse import filter_nonempty_country, find_malformed_lines, project_country_date
 from eventtally.operators.quality import lateness_profile, repeated_events, spelling_variants
-from eventtally.plans.job import JobCounters, counted_lines
+from eventtally.plans.job import LINE_COUNTERS, JobCounters, counted_lines
 from eventtally.plans.upsert import SeriesTable
 from eventtally.session import scratch_path
-from eventtally.sinks.series_writers import write_series
+from eventtally.sinks.series_writers import observed, write_series
 from eventtally.sources.series_readers import (
     read_country_series,
     read_parquet_series,
@@ -156,11 +156,11 @@ def job_record_counters_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     observation = Observation("table_lines")
     counts = counted_lines(export_lines(spark, tables_dir), observation, on_malformed="drop")
     written = write_series(counts, scratch_path(spark, "series-parquet"), "parquet")
-    lines = observation.get
+    lines = observed(observation, LINE_COUNTERS)
     counters = JobCounters(
-        input_lines=int(lines["input_lines"]),
-        malformed_lines=int(lines["malformed_lines"]),
-        kept_events=int(lines["kept_events"]),
+        input_lines=lines["input_lines"],
+        malformed_lines=lines["malformed_lines"],
+        kept_events=lines["kept_events"],
         result_rows=written.written,
         processed=written.processed,
         written=written.written,

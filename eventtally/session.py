@@ -49,3 +49,10 @@ def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete ``path``; callers pass only folders they wrote in the same run."""
     hadoop_path, fs = _filesystem(spark, path)
     fs.delete(hadoop_path, True)
+
+
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the Hadoop glob ``pattern``."""
+    hadoop_path, fs = _filesystem(spark, pattern)
+    found = fs.globStatus(hadoop_path)
+    return found is not None and len(found) > 0

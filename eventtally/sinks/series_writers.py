@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,7 +172,24 @@ def write_series(
         writer.option("compression", "gzip").parquet(path)
         if keep_country:
             _rename_partition_folders(spark, path, _FOLDER_COPY, "country")
-    return WriteCounters(processed_obs.get["rows"], written_obs.get["rows"])
+    processed = observed(processed_obs, ("rows",))["rows"]
+    written = observed(written_obs, ("rows",))["rows"]
+    return WriteCounters(processed, written)
+
+
+def observed(observation: Observation, names: Sequence[str]) -> dict[str, int]:
+    """Integer metrics of ``observation`` after its action has succeeded.
+
+    When Spark proves part of a plan empty it replaces that part, and any
+    observation inside it, by an empty relation; the metrics then never
+    arrive. Since the action succeeded, that part saw no rows, so every
+    metric is 0.
+    """
+    try:
+        values = observation.get
+    except Py4JJavaError:
+        return {name: 0 for name in names}
+    return {name: int(values[name] or 0) for name in names}
 
 
 def _writer_tasks(spark: SparkSession) -> int | None:

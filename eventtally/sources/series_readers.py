@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventtally.functions.fields import TAB
+from eventtally.session import glob_matches
 
 SERIES_COLUMNS = ("country", "date", "count")
 
@@ -89,8 +90,11 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of a per-country text series folder, with its folder's country.
 
     Returns ``value`` (the line without its newline) and ``country`` (the
-    unescaped folder value, kept a string).
+    unescaped folder value, kept a string). An output without country
+    folders (a run over empty input) reads as an empty table.
     """
+    if not glob_matches(spark, f"{root.rstrip('/')}/country=*"):
+        return spark.createDataFrame([], TEXT_LINE_SCHEMA)
     return spark.read.schema(TEXT_LINE_SCHEMA).text(root)
 
 

@@ -188,3 +188,14 @@ def test_text_reader_refuses_a_line_in_another_country_folder(spark, counts, tmp
     (out / "country=FRA" / "extra.txt").write_text("USA\t20240109\t1\n")
     with pytest.raises(Exception, match="not a series line"):
         read_text_series(spark, str(out)).collect()
+
+
+def test_empty_rows_built_in_memory_write_and_read_back(spark, tmp_path):
+    empty = spark.createDataFrame([], "country STRING, date STRING, count BIGINT")
+    for fmt in ("text", "parquet"):
+        out = str(tmp_path / fmt)
+        counters = write_series(empty, out, fmt)
+        assert (counters.processed, counters.written) == (0, 0)
+        assert country_folders(out) == []
+    assert read_parquet_series(spark, str(tmp_path / "parquet")).count() == 0
+    assert read_text_series(spark, str(tmp_path / "text")).count() == 0
