@@ -162,3 +162,17 @@ def test_keep_country_flag_stores_the_column_in_each_file(spark, tmp_path):
     alone = read_series_file(spark, f"{out}/country=FRA/*.parquet")
     assert sorted(tuple(r) for r in alone.collect()) == [("FRA", "20240101", 2), ("FRA", "20240105", 1)]
     assert main(["daily-counts", root, str(tmp_path / "text"), "text", "--keep-country"], spark=spark) == 1
+
+
+def test_input_may_be_a_glob_or_a_single_file(spark, tmp_path):
+    root = write_export_root(tmp_path / "in", GOLDEN_LINES)
+    out = str(tmp_path / "out")
+    daily_counts_job(spark, f"{root}/2024*/b*/*", out)
+    assert sorted(tuple(r) for r in read_parquet_series(spark, out).collect()) == GOLDEN_COUNTS
+    single = os.path.join(root, "20240102", "b2", "c.tsv.gz")
+    daily_counts_job(spark, single, out)
+    expected = sorted(
+        (line.split("\t")[7], line.split("\t")[1]) for line in GOLDEN_LINES[2::3] if line.split("\t")[7]
+    )
+    got = sorted((r["country"], r["date"]) for r in read_parquet_series(spark, out).collect() for _ in range(r["count"]))
+    assert got == expected

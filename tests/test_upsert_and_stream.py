@@ -93,3 +93,12 @@ def test_scheduled_updates_count_only_new_files(spark, tmp_path):
     update_daily_counts(spark, str(landing), result, checkpoint)
     assert rows(stream_result(spark, result)) == GOLDEN_COUNTS
     assert one_file_per_country(result)
+
+
+def test_empty_batch_changes_nothing(spark, tmp_path):
+    parts = spark.createDataFrame([(1, "FRA", "20240101", 5)], "run_id BIGINT, country STRING, date STRING, count BIGINT")
+    table = SeriesTable.create_from_parts(spark, parts, str(tmp_path / "series"))
+    empty = spark.createDataFrame([], "country STRING, date STRING, count BIGINT")
+    assert table.upsert(empty, "empty-batch") is True
+    assert rows(table.read()) == [("FRA", "20240101", 5)]
+    assert table.upsert(empty, "empty-batch") is False
