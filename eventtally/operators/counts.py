@@ -36,9 +36,12 @@ def count_every_line(
     ``on_malformed="drop"``, malformed lines under a null key; by default a
     malformed line fails the query. Columns in ``keep`` join the key. The
     extra groups are at most one per date and task, so counting them costs
-    next to nothing, and the line is parsed once, in the projection below the
-    count, instead of again in a filter. :func:`kept_counts` drops the extra
-    groups.
+    next to nothing. :func:`kept_counts` drops them afterwards.
+
+    Spark may move that filter below the count, which evaluates the field
+    expressions once more per line; they are byte scans of the line head, so
+    this stays cheap. The daily counts job observes its line counters between
+    the two, which keeps the filter above the count and each line parsed once.
     """
     country, date = keyed_fields(
         F.col(line_col), country_index=country_index, date_index=date_index, on_malformed=on_malformed
