@@ -18,6 +18,7 @@ other failure)::
     python -m eventtally parquet-counts INPUT OUTPUT
     python -m eventtally string-parquet-counts INPUT OUTPUT [IGNORED]
     python -m eventtally update-counts INPUT OUTPUT CHECKPOINT   # only files new since the last update
+    python -m eventtally malformed-lines INPUT OUTPUT             # the lines that would fail the job
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.operators.counts import count_every_line, kept_counts
-from eventtally.operators.parse import COUNTRY_INDEX, DATE_INDEX, check_mode
+from eventtally.operators.parse import COUNTRY_INDEX, DATE_INDEX, check_mode, find_malformed_lines
 from eventtally.sinks.series_writers import (
     OverlappingPaths,
     UnsupportedFormat,
@@ -166,6 +167,10 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
     legacy.add_argument("input")
     legacy.add_argument("output")
     legacy.add_argument("ignored", nargs="?", help="accepted and ignored")
+    malformed = sub.add_parser("malformed-lines", help="write the lines that would fail the job, with their files")
+    malformed.add_argument("input")
+    malformed.add_argument("output")
+    malformed.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting for this run")
     update = sub.add_parser("update-counts", help="count only files new since the last update into OUTPUT")
     update.add_argument("input")
     update.add_argument("output")
@@ -199,6 +204,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark = builder.getOrCreate()
     if args.command == "update-counts":
         return _update(spark, args)
+    if args.command == "malformed-lines":
+        return _write_malformed(spark, args)
     try:
         counters = daily_counts_job(
             spark,
@@ -230,3 +237,33 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> int:
         print(f"daily counts update failed: {err}", file=sys.stderr)
         return EXIT_FAILED
     return EXIT_OK
+
+
+def write_malformed_lines(spark: SparkSession, input_path: str, output_path: str) -> int:
+    """Write the lines under ``input_path`` that would fail the job to ``output_path``; returns their number.
+
+    The output is GZIP Parquet with ``file_name`` (the full path of the
+    line's file), ``line`` (byte for byte) and ``n_fields``. The lines stay
+    distributed: each scan task writes its own, and only the count is
+    observed. ``output_path`` is replaced and must not overlap the input.
+    """
+    lines = scan_event_lines(spark, input_path, with_file_name=True)
+    refuse_overlap(output_path, [input_path])
+    found = Observation("malformed_lines")
+    bad = find_malformed_lines(lines, line_col="value").select(
+        "file_name", F.col("value").alias("line"), "n_fields"
+    )
+    bad.observe(found, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option(
+        "compression", "gzip"
+    ).parquet(output_path)
+    return observed(found, ("rows",))["rows"]
+
+
+def _write_malformed(spark: SparkSession, args: argparse.Namespace) -> int:
+    try:
+        found = write_malformed_lines(spark, args.input, args.output)
+    except Exception as err:
+        print(f"listing malformed lines failed: {err}", file=sys.stderr)
+        return EXIT_FAILED
+    print(f"malformed_lines\t{found}")
+    return EXIT_OK

@@ -176,3 +176,14 @@ def test_input_may_be_a_glob_or_a_single_file(spark, tmp_path):
     )
     got = sorted((r["country"], r["date"]) for r in read_parquet_series(spark, out).collect() for _ in range(r["count"]))
     assert got == expected
+
+
+def test_malformed_lines_command_writes_the_failing_lines(spark, tmp_path):
+    root = write_export_root(tmp_path / "in", GOLDEN_LINES, extra=MALFORMED_LINES[1:4])
+    out = str(tmp_path / "bad")
+    assert main(["malformed-lines", root, out], spark=spark) == 0
+    found = spark.read.parquet(out).collect()
+    assert sorted((r["line"], r["n_fields"]) for r in found) == sorted(
+        [("no tabs", 1), ("1\t20240101", 2), ("1\t20240101\ta\tb\tc\td\te", 7)]
+    )
+    assert all(r["file_name"].endswith("b.tsv") for r in found)
