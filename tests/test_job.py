@@ -32,6 +32,9 @@ def write_export_root(root, lines, extra=()):
 
 def test_scan_reads_plain_crlf_and_gzip_files_and_skips_markers(spark, tmp_path):
     root = write_export_root(tmp_path / "in", GOLDEN_LINES + [""])
+    # Made-up files whose names Spark treats specially elsewhere; they are markers here too.
+    for name in ("_metadata", "_common_metadata", "_temporary_x"):
+        (tmp_path / "in" / "20240101" / "b1" / name).write_text("1\t2\t3\t4\t5\t6\t7\tJUNK\n")
     values = sorted(r["value"] for r in scan_event_lines(spark, root).collect())
     assert values == sorted(GOLDEN_LINES + [""])
 
