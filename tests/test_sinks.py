@@ -199,3 +199,18 @@ def test_empty_rows_built_in_memory_write_and_read_back(spark, tmp_path):
         assert country_folders(out) == []
     assert read_parquet_series(spark, str(tmp_path / "parquet")).count() == 0
     assert read_text_series(spark, str(tmp_path / "text")).count() == 0
+
+
+def test_country_lookup_matches_exact_bytes_only(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("CBK", "20240102", 2), ("CBK", "20240101", 1), ("cbk", "20240101", 5), ("CBK ", "20240101", 7),
+         (" CBK", "20240103", 9)],
+        "country STRING, date STRING, count BIGINT",
+    )
+    out = str(tmp_path / "lookup")
+    write_series(rows, out, "parquet")
+    assert [tuple(r) for r in read_country_series(spark, out, "CBK").collect()] == [
+        ("20240101", 1, 1),
+        ("20240102", 2, 2),
+    ]
+    assert [tuple(r) for r in read_country_series(spark, out, "CBK ").collect()] == [("20240101", 7, 1)]
