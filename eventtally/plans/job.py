@@ -176,6 +176,9 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
     update.add_argument("output")
     update.add_argument("checkpoint", help="folder on shared storage that remembers the files already counted")
     update.add_argument("--on-malformed", choices=("fail", "drop"), default="fail")
+    update.add_argument(
+        "--max-files", type=int, default=None, help="files per micro-batch, to split a large backlog into steps"
+    )
     update.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting for this run")
     for command in (daily, parquet, legacy):
         command.add_argument("--on-malformed", choices=("fail", "drop"), default="fail")
@@ -232,7 +235,14 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> int:
 
     try:
         refuse_overlap(args.output, [args.input])
-        update_daily_counts(spark, args.input, args.output, args.checkpoint, on_malformed=args.on_malformed)
+        update_daily_counts(
+            spark,
+            args.input,
+            args.output,
+            args.checkpoint,
+            on_malformed=args.on_malformed,
+            max_files_per_trigger=args.max_files,
+        )
     except Exception as err:
         print(f"daily counts update failed: {err}", file=sys.stderr)
         return EXIT_FAILED

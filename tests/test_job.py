@@ -150,7 +150,7 @@ def test_per_file_counts_from_files_merge_into_the_series(spark, tmp_path):
 def test_update_command_counts_new_files_once(spark, tmp_path):
     root = write_export_root(tmp_path / "in", GOLDEN_LINES)
     out, checkpoint = str(tmp_path / "series"), str(tmp_path / "checkpoint")
-    assert main(["update-counts", root, out, checkpoint], spark=spark) == 0
+    assert main(["update-counts", root, out, checkpoint, "--max-files", "1"], spark=spark) == 0
     assert main(["update-counts", root, out, checkpoint], spark=spark) == 0
     assert sorted(tuple(r) for r in read_parquet_series(spark, out).collect()) == GOLDEN_COUNTS
     assert main(["update-counts", root, os.path.join(root, "series"), checkpoint], spark=spark) == 1
