@@ -101,7 +101,7 @@ def test_merge_counts_every_copy(spark):
     assert rows(merge_partial_counts(parts)) == [("A", "1", 4), ("A", "2", 1), ("a", "1", 5)]
 
 
-line_text = st.text(alphabet=["\t", "a", "B", " ", "0", "é", '"', "\r"], max_size=40)
+line_text = st.text(alphabet=["\t", "a", "B", " ", "0", "é", "日", "\U0001f600", '"', "\r"], max_size=40)
 
 
 @settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
