@@ -114,8 +114,13 @@ def test_projection_matches_plain_python(spark, lines):
     }
     expected = {i: plain_fields(line) for i, line in enumerate(lines) if plain_fields(line) is not None}
     assert got == expected
-    malformed = {r["id"] for r in find_malformed_lines(df, line_col="value").collect()}
-    assert malformed == {i for i, line in enumerate(lines) if plain_fields(line) is None}
+    malformed = {r["id"]: r["n_fields"] for r in find_malformed_lines(df, line_col="value").collect()}
+
+    def plain_count(line):
+        stripped = line.rstrip("\t")
+        return len(stripped.split("\t")) if stripped else 0
+
+    assert malformed == {i: plain_count(line) for i, line in enumerate(lines) if plain_fields(line) is None}
 
 
 def test_fail_mode_cannot_be_pruned_away(spark):
