@@ -35,6 +35,9 @@ COUNTED_WORDS = 2_000_000
 # Added to the count of each word, seen or not, in the plain model for comparison.
 PLAIN = 0.1
 _UNSEEN = 0.75
+# What the shards find out about each text, and how many texts' sums a task holds before it passes them on.
+SUMS = ("id", "n_tokens", "n_known", "plain", "score")
+SHARD_SUMS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -131,6 +134,21 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     return Vocabulary(hashes[order], counts[order], *shared, tokens, words, max(1, -(-tokens // SHARD_TOKENS)))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Tables of the successive rows that are equal in ``column``, over the borders of batches."""
+    held = []
+    for batch in batches:
+        keys = batch.column(column).to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        for a, b in zip(starts, np.append(starts[1:], len(keys))):
+            if held and held[-1].column(column)[0].as_py() != keys[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _by_text(owners: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct owners, and the sum of each of ``values`` for them."""
     kinds, at = np.unique(owners, return_inverse=True)
@@ -199,7 +217,29 @@ def score_texts(texts: DataFrame, train: Column, *, id_column: str = "doc_id", t
         kinds = pa.array(np.full(len(found), kind))
         yield pa.RecordBatch.from_arrays([pa.array(found), kinds, *(pa.array(one, pa.binary()) for one in columns)], names)
 
-    def scored(group: pa.Table) -> pa.Table:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores of whole shards, added up per text and packed by the text's home before they are sent on."""
+        homes, results, size = max(1, shared.value.shards // 4), [], 0
+
+        def packed() -> pa.RecordBatch:
+            ids, *sums = _by_text(*(np.concatenate(one) for one in zip(*results)))
+            home = (mix(ids.view(np.uint64)) % np.uint64(homes)).astype(np.int64)
+            order = np.argsort(home, kind="stable")
+            found, starts = np.unique(home[order], return_index=True)
+            ends = np.append(starts[1:], len(order))
+            columns = [[one[order[a:b]].tobytes() for a, b in zip(starts, ends)] for one in (ids, *sums)]
+            return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(one, pa.binary()) for one in columns)], ["home", *SUMS])
+
+        for shard in whole_groups(batches, "shard"):
+            results.append(shard_scores(shard))
+            size += len(results[-1][0])
+            if size > SHARD_SUMS:
+                yield packed()
+                results, size = [], 0
+        if results:
+            yield packed()
+
+    def shard_scores(group: pa.Table) -> tuple[np.ndarray, ...]:
         vocabulary, results = shared.value, []
         for kind in (0, 1):
             part = group.filter(pc.equal(group.column("kind"), kind))
@@ -229,12 +269,17 @@ def score_texts(texts: DataFrame, train: Column, *, id_column: str = "doc_id", t
             ids = np.frombuffer(row["ids"], np.int64)
             results.append((ids, np.frombuffer(row["keys"]).reshape(3, -1), np.zeros(len(ids))))
         ids, sums, score = (np.concatenate(one, -1) for one in zip(*results))
-        return pa.table(dict(zip(("id", "n_tokens", "n_known", "plain", "score"), _by_text(ids, *sums, score))))
+        return _by_text(ids, *sums, score)
+
+    def added(group: pa.Table) -> pa.Table:
+        values = [np.frombuffer(b"".join(group.column(name).to_pylist()), np.int64 if name == "id" else float) for name in SUMS]
+        return pa.table(dict(zip(SUMS, _by_text(*values))))
 
     names = ["shard", "kind", "ids", "keys", "repeats", "places"]
     sent = rows.mapInArrow(dealt, "shard long, kind long, ids binary, keys binary, repeats binary, places binary")
-    found = sent.groupBy("shard").applyInArrow(scored, "id long, n_tokens double, n_known double, plain double, score double")
-    total = found.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "plain", "score")))
+    sums = sent.repartition("shard").sortWithinPartitions("shard")
+    sums = sums.mapInArrow(scored, "home long, " + ", ".join(f"{name} binary" for name in SUMS))
+    total = sums.groupBy("home").applyInArrow(added, "id long, " + ", ".join(f"{name} double" for name in SUMS[1:]))
     scale = float(np.log10(known.tokens + PLAIN * (known.words + 1)))
     return total.select(
         F.when(F.col("id") != -(1 << 63), F.col("id")).alias(id_column),
