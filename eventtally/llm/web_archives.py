@@ -33,9 +33,12 @@ _CAPTURE = "<urn:capture:"
 
 def base32_sha1(text: Column) -> Column:
     """Upper-case base32 SHA-1 of a string's UTF-8 bytes. Five hexadecimal digits hold as much as four of base 32."""
-    digest = F.sha1(text)
-    groups = (F.lpad(F.conv(F.substring(digest, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5))
-    return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    def encoded(digest: Column) -> Column:
+        groups = (F.lpad(F.conv(F.substring(digest, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5))
+        return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    return F.transform(F.array(F.sha1(text)), encoded)[0]  # hashes the text once, not for every group
 
 
 def url_key(column: str) -> Column:
