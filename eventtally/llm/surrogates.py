@@ -36,6 +36,9 @@ PATTERNS = {
 }
 PERSONAL = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
+# A text without these holds no personal data; looking for them is much faster.
+HINTS = "[0-9@]"
+
 # Syllables that invented names are made of, and endings of given names by gender.
 SYLLABLES = {
     "latin": "ba be bri ca co da de do el fa fe ga ha jo ka la le li lo ma me mi na ne no pa ra re ro sa se ta te ti va vi wa".split(),
@@ -51,6 +54,12 @@ ENDINGS = {
 }
 
 
+def holds_personal_data(text: Column) -> Column:
+    """Whether any pattern matches; false for null."""
+    hinted = reduce(Column.__or__, map(text.contains, MALE_TITLES + FEMALE_TITLES), text.rlike(HINTS))
+    return F.when(hinted, text.rlike(PERSONAL)).otherwise(False)
+
+
 def _kind(found: Column) -> Column:
     kinds = [F.when(found.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()]
     return F.coalesce(*kinds)
@@ -160,7 +169,7 @@ def replace_personal_data(texts: DataFrame, key: str, *, text_column: str = "tex
     checkpoint_root(texts.sparkSession)
     columns = [name for name in texts.columns if name != "replaced"]
     text = F.col(f"`{text_column}`")
-    has = F.coalesce(text.rlike(PERSONAL), F.lit(False))
+    has = holds_personal_data(text)
     spots = texts.where(has).select(F.sha2(text, 256).alias("text_key"), F.posexplode(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).alias("place", "found"))
     spots = spots.distinct().checkpoint()
 

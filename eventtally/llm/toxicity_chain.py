@@ -26,12 +26,16 @@ CONTEMPT = ("disgusting", "pathetic", "stupid", "trash", "worthless")
 
 CATEGORIES = ("insult", "contempt", "toxic")
 # Labelled texts that the models are fitted on, at most.
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 4000
 # Words and word beginnings that each model may weigh, at most.
 MODEL_TERMS = 128
 # Bytes of a word's beginning, which words that differ in their endings share.
 STEM_BYTES = 5
 FOLDS = 5
+# How far, in standard deviations, a term must stray from chance to be weighed at all.
+LEAST_SCORE = 3
+# Texts are rejected from this probability of being toxic.
+REJECTED = 0.3
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -87,17 +91,34 @@ class Chain:
         return x[:, len(self.terms) :]
 
 
-def telling_terms(owners: np.ndarray, terms: np.ndarray, labels: np.ndarray, most: int) -> np.ndarray:
-    """The terms whose presence says most about any of the label columns."""
-    kinds, at, seen = np.unique(terms, return_inverse=True, return_counts=True)
-    score = np.zeros(len(kinds))
-    for y in labels.T:
-        hits = np.bincount(at, y[owners], len(kinds))
-        expected = seen * y.mean()
-        score = np.maximum(score, np.abs(hits - expected) / np.sqrt(expected + 1))
+def telling_terms(texts: Sequence[str], labels: np.ndarray, most: int) -> np.ndarray:
+    """The terms whose presence says most about any of the label columns.
+
+    Terms are counted part by part, so that only the distinct ones of each part are in memory.
+    """
+    parts = []
+    for low in range(0, len(texts), 250):
+        owners, terms = text_terms(pa.array(texts[low : low + 250], pa.string()))
+        order = np.lexsort([owners, terms])
+        owners, terms = owners[order], terms[order]
+        new = np.append(True, (np.diff(owners) != 0) | (terms[1:] != terms[:-1]))[: len(terms)]
+        owners, terms = owners[new] + low, terms[new]
+        begins = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[: len(terms)])
+        if len(begins):
+            sums = np.add.reduceat(np.hstack([np.ones((len(owners), 1)), labels[owners]]), begins)
+            parts.append((terms[begins], sums.astype(np.float32)))
+    if not parts:
+        return np.zeros(0, np.uint64)
+    terms, sums = (np.concatenate(one) for one in zip(*parts))
+    order = np.argsort(terms)
+    terms, sums = terms[order], sums[order]
+    begins = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+    terms, (seen, *hits) = terms[begins], np.add.reduceat(sums, begins).T
+    expected = np.outer(labels.mean(0), seen)
+    score = (np.abs(hits - expected) / np.sqrt(expected + 1)).max(0)
     score[seen < 5] = 0
     best = np.argsort(-score, kind="stable")[:most]
-    return np.sort(kinds[best[score[best] > 2]])
+    return np.sort(terms[best[score[best] > LEAST_SCORE]])
 
 
 def fit_chain(texts: Sequence[str], labels: np.ndarray, categories: Sequence[str] = CATEGORIES) -> Chain:
@@ -106,11 +127,7 @@ def fit_chain(texts: Sequence[str], labels: np.ndarray, categories: Sequence[str
         unlikely = tuple(np.append(np.zeros(k), -9.0) for k in range(len(categories)))
         return Chain(tuple(categories), np.zeros(0, np.uint64), unlikely)
     labels = np.asarray(labels, float)
-    owners, found = text_terms(pa.array(texts, pa.string()))
-    order = np.lexsort([found, owners])
-    owners, found = owners[order], found[order]
-    new = np.append(True, (np.diff(owners) != 0) | (found[1:] != found[:-1]))
-    terms = telling_terms(owners[new], found[new], labels, MODEL_TERMS)
+    terms = telling_terms(texts, labels, MODEL_TERMS)
     chain = Chain(tuple(categories), terms, ())
     x = np.vstack([chain.held(pa.array(texts[i : i + 1000], pa.string())) for i in range(0, len(texts), 1000)])
     fold, weights = np.arange(len(texts)) % FOLDS, []
@@ -153,7 +170,7 @@ def score_texts(texts: DataFrame, chain: Chain, *, id_column: str = "doc_id", te
     return rows.mapInArrow(scored, f"id {kind}, {columns}").withColumnRenamed("id", id_column)
 
 
-def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = REJECTED) -> DataFrame:
     """``documents`` without those whose probability of being toxic is ``threshold`` or more; columns stay as they are."""
     chain = fit_chain(*labelled_sample(documents, labels))
     last = chain.categories.index("toxic")
@@ -169,4 +186,4 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of each toxicity category for every document, and whether the document is rejected as toxic."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     chain = fit_chain(*labelled_sample(documents, spark.read.parquet(f"{tables_dir}/labels.parquet")))
-    return score_texts(documents, chain).withColumn("rejected", F.col("toxic") >= 0.5)
+    return score_texts(documents, chain).withColumn("rejected", F.col("toxic") >= REJECTED)
