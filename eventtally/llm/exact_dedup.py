@@ -69,8 +69,11 @@ def find_exact_duplicates(
         .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
     )
+    # Texts that are alone already need no partner, and would meet in one task for lack of a digest.
+    alone = hashed.where("not in_question").select("*", F.lit(None).cast(hashed.schema["id"].dataType).alias("keep_id"), F.lit(None).cast("long").alias("group_size"))
+    grouped = hashed.where("in_question").join(groups, "digest", "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
-    return hashed.join(groups, "digest", "left").select(
+    return alone.unionByName(grouped).select(
         F.col("id").alias(id_column),
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
