@@ -14,18 +14,6 @@ from pyspark.sql import functions as F
 from eventtally.functions.fields import field_at
 from eventtally.operators.parse import keyed_fields
 
-# Lateness classes, from the export day back to the event date, in days.
-LATENESS_CLASSES = (
-    "unparsed",
-    "after export",
-    "same day",
-    "1 day",
-    "2-7 days",
-    "8-30 days",
-    "31-365 days",
-    "over 365 days",
-)
-
 
 def spelling_variants(events: DataFrame) -> DataFrame:
     """Country codes that equal another code once upper-cased and stripped of spaces.

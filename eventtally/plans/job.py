@@ -133,15 +133,20 @@ def daily_counts_job(
     lines = scan_event_lines(spark, input_path)
     refuse_overlap(output_path, [input_path])
     observation = Observation("daily_counts_lines")
-    counts = counted_lines(lines, observation, on_malformed=on_malformed)
-    written = write_series(
-        counts,
-        output_path,
-        fmt,
-        count_as_string=count_as_string,
-        keep_country=keep_country,
-        num_partitions=num_partitions,
-    )
+    # A malformed line fails the run here, before the old output is touched.
+    counts = counted_lines(lines, observation, on_malformed=on_malformed).persist()
+    try:
+        counts.count()
+        written = write_series(
+            counts,
+            output_path,
+            fmt,
+            count_as_string=count_as_string,
+            keep_country=keep_country,
+            num_partitions=num_partitions,
+        )
+    finally:
+        counts.unpersist()
     line_counters = observed(observation, LINE_COUNTERS)
     return JobCounters(
         input_lines=line_counters["input_lines"],
@@ -217,7 +222,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             fmt,
             on_malformed=args.on_malformed,
             count_as_string=args.command == "string-parquet-counts",
-            keep_country=args.keep_country,
+            keep_country=args.keep_country or args.command == "string-parquet-counts",
         )
     except (OverlappingPaths, ValueError) as err:
         print(f"refused: {err}", file=sys.stderr)

@@ -213,8 +213,8 @@ def overwrite_output_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     The second write must still replace the whole folder, so only the largest
     country's rows remain.
     """
-    counts = daily_counts(spark, tables_dir)
     out = scratch_path(spark, "series-overwrite")
+    counts = daily_counts(spark, tables_dir).checkpoint()  # the lines are counted once for both writes
     inputs = [table_path(tables_dir, "event_lines")]
     write_series(counts, out, "parquet", inputs=inputs)
     top = _top_country(counts)
@@ -242,7 +242,7 @@ def country_series_lookup_run(spark: SparkSession, tables_dir: str) -> DataFrame
     counts = daily_counts(spark, tables_dir)
     out = scratch_path(spark, "series-parquet")
     write_series(counts, out, "parquet")
-    return read_country_series(spark, out, _top_country(counts))
+    return read_country_series(spark, out, _top_country(read_parquet_series(spark, out)))
 
 
 CHOSEN_FIELDS_SQL = """

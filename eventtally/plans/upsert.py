@@ -4,30 +4,35 @@ The table has the layout of the Parquet sink (one ``country=<value>`` folder
 per country, one GZIP file each, rows in date order) plus two folders readers
 skip because of their leading underscore:
 
-* ``_applied/`` lists the ids of the batches already added, one text line each;
+* ``_applied/`` holds one small file per batch already added, named by a hash
+  of the batch's id;
 * ``_staging/`` holds a batch's merged rows while they are being installed.
 
-Adding a batch rewrites only the folders of the countries it touches. Each step
-can be repeated after a crash: the merged rows are staged completely before any
-country folder is replaced, a rerun installs the staged rows again (they hold
-totals, not increments), and the batch id is recorded last. One writer at a
-time is assumed.
+Adding a batch rewrites only the folders of the countries it touches. Its merged
+rows are staged completely, and marked as such, before any country folder is
+replaced; the batch is recorded last. A batch that was interrupted after its
+marker is finished before the next one starts, so later totals always build on
+it; one that was interrupted earlier has changed nothing. One writer at a time
+is assumed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventtally.operators.counts import merge_partial_counts
-from eventtally.session import delete_path, path_exists
+from eventtally.session import create_file, delete_path, folder_names, path_exists
 from eventtally.sinks.series_writers import write_series
 from eventtally.sources.series_readers import FILE_SERIES_SCHEMA, read_parquet_series
 
 APPLIED = "_applied"
 STAGING = "_staging"
+# In a batch's staging folder: the merged rows, and the marker that says that all of them are there.
+TOTALS = "totals"
+COMPLETE = "COMPLETE"
 
 
 class SeriesTable:
@@ -56,14 +61,27 @@ class SeriesTable:
         """The stored series, ``(country, date, count)``."""
         return read_parquet_series(self.spark, self.path)
 
-    def applied_batches(self) -> DataFrame:
-        """Ids of the batches already added, one row each."""
-        return self.spark.read.schema("id STRING").text(f"{self.path}/{APPLIED}")
+    def _is_applied(self, batch: str) -> bool:
+        return path_exists(self.spark, f"{self.path}/{APPLIED}/{batch}")
 
-    def _is_applied(self, batch_id: str) -> bool:
-        if not path_exists(self.spark, f"{self.path}/{APPLIED}"):
-            return False
-        return bool(self.applied_batches().where(F.col("id") == F.lit(batch_id)).limit(1).count())
+    def _install(self, batch: str, staged: str) -> None:
+        """Put a batch's staged totals in place, then record the batch."""
+        rows = self.spark.read.schema(FILE_SERIES_SCHEMA).parquet(f"{staged}/{TOTALS}")
+        write_series(rows, self.path, "parquet", replace="countries")
+        create_file(self.spark, f"{self.path}/{APPLIED}/{batch}")
+
+    def finish_interrupted(self) -> list[str]:
+        """Install what an interrupted call left staged and marked as complete; returns the batches' hashes.
+
+        The staged rows hold totals, so those that were partly installed are simply installed again.
+        """
+        finished = []
+        for name in folder_names(self.spark, f"{self.path}/{STAGING}"):
+            batch, staged = name.split("-")[0], f"{self.path}/{STAGING}/{name}"
+            if path_exists(self.spark, f"{staged}/{COMPLETE}") and not self._is_applied(batch):
+                self._install(batch, staged)
+                finished.append(batch)
+        return finished
 
     def upsert(self, batch: DataFrame, batch_id: str) -> bool:
         """Add the counts of ``batch`` (``(country, date, count)``) into the table.
@@ -71,24 +89,21 @@ class SeriesTable:
         For every key in either side the stored count becomes the stored count
         plus the batch count (a missing side counts 0). Only the countries the
         batch touches are rewritten. Returns False, changing nothing, when
-        ``batch_id`` was already added.
+        ``batch_id`` was already added by an earlier call that ended.
         """
-        if self._is_applied(batch_id):
+        name = hashlib.sha256(batch_id.encode()).hexdigest()[:32]
+        if name in self.finish_interrupted():
+            return True
+        if self._is_applied(name):
             return False
-        staged = f"{self.path}/{STAGING}/{hashlib.sha256(batch_id.encode()).hexdigest()[:24]}"
-        staged_here = not path_exists(self.spark, f"{staged}/_SUCCESS")
-        if staged_here:
-            touched = batch.select("country").distinct()
-            current = self.read().join(touched, "country", "left_semi")
-            merged = merge_partial_counts(current.unionByName(batch.select("country", "date", "count")))
-            # The staged totals are complete before any country folder changes.
-            merged.write.mode("overwrite").option("compression", "gzip").parquet(staged)
-        staged_rows = self.spark.read.schema(FILE_SERIES_SCHEMA).parquet(staged)
-        write_series(staged_rows, self.path, "parquet", replace="countries")
-        self.spark.createDataFrame([(batch_id,)], "id STRING").coalesce(1).write.mode("append").text(
-            f"{self.path}/{APPLIED}"
-        )
-        if staged_here:
-            # Rows staged by an interrupted earlier call are reused above and left in place.
-            delete_path(self.spark, staged)
+        staged = f"{self.path}/{STAGING}/{name}-{uuid.uuid4().hex[:12]}"
+        # Stored first, so that the batch's lines are counted once.
+        batch.select("country", "date", "count").write.parquet(f"{staged}/batch")
+        counts = self.spark.read.schema(FILE_SERIES_SCHEMA).parquet(f"{staged}/batch")
+        current = self.read().join(counts.select("country").distinct(), "country", "left_semi")
+        merged = merge_partial_counts(current.unionByName(counts))
+        merged.write.option("compression", "gzip").parquet(f"{staged}/{TOTALS}")
+        create_file(self.spark, f"{staged}/{COMPLETE}")
+        self._install(name, staged)
+        delete_path(self.spark, staged)
         return True

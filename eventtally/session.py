@@ -33,7 +33,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop path object of ``path`` and the file system that it lies on."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,18 +42,35 @@ def _filesystem(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its Hadoop file system (local, HDFS, object store)."""
-    hadoop_path, fs = _filesystem(spark, path)
+    hadoop_path, fs = filesystem(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete ``path``; callers pass only folders they wrote in the same run."""
-    hadoop_path, fs = _filesystem(spark, path)
+    hadoop_path, fs = filesystem(spark, path)
     fs.delete(hadoop_path, True)
 
 
 def glob_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the Hadoop glob ``pattern``."""
-    hadoop_path, fs = _filesystem(spark, pattern)
+    hadoop_path, fs = filesystem(spark, pattern)
     found = fs.globStatus(hadoop_path)
     return found is not None and len(found) > 0
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file on the Hadoop file system of ``path``; readers see it whole or not at all."""
+    hadoop_path, fs = filesystem(spark, path)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop_path.getParent(), f".{hadoop_path.getName()}-{uuid.uuid4().hex[:12]}")
+    stream = fs.create(hidden)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(hidden, hadoop_path) and not fs.exists(hadoop_path):
+        raise OSError(f"could not create {path}")
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, in order; none if it doesn't exist."""
+    hadoop_path, fs = filesystem(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []

@@ -18,7 +18,7 @@ import posixpath
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from eventtally.functions.fields import TAB
 from eventtally.operators.layout import cluster_by_country, sort_series
+from eventtally.session import create_file, filesystem
 
 SUPPORTED_FORMATS = ("parquet", "text")
 
@@ -33,6 +34,8 @@ SUPPORTED_FORMATS = ("parquet", "text")
 # folders are renamed to ``country=<value>`` once the write has committed.
 _FOLDER_COPY = "country__folder"
 
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _GLOB_CHARS = re.compile(r"[*?\[{]")
 
 
@@ -60,13 +63,24 @@ def check_format(fmt: str) -> str:
 
 
 def _normalize(path: str) -> tuple[str, str, str]:
+    """Scheme, host and path that ``path`` stands for, with the session's default file system and links resolved."""
+    session = SparkSession.getActiveSession()
+    if session is not None and not urlparse(path).scheme:
+        hadoop_path, fs = filesystem(session, path)
+        path = fs.makeQualified(hadoop_path).toString()
     parsed = urlparse(path)
     if parsed.scheme in ("", "file") or len(parsed.scheme) == 1:
         local = parsed.path if parsed.scheme == "file" else path
-        return ("", "", os.path.normpath(os.path.abspath(local)))
+        return ("", "", os.path.realpath(local))
     return (parsed.scheme, parsed.netloc, posixpath.normpath(parsed.path or "/"))
 
 
+def _same_host(left: str, right: str) -> bool:
+    """Whether two authorities may be one: a missing port stands for the store's default one, whatever that is."""
+    (left, _, left_port), (right, _, right_port) = left.partition(":"), right.partition(":")
+    return left.lower() == right.lower() and (left_port == right_port or not left_port or not right_port)
+
+
 def _glob_root(path: str) -> str:
     """The folder part of ``path`` before its first glob character."""
     match = _GLOB_CHARS.search(path)
@@ -84,16 +98,18 @@ def refuse_overlap(output: str, inputs: Sequence[str]) -> None:
     """Raise :class:`OverlappingPaths` if ``output`` equals, contains or lies inside an input.
 
     Overwriting such a folder would delete the input before reading it. Paths
-    are compared after making local paths absolute; a glob input counts as the
-    folder before its first glob character. A path without a scheme is compared
-    with any other by its path part alone, which may refuse a safe pair but
-    never lets an overlapping one through.
+    are compared after following local links and filling in the default file
+    system; a glob input counts as the folder before its first glob character.
+    A local path is compared with any other by its path part alone, and escaped
+    characters (``%20``) count as what they stand for, which may refuse a safe
+    pair but never lets an overlapping one through.
     """
     out_scheme, out_host, out_path = _normalize(output)
     for item in inputs:
         in_scheme, in_host, in_path = _normalize(_glob_root(item))
-        same_store = not out_scheme or not in_scheme or (out_scheme, out_host) == (in_scheme, in_host)
-        if same_store and (_within(out_path, in_path) or _within(in_path, out_path)):
+        same_store = not out_scheme or not in_scheme or (out_scheme == in_scheme and _same_host(out_host, in_host))
+        spellings = [(out_path, in_path), (unquote(out_path), unquote(in_path))]
+        if same_store and any(_within(a, b) or _within(b, a) for a, b in spellings):
             raise OverlappingPaths(f"output {output!r} overlaps input {item!r}; refusing to overwrite it")
 
 
@@ -169,9 +185,15 @@ def write_series(
     if fmt == "text":
         writer.option("compression", "none").option("lineSep", "\n").text(path)
     else:
-        writer.option("compression", "gzip").parquet(path)
         if keep_country:
+            # The folders get their names after the write, so the success marker has to wait for that.
+            marked = spark.sparkContext._jsc.hadoopConfiguration().getBoolean(_MARKS_SUCCESS, True)
+            writer.option(_MARKS_SUCCESS, "false").option("compression", "gzip").parquet(path)
             _rename_partition_folders(spark, path, _FOLDER_COPY, "country")
+            if marked:
+                create_file(spark, f"{path.rstrip('/')}/_SUCCESS")
+        else:
+            writer.option("compression", "gzip").parquet(path)
     processed = observed(processed_obs, ("rows",))["rows"]
     written = observed(written_obs, ("rows",))["rows"]
     return WriteCounters(processed, written)

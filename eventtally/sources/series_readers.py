@@ -95,7 +95,7 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     if not glob_matches(spark, f"{root.rstrip('/')}/country=*"):
         return spark.createDataFrame([], TEXT_LINE_SCHEMA)
-    return spark.read.schema(TEXT_LINE_SCHEMA).text(root)
+    return spark.read.schema(TEXT_LINE_SCHEMA).option("lineSep", "\n").text(root)
 
 
 def read_text_series(spark: SparkSession, root: str) -> DataFrame:

@@ -190,3 +190,17 @@ def test_malformed_lines_command_writes_the_failing_lines(spark, tmp_path):
         [("no tabs", 1), ("1\t20240101", 2), ("1\t20240101\ta\tb\tc\td\te", 7)]
     )
     assert all(r["file_name"].endswith("b.tsv") for r in found)
+
+
+def test_failed_run_keeps_the_old_output(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.tsv").write_text("1\t20240101\t\t\t\t\t\tFRA\tx\n")
+    assert main(["daily-counts", str(tmp_path / "in"), str(tmp_path / "out")], spark=spark) == 0
+    (tmp_path / "in" / "b.tsv").write_text("too short\n")
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            assert main(["daily-counts", str(tmp_path / "in"), str(tmp_path / "out")], spark=spark) != 0
+        finally:
+            spark.conf.unset("spark.sql.adaptive.enabled")
+        assert read_parquet_series(spark, str(tmp_path / "out")).count() == 1

@@ -154,6 +154,8 @@ def test_unsupported_formats_are_refused_before_writing(spark, counts, tmp_path)
         ("/data/in/", ["/data/in/2024*/b*/*.gz"]),
         ("file:/data/in/x", ["/data/in"]),
         ("hdfs://nn/data/in/x", ["hdfs://nn/data/in"]),
+        ("hdfs://nn:8020/data/in", ["hdfs://nn/data/in"]),
+        ("file:/data/my%20in", ["/data/my in"]),
     ],
 )
 def test_overlapping_output_is_refused(output, inputs):
@@ -214,3 +216,31 @@ def test_country_lookup_matches_exact_bytes_only(spark, tmp_path):
         ("20240102", 2, 2),
     ]
     assert [tuple(r) for r in read_country_series(spark, out, "CBK ").collect()] == [("20240101", 7, 1)]
+
+
+def test_output_behind_a_link_to_the_input_is_refused(tmp_path):
+    (tmp_path / "data" / "in").mkdir(parents=True)
+    (tmp_path / "link").symlink_to(tmp_path / "data")
+    with pytest.raises(OverlappingPaths):
+        refuse_overlap(str(tmp_path / "link" / "in"), [str(tmp_path / "data" / "in")])
+
+
+def test_country_with_a_carriage_return_survives_the_text_series(spark, tmp_path):
+    rows = [("A\rB", "20240101", 2)]
+    write_series(spark.createDataFrame(rows, "country string, date string, count long"), str(tmp_path / "out"), "text")
+    assert [tuple(row) for row in read_text_series(spark, str(tmp_path / "out")).collect()] == rows
+
+
+def test_success_marker_waits_for_the_folder_names(spark, tmp_path, monkeypatch):
+    from eventtally.sinks import series_writers
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    rows = spark.createDataFrame([("FRA", "20240101", 2)], "country string, date string, count long")
+    write_series(rows, str(tmp_path / "whole"), "parquet", keep_country=True)
+    assert (tmp_path / "whole" / "_SUCCESS").exists()
+    monkeypatch.setattr(series_writers, "_rename_partition_folders", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        write_series(rows, str(tmp_path / "part"), "parquet", keep_country=True)
+    assert not (tmp_path / "part" / "_SUCCESS").exists()

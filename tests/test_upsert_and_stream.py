@@ -102,3 +102,39 @@ def test_empty_batch_changes_nothing(spark, tmp_path):
     assert table.upsert(empty, "empty-batch") is True
     assert rows(table.read()) == [("FRA", "20240101", 5)]
     assert table.upsert(empty, "empty-batch") is False
+
+
+def test_old_dated_and_marker_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    line = "1\t20240101\t\t\t\t\t\t{}\tx"
+    land(None, landing, "new.tsv", [line.format("FRA")])
+    update_daily_counts(spark, str(landing), result, checkpoint)
+    land(None, landing, "old.tsv", [line.format("DEU")])
+    os.utime(landing / "old.tsv", (0, 0))
+    (landing / "_m=1.tsv").write_text(line.format("USA") + "\n")
+    update_daily_counts(spark, str(landing), result, checkpoint)
+    assert rows(stream_result(spark, result)) == [("DEU", "20240101", 1), ("FRA", "20240101", 1)]
+
+
+def test_interrupted_upsert_is_finished_before_the_next(spark, tmp_path, monkeypatch):
+    schema = "country string, date string, count long"
+    table = SeriesTable.create_from_parts(
+        spark, spark.createDataFrame([(1, "FRA", "20240101", 1)], f"run_id long, {schema}"), str(tmp_path / "series")
+    )
+    first = spark.createDataFrame([("FRA", "20240101", 10)], schema)
+    second = spark.createDataFrame([("FRA", "20240101", 100)], schema)
+
+    def stopped(self, *args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(SeriesTable, "_install", stopped)
+        try:
+            table.upsert(first, "first\nbatch")
+        except KeyboardInterrupt:
+            pass
+    assert table.upsert(second, "second") is True
+    assert table.upsert(first, "first\nbatch") is False
+    assert rows(table.read()) == [("FRA", "20240101", 111)]
