@@ -67,8 +67,12 @@ def add_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def differing_bits(left: Column, right: Column) -> Column:
     """Number of bits in which two fingerprints differ."""
-    pairs = [(F.conv(F.substring(side, at, 16), 16, -10).cast("long") for side in (left, right)) for at in range(1, BITS // 4, 16)]
-    return sum((F.bit_count(a.bitwiseXOR(b)) for a, b in pairs), F.lit(0))
+
+    def part(side: Column, at: int) -> Column:
+        return F.conv(F.substring(side, at, 16), 16, -10).cast("long")
+
+    parts = range(1, BITS // 4, 16)
+    return sum((F.bit_count(part(left, at).bitwiseXOR(part(right, at))) for at in parts), F.lit(0))
 
 
 def likeness(left: Column, right: Column) -> Column:
