@@ -60,8 +60,11 @@ class EliasFano:
         counts = np.append(0, np.cumsum(np.bitwise_count(ones).astype(np.int64)))[:-1]
         self.ones_before = counts
         self.zeros_before = np.arange(len(ones)) * 64 - counts
-        low = (values[:, None] >> np.arange(self.low_bits, dtype=np.uint64)) & _ONE
-        packed = np.packbits(low.astype(bool).ravel(), bitorder="little")
+        places, packed = np.arange(self.low_bits, dtype=np.uint64), []
+        for begin in range(0, self.size, 1 << 14):  # a whole number of bytes each, and little memory
+            low = (values[begin : begin + (1 << 14), None] >> places) & _ONE
+            packed.append(np.packbits(low.astype(bool).ravel(), bitorder="little"))
+        packed = np.concatenate([np.zeros(0, np.uint8), *packed])
         self.low = _mapped(np.append(packed, np.zeros(16 - len(packed) % 8, np.uint8)).view(np.uint64))
 
     def _low(self, at: np.ndarray) -> np.ndarray:
