@@ -90,3 +90,37 @@ def repeated_events(lines: DataFrame, *, line_col: str = "value", file_col: str
         F.sum("lines").cast("long").alias("lines"), F.count(F.lit(1)).alias("files")
     )
     return per_id.where(F.col("lines") > 1)
+
+
+def activity_surges(counts: DataFrame) -> DataFrame:
+    """Rank each day's countries by how far their count rises above their average over the seven days before.
+
+    ``counts`` holds ``(country, date, count)``. Only dates that are real days (``yyyyMMdd``) take part. Returns those
+    rows with ``prior_total``, the country's events on the seven calendar days before, and ``surge_rank``; ties share a
+    rank. Seven times the surge is compared, which needs no division.
+    """
+    day = F.when(F.col("date").rlike("^[0-9]{8}$") & (F.col("date") >= "0001"), F.try_to_date("date", "yyyyMMdd"))
+    days = counts.withColumn("day", F.unix_date(day)).where("day is not null")
+    week = Window.partitionBy("country").orderBy("day").rangeBetween(-7, -1)
+    days = days.withColumn("prior_total", F.coalesce(F.sum("count").over(week), F.lit(0)))
+    largest = Window.partitionBy("date").orderBy((F.col("count") * 7 - F.col("prior_total")).desc())
+    return days.select("country", "date", "count", "prior_total", F.rank().over(largest).cast("long").alias("surge_rank"))
+
+
+def arrival_lag(files: DataFrame) -> DataFrame:
+    """Export files per export day and full hours between export and arrival: ``(export_day, hours_late, files)``.
+
+    ``hours_late`` is 0 for files that landed within the hour and null for those whose arrival is unknown.
+    """
+    hours = F.expr("cast(cast(arrived_at - exported_at as interval hour) as bigint)")
+    late = F.when(F.col("arrived_at").isNotNull(), F.greatest(hours, F.lit(0)))
+    exports = files.where("kind = 'export'").select(F.to_date("exported_at").alias("export_day"), late.alias("hours_late"))
+    return exports.groupBy("export_day", "hours_late").agg(F.count(F.lit(1)).alias("files"))
+
+
+def series_differences(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Keys whose counts differ between two series ``(country, date, count)``; a key that one side lacks counts 0 there."""
+    left = stored.select("country", "date", F.col("count").alias("stored_count"))
+    right = recounted.select("country", "date", F.col("count").alias("recounted_count"))
+    both = left.join(right, ["country", "date"], "full").fillna(0, ["stored_count", "recounted_count"])
+    return both.withColumn("difference", F.col("stored_count") - F.col("recounted_count")).where("difference <> 0")

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from eventtally.operators.counts import count_by_country_date, count_by_fields, count_per_file, merge_partial_counts
 from eventtally.operators.layout import cluster_by_country, partition_placement, series_positions, sort_series
 from eventtally.operators.parse import filter_nonempty_country, find_malformed_lines, project_country_date
-from eventtally.operators.quality import lateness_profile, repeated_events, spelling_variants
+from eventtally.operators.quality import (
+    activity_surges,
+    arrival_lag,
+    lateness_profile,
+    repeated_events,
+    series_differences,
+    spelling_variants,
+)
 from eventtally.plans.job import LINE_COUNTERS, JobCounters, counted_lines
 from eventtally.plans.upsert import SeriesTable
 from eventtally.session import scratch_path
@@ -382,3 +389,55 @@ def reexported_events_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name", F.col("line").alias("value")
     )
     return repeated_events(lines)
+
+
+ACTIVITY_SURGES_SQL = (
+    PARSED_LINES_SQL
+    + """, days AS (
+  SELECT *, try_strptime(date, '%Y%m%d')::DATE AS day FROM counts WHERE regexp_full_match(date, '[0-9]{8}')
+), priors AS (
+  SELECT country, date, count, (
+    SELECT coalesce(sum(p.count), 0) FROM days p
+    WHERE p.country = d.country AND p.day BETWEEN d.day - 7 AND d.day - 1
+  )::BIGINT AS prior_total
+  FROM days d WHERE day IS NOT NULL
+)
+SELECT *, rank() OVER (PARTITION BY date ORDER BY 7 * count - prior_total DESC) AS surge_rank FROM priors"""
+)
+
+
+def country_activity_surges_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries ranked per day by the rise of their count over the week before."""
+    return activity_surges(daily_counts(spark, tables_dir))
+
+
+ARRIVAL_LAG_SQL = """
+SELECT exported_at::DATE AS export_day,
+       greatest(floor(epoch(arrived_at - exported_at) / 3600), 0 * epoch(arrived_at))::BIGINT AS hours_late,
+       count(*) AS files
+FROM export_files WHERE kind = 'export' GROUP BY 1, 2"""
+
+
+def file_arrival_lag_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files per export day by how many hours late they landed."""
+    return arrival_lag(spark.read.parquet(table_path(tables_dir, "export_files")))
+
+
+SERIES_DIFFERENCES_SQL = (
+    PARSED_LINES_SQL
+    + """, stored AS (
+  SELECT country, date, sum(count)::BIGINT AS count
+  FROM (SELECT DISTINCT run_id, country, date, count FROM series_parts) GROUP BY 1, 2
+)
+SELECT country, date, coalesce(s.count, 0) AS stored_count, coalesce(c.count, 0) AS recounted_count,
+       coalesce(s.count, 0) - coalesce(c.count, 0) AS difference
+FROM stored s FULL JOIN counts c USING (country, date)
+WHERE coalesce(s.count, 0) <> coalesce(c.count, 0)"""
+)
+
+
+def reconcile_stored_series_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys on which the stored partial counts and a recount of the lines disagree."""
+    parts = spark.read.parquet(table_path(tables_dir, "series_parts"))
+    stored = merge_partial_counts(parts.dropDuplicates(["run_id", "country", "date"]))
+    return series_differences(stored, daily_counts(spark, tables_dir))

@@ -31,6 +31,9 @@ PAIRS = [
     (runs.country_code_variants_run, runs.SPELLING_VARIANTS_SQL),
     (runs.late_event_profile_run, runs.LATENESS_PROFILE_SQL),
     (runs.reexported_events_run, runs.REPEATED_EVENTS_SQL),
+    (runs.country_activity_surges_run, runs.ACTIVITY_SURGES_SQL),
+    (runs.file_arrival_lag_run, runs.ARRIVAL_LAG_SQL),
+    (runs.reconcile_stored_series_run, runs.SERIES_DIFFERENCES_SQL),
 ]
 
 
