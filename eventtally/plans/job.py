@@ -18,6 +18,8 @@ other failure)::
     python -m eventtally parquet-counts INPUT OUTPUT
     python -m eventtally string-parquet-counts INPUT OUTPUT [IGNORED]
     python -m eventtally update-counts INPUT OUTPUT CHECKPOINT   # only files new since the last update
+    python -m eventtally merge-updates OUTPUT                    # make the result of many updates fast to read
+    python -m eventtally migrate-string-counts INPUT... OUTPUT   # all-string outputs into one 64-bit series
     python -m eventtally malformed-lines INPUT OUTPUT             # the lines that would fail the job
 """
 
@@ -185,6 +187,13 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
         "--max-files", type=int, default=None, help="files per micro-batch, to split a large backlog into steps"
     )
     update.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting for this run")
+    merge = sub.add_parser("merge-updates", help="merge what many updates wrote to OUTPUT; prints the replaced folders")
+    merge.add_argument("output")
+    merge.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting for this run")
+    migrate = sub.add_parser("migrate-string-counts", help="sum all-string outputs into one series with 64-bit counts")
+    migrate.add_argument("inputs", nargs="+", metavar="input")
+    migrate.add_argument("output")
+    migrate.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting for this run")
     for command in (daily, parquet, legacy):
         command.add_argument("--on-malformed", choices=("fail", "drop"), default="fail")
         command.add_argument("--keep-country", action="store_true", help="also store country inside each file")
@@ -212,6 +221,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark = builder.getOrCreate()
     if args.command == "update-counts":
         return _update(spark, args)
+    if args.command == "merge-updates":
+        return _merge(spark, args)
+    if args.command == "migrate-string-counts":
+        return _migrate(spark, args)
     if args.command == "malformed-lines":
         return _write_malformed(spark, args)
     try:
@@ -254,6 +267,31 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
+    from eventtally.streaming.daily_stream import merge_changes
+
+    try:
+        replaced = merge_changes(spark, args.output)
+    except Exception as err:
+        print(f"merging updates failed: {err}", file=sys.stderr)
+        return EXIT_FAILED
+    for name in replaced:
+        print(f"replaced\t{name}")
+    return EXIT_OK
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> int:
+    from eventtally.plans.migration import migrate_string_series
+
+    try:
+        counters = migrate_string_series(spark, args.inputs, args.output)
+    except Exception as err:
+        print(f"migration failed: {err}", file=sys.stderr)
+        return EXIT_FAILED
+    print(f"written\t{counters.written}")
+    return EXIT_OK
+
+
 def write_malformed_lines(spark: SparkSession, input_path: str, output_path: str) -> int:
     """Write the lines under ``input_path`` that would fail the job to ``output_path``; returns their number.
 

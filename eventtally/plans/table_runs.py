@@ -332,6 +332,31 @@ def daily_counts_incremental_upsert_run(spark: SparkSession, tables_dir: str) ->
     return table.read()
 
 
+REMAINING_FILES_SQL = (
+    PARSED_LINES_SQL
+    + """, exports AS (
+  SELECT file_name, exported_at::DATE AS day FROM export_files WHERE kind = 'export'
+)
+SELECT f[8] AS country, f[2] AS date, count(*) AS count
+FROM parsed WHERE n_fields >= 8 AND f[8] <> '' AND NOT EXISTS (
+  SELECT 1 FROM exports x WHERE x.file_name = parsed.file_name AND x.day = (SELECT max(day) FROM exports)
+) GROUP BY 1, 2"""
+)
+
+
+def withdraw_export_files_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the series of all lines, then withdraw the files exported on the latest day."""
+    table = SeriesTable(spark, scratch_path(spark, "series-table"))
+    write_series(daily_counts(spark, tables_dir), table.path, "parquet")
+    exports = spark.read.parquet(table_path(tables_dir, "export_files")).where("kind = 'export'")
+    day = F.to_date("exported_at")
+    latest = exports.agg(F.max(day)).first()[0]
+    lines = spark.read.parquet(table_path(tables_dir, "event_lines")).select("file_name", F.col("line").alias("value"))
+    recalled = lines.join(exports.where(day == F.lit(latest)), "file_name", "left_semi")
+    table.withdraw_files(count_per_file(recalled, on_malformed="drop"))
+    return table.read()
+
+
 SPELLING_VARIANTS_SQL = (
     PARSED_LINES_SQL
     + """, per_country AS (

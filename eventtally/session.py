@@ -74,3 +74,10 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in ``path``, in order; none if it doesn't exist."""
     hadoop_path, fs = filesystem(spark, path)
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+
+def publish_folder(spark: SparkSession, hidden: str, path: str) -> None:
+    """Rename the finished folder ``hidden`` to ``path``."""
+    source, fs = filesystem(spark, hidden)
+    if not fs.rename(source, filesystem(spark, path)[0]):
+        raise OSError(f"could not rename {hidden} to {path}")

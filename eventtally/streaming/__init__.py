@@ -1,11 +1,11 @@
 """Streaming: the daily series kept current as export files land."""
 
 from eventtally.streaming.daily_stream import (
-    install_totals,
+    merge_changes,
     start_daily_counts_stream,
     stream_event_lines,
     stream_result,
     update_daily_counts,
 )
 
-__all__ = ["install_totals", "start_daily_counts_stream", "stream_event_lines", "stream_result", "update_daily_counts"]
+__all__ = ["merge_changes", "start_daily_counts_stream", "stream_event_lines", "stream_result", "update_daily_counts"]

@@ -28,6 +28,7 @@ PAIRS = [
     (runs.read_text_series_run, runs.DAILY_COUNTS_SQL),
     (runs.write_parquet_with_country_column_run, runs.DAILY_COUNTS_SQL),
     (runs.daily_counts_incremental_upsert_run, runs.UPSERTED_SERIES_SQL),
+    (runs.withdraw_export_files_run, runs.REMAINING_FILES_SQL),
     (runs.country_code_variants_run, runs.SPELLING_VARIANTS_SQL),
     (runs.late_event_profile_run, runs.LATENESS_PROFILE_SQL),
     (runs.reexported_events_run, runs.REPEATED_EVENTS_SQL),

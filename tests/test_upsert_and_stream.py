@@ -2,7 +2,7 @@ import os
 
 from eventtally.operators import count_by_fields
 from eventtally.plans.upsert import SeriesTable
-from eventtally.streaming import start_daily_counts_stream, stream_result, update_daily_counts
+from eventtally.streaming import merge_changes, start_daily_counts_stream, stream_result, update_daily_counts
 from golden import GOLDEN_COUNTS, GOLDEN_LINES, lines_frame
 
 
@@ -75,9 +75,7 @@ def test_stream_counts_each_file_once_across_restarts(spark, tmp_path):
     finally:
         query.stop()
     assert rows(stream_result(spark, result)) == GOLDEN_COUNTS
-    assert one_file_per_country(result)
-    staging = os.path.join(checkpoint, "_staging")
-    assert not os.path.isdir(staging) or os.listdir(staging) == []
+    assert sorted(os.listdir(result)) == [f"changes-{epoch:012d}" for epoch in range(3)]
 
 
 def test_scheduled_updates_count_only_new_files(spark, tmp_path):
@@ -92,7 +90,25 @@ def test_scheduled_updates_count_only_new_files(spark, tmp_path):
     land(tmp_path, landing, "d2/b.tsv", GOLDEN_LINES[7:])
     update_daily_counts(spark, str(landing), result, checkpoint)
     assert rows(stream_result(spark, result)) == GOLDEN_COUNTS
-    assert one_file_per_country(result)
+    replaced = merge_changes(spark, result)
+    assert len(replaced) == 2 and rows(stream_result(spark, result)) == GOLDEN_COUNTS
+    assert merge_changes(spark, result) == []
+    land(tmp_path, landing, "d3/c.tsv", GOLDEN_LINES)
+    update_daily_counts(spark, str(landing), result, checkpoint)
+    assert rows(stream_result(spark, result)) == [(c, d, 2 * n) for c, d, n in GOLDEN_COUNTS]
+
+
+def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    result, checkpoint = str(tmp_path / "result"), tmp_path / "checkpoint"
+    land(tmp_path, landing, "a.tsv", GOLDEN_LINES)
+    update_daily_counts(spark, str(landing), result, str(checkpoint))
+    # As if the run had stopped after publishing but before recording the micro-batch.
+    for name in ("0", ".0.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    update_daily_counts(spark, str(landing), result, str(checkpoint))
+    assert rows(stream_result(spark, result)) == GOLDEN_COUNTS
 
 
 def test_empty_batch_changes_nothing(spark, tmp_path):
