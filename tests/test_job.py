@@ -8,6 +8,7 @@ import pytest
 from eventtally.plans.job import EXIT_UNSUPPORTED_FORMAT, daily_counts_job, main
 from eventtally.sinks import OverlappingPaths
 from eventtally.sources import read_parquet_series, read_text_series, scan_event_lines
+from eventtally.streaming import stream_result
 from golden import GOLDEN_COUNTS, GOLDEN_LINES, MALFORMED_LINES
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -152,7 +153,7 @@ def test_update_command_counts_new_files_once(spark, tmp_path):
     out, checkpoint = str(tmp_path / "series"), str(tmp_path / "checkpoint")
     assert main(["update-counts", root, out, checkpoint, "--max-files", "1"], spark=spark) == 0
     assert main(["update-counts", root, out, checkpoint], spark=spark) == 0
-    assert sorted(tuple(r) for r in read_parquet_series(spark, out).collect()) == GOLDEN_COUNTS
+    assert sorted(tuple(r) for r in stream_result(spark, out).collect()) == GOLDEN_COUNTS
     assert main(["update-counts", root, os.path.join(root, "series"), checkpoint], spark=spark) == 1
 
 
