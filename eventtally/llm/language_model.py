@@ -5,8 +5,9 @@ numbers by their hash; such a word's probability is that of its number times its
 One share is left for all words that training never saw, so the probabilities of what may follow add up to 1 at most.
 
 Word sequences are sent to shards by their context. A shard builds a trie of its part of the training texts, looks up
-all sequences sent to it and adds up the results per text. Memory depends on the shard size alone, and texts are hashed
-and counted before the shuffle, so a word or passage that all texts hold adds one entry per text.
+all sequences sent to it and adds up the results per text. Texts are hashed and counted before the shuffle, so a word or
+passage that all texts hold adds one entry per text. A context with too many entries for one shard, such as the beginning
+of a text, is cut into slices of texts: its sequences are counted first, and each slice gets these counts.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ FREQUENT, SHARED = 64_000, 1024
 _START = FREQUENT + SHARED
 # Stands after the last word of every text.
 _END = np.uint64(0x5851F42D4C957F2D)
-# Tokens in a shard, on average.
+# Tokens in a shard, on average, and entries of a single context in one shard.
 SHARD_TOKENS = 1_000_000
+CONTEXT_ENTRIES = 4_000_000
 # Words that a task counts before it passes the counts on.
 COUNTED_WORDS = 2_000_000
 # Added to the count of each word, seen or not, in the plain model for comparison.
@@ -59,11 +61,23 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, at, shared)
 
-    def probabilities(self) -> np.ndarray:
-        """Probability of each number without context."""
+    def frequencies(self) -> np.ndarray:
+        """How often each number occurs in training; 0 for what stands before a text."""
         counts = np.zeros(_START + 1)
         counts[: len(self.counts)] = self.counts
         counts[FREQUENT:_START] = self.shared_tokens
+        return counts
+
+    def slices(self, contexts: np.ndarray, most: int) -> np.ndarray:
+        """How many slices of ``most`` entries each context may need: it is no more frequent than either of its words."""
+        counts = self.frequencies()
+        counts[_START] = counts[self.numbers(np.array([_END]))[0]]  # every text has one end
+        needed = np.maximum(1, np.ceil(counts / most)).astype(np.int64)
+        return np.minimum(needed[contexts >> np.uint64(16)], needed[contexts & np.uint64(0xFFFF)])
+
+    def probabilities(self) -> np.ndarray:
+        """Probability of each number without context."""
+        counts = self.frequencies()
         counts[: len(self.counts)] += PLAIN
         counts[FREQUENT:_START] += PLAIN
         return np.maximum(counts / counts.sum(), 1e-30)
@@ -88,19 +102,22 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     """Count every word of the training rows of ``texts (text, train)``.
 
-    Words are dealt to shards by hash. Each shard keeps its share of the frequent words and sums up the rest, so what
-    reaches the driver has a fixed size, but for one row of totals per shard.
+    Words are dealt to buckets by hash, at least as many as the session has shuffle partitions. A bucket keeps the words
+    that may be frequent and sums up the rest; then the buckets of a shard are put together in the same way. What reaches
+    the driver has a fixed size.
     """
     shards = 64
+    buckets = shards * -(-int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def dealt(parts: list[tuple]) -> pa.RecordBatch:
             keys, counts = _sums(*map(np.concatenate, zip(*parts)))
-            shard = (keys % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            ends = np.searchsorted(shard[order], np.arange(shards + 1))
-            columns = [[values[order][a:b].tobytes() for a, b in zip(ends, ends[1:])] for values in (keys, counts)]
-            return pa.RecordBatch.from_arrays([pa.array(range(shards)), *map(pa.array, columns)], ["shard", "keys", "counts"])
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            found, starts = np.unique(bucket[order], return_index=True)
+            ends = np.append(starts[1:], len(order))
+            columns = [[values[order[a:b]].tobytes() for a, b in zip(starts, ends)] for values in (keys, counts)]
+            return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(one, pa.binary()) for one in columns)], ["bucket", "hashes", "counts"])
 
         parts, size = [], 0
         for batch in text_slices(batches, "text"):
@@ -113,20 +130,33 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
         if parts:
             yield dealt(parts)
 
-    def summed(group: pa.Table) -> pa.Table:
-        keys, counts = _sums(*(np.frombuffer(b"".join(group.column(name).to_pylist()), kind) for name, kind in (("keys", np.uint64), ("counts", np.int64))))
+    def joined(group: pa.Table, name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+
+    def most_frequent(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        """A shard's share of the frequent words, with the tokens and words of the rest by shared number."""
         order = np.lexsort([keys, -counts])
         top, rest = np.sort(order[: FREQUENT // shards]), order[FREQUENT // shards :]
         number = (keys[rest] % np.uint64(SHARED)).astype(np.int64)
-        shared = [np.bincount(number, weights, SHARED).astype(np.int64) for weights in (counts[rest], None)]
-        row = [keys[top], counts[top], *shared]
-        totals = [[int(counts.sum())], [len(keys)]]
-        return pa.table([pa.array([one.tobytes()]) for one in row] + [pa.array(one) for one in totals], names=names)
+        return [keys[top], counts[top], *(np.bincount(number, weights, SHARED).astype(np.int64) for weights in (counts[rest], None))]
+
+    def row(key: int, values: list[np.ndarray], tokens: int, words: int) -> pa.Table:
+        return pa.table([pa.array([key]), *(pa.array([one.tobytes()]) for one in values), pa.array([tokens]), pa.array([words])], names=["shard", *names])
+
+    def summed(group: pa.Table) -> pa.Table:
+        keys, counts = _sums(joined(group, "hashes", np.uint64), joined(group, "counts", np.int64))
+        return row(group.column("bucket")[0].as_py() % shards, most_frequent(keys, counts), int(counts.sum()), len(keys))
+
+    def together(group: pa.Table) -> pa.Table:
+        values = most_frequent(joined(group, "hashes", np.uint64), joined(group, "counts", np.int64))
+        for i in (2, 3):
+            values[i] += joined(group, names[i], np.int64).reshape(-1, SHARED).sum(0)
+        return row(group.column("shard")[0].as_py(), values, *(pc.sum(group.column(name)).as_py() for name in names[4:]))
 
     names = ["hashes", "counts", "shared_tokens", "shared_words", "tokens", "words"]
-    parts = texts.where("train").select("text").mapInArrow(counted, "shard long, keys binary, counts binary")
-    fields = ", ".join(f"{name} {'binary' if i < 4 else 'long'}" for i, name in enumerate(names))
-    rows = parts.groupBy("shard").applyInArrow(summed, fields).collect()
+    parts = texts.where("train").select("text").mapInArrow(counted, "bucket long, hashes binary, counts binary")
+    fields = "shard long, " + ", ".join(f"{name} {'binary' if i < 4 else 'long'}" for i, name in enumerate(names))
+    rows = parts.groupBy("bucket").applyInArrow(summed, fields).groupBy("shard").applyInArrow(together, fields).collect()
     hashes = np.frombuffer(b"".join(row.hashes for row in rows), np.uint64)
     order, counts = np.argsort(hashes), np.frombuffer(b"".join(row["counts"] for row in rows), np.int64)
     shared = [sum((np.frombuffer(row[name], np.int64) for row in rows), np.zeros(SHARED, np.int64)) for name in names[2:4]]
@@ -134,6 +164,24 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     return Vocabulary(hashes[order], counts[order], *shared, tokens, words, max(1, -(-tokens // SHARD_TOKENS)))
 
 
+def _numbered(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Hash and number of each token, the numbers of the two before it (32 bits), and the place at which each text begins."""
+    hashes, first = _tokens(texts)
+    numbers = vocabulary.numbers(hashes).astype(np.uint64)
+    before = np.append(np.uint64(_START), numbers)
+    before[first[:-1]] = _START
+    second = np.append(np.uint64(_START), before[:-1])[: len(numbers)]
+    second[first[:-1]] = _START
+    return hashes, numbers, (second << np.uint64(16)) | before[: len(numbers)], first
+
+
+def _by_shard(shard: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct shards, and the places of each one's entries."""
+    order = np.argsort(shard, kind="stable")
+    found, starts = np.unique(shard[order], return_index=True)
+    return found, np.split(order, starts[1:])
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """Tables of the successive rows that are equal in ``column``, over the borders of batches."""
     held = []
@@ -155,17 +203,21 @@ def _by_text(owners: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return kinds, *(np.bincount(at, one, len(kinds)) for one in values)
 
 
-def score_texts(texts: DataFrame, train: Column, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(
+    texts: DataFrame, train: Column, *, id_column: str = "doc_id", text_column: str = "text", context_entries: int = CONTEXT_ENTRIES
+) -> DataFrame:
     """Score every row of ``texts`` by what the rows that meet ``train`` teach.
 
     Returns ``(<id_column>, n_tokens, n_known, train_tokens, plain_score, score)``: tokens are the text's words and one
     end, known ones occur in training, ``score`` is the log10 of the text's probability and ``plain_score`` that of a
     model of single words with 0.1 added to each count. Ids are long integers. Null texts count as empty and have an end
-    only. Rows that share an id, or have none, are summed into one. Other columns are not read.
+    only. Rows that share an id, or have none, are summed into one. Other columns are not read. Contexts that may have
+    more than ``context_entries`` are cut into slices, which changes no score.
     """
     rows = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     known = learn_vocabulary(rows)
     shared = texts.sparkSession.sparkContext.broadcast(known)  # FREQUENT words and SHARED sums
+    cut = bool(known.frequencies().max() > context_entries)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
@@ -173,27 +225,26 @@ def score_texts(texts: DataFrame, train: Column, *, id_column: str = "doc_id", t
         for batch in text_slices(batches, "text", 8 << 20):
             for low in range(0, batch.num_rows, 1 << 15):
                 part = batch.slice(low, 1 << 15)
-                hashes, first = _tokens(part.column("text"))
-                numbers = vocabulary.numbers(hashes).astype(np.uint64)
+                hashes, numbers, context, first = _numbered(vocabulary, part.column("text"))
                 owners = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(first))
-                before = np.append(np.uint64(_START), numbers)
-                before[first[:-1]] = _START
-                second = np.append(np.uint64(_START), before[:-1])[: len(numbers)]
-                second[first[:-1]] = _START
-                before = before[: len(numbers)]
-                grams = (owners << np.uint64(48)) | (second << np.uint64(32)) | (before << np.uint64(16)) | numbers
-                grams, repeats = _sums(grams, np.ones(len(grams), np.int32))
-                context = (grams >> np.uint64(16)) & np.uint64(0xFFFFFFFF)
+                grams, repeats = _sums((owners << np.uint64(48)) | (context << np.uint64(16)) | numbers, np.ones(len(numbers), np.int32))
+                context, places = (grams >> np.uint64(16)) & np.uint64(0xFFFFFFFF), (grams >> np.uint64(48)).astype(np.int64)
                 ids = part.column("id").fill_null(-(1 << 63)).to_numpy()
                 trained = part.column("train").to_numpy(zero_copy_only=False)
-                yield from payloads(0, mix(context), grams, (grams >> np.uint64(48)).astype(np.int64), repeats, ids, trained)
+                teaches = trained[places]
+                if cut:
+                    slices = vocabulary.slices(context, context_entries)
+                    teaches = teaches & (slices == 1)  # the others' counts come from all texts
+                    at = mix(np.add.reduceat(hashes, first[:-1]) + ids.view(np.uint64))[places]  # by text, for rows without ids
+                    context = context | ((at % slices.astype(np.uint64)) << np.uint64(32))
+                yield from payloads(0, mix(context), grams, places, repeats, ids, teaches)
 
                 rare = numbers >= FREQUENT
                 order = np.lexsort([hashes[rare], owners[rare]])
                 words, places = hashes[rare][order], owners[rare][order].astype(np.int64)
                 new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (places[1:] != places[:-1]))[: len(words)])
                 repeats = np.diff(np.append(new, len(words))).astype(np.int32)
-                yield from payloads(1, mix(words[new]), words[new], places[new], repeats, ids, trained)
+                yield from payloads(1, mix(words[new]), words[new], places[new], repeats, ids, trained[places[new]])
 
                 plain = np.where(rare, 0, np.log10(counts[np.where(rare, -1, numbers.astype(np.int64))] + PLAIN))
                 sums = [np.add.reduceat(one, first[:-1]) for one in ((~rare).astype(float), plain)]
@@ -202,21 +253,37 @@ def score_texts(texts: DataFrame, train: Column, *, id_column: str = "doc_id", t
                 home = [int(mix(ids[:1].view(np.uint64))[0] % np.uint64(vocabulary.shards))]
                 yield pa.RecordBatch.from_arrays([pa.array(home), pa.array([2]), *(pa.array([one]) for one in packed)], names)
 
-    def payloads(kind: int, spread: np.ndarray, keys: np.ndarray, places: np.ndarray, repeats: np.ndarray, ids: np.ndarray, trained: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One row per shard: keys, their counts, and which text they are from (its training flag in the lowest bit)."""
-        shard = (spread % np.uint64(shared.value.shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        found, starts = np.unique(shard[order], return_index=True)
+    def payloads(kind: int, spread: np.ndarray, keys: np.ndarray, places: np.ndarray, repeats: np.ndarray, ids: np.ndarray, teaches: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One row per shard: keys, their counts, and which text they are from (in the lowest bit, whether it teaches them)."""
+        found, parts = _by_shard((spread % np.uint64(shared.value.shards)).astype(np.int64))
         columns = [[], [], [], []]
-        for a, b in zip(starts, np.append(starts[1:], len(order))):
-            own = order[a:b]
+        for own in parts[: len(found)]:
             texts, at = np.unique(places[own], return_inverse=True)
-            values = (ids[texts], keys[own] & np.uint64((1 << 48) - 1) if kind == 0 else keys[own], repeats[own].astype(np.int32), (at * 2 + trained[texts][at]).astype(np.uint16))
+            values = (ids[texts], keys[own] & np.uint64((1 << 48) - 1) if kind == 0 else keys[own], repeats[own].astype(np.int32), (at * 2 + teaches[own]).astype(np.uint16))
             for column, one in zip(columns, values):
                 column.append(one.tobytes())
         kinds = pa.array(np.full(len(found), kind))
         yield pa.RecordBatch.from_arrays([pa.array(found), kinds, *(pa.array(one, pa.binary()) for one in columns)], names)
 
+    def frequent_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of the sequences whose contexts are cut into slices, and the number of slices."""
+        for batch in text_slices(batches, "text", 8 << 20):
+            _, numbers, context, _ = _numbered(shared.value, batch.column("text"))
+            grams, counts = _sums((context << np.uint64(16)) | numbers, np.ones(len(numbers), np.int64))
+            slices = shared.value.slices(grams >> np.uint64(16), context_entries)
+            kept = slices > 1
+            yield pa.RecordBatch.from_arrays([pa.array(one[kept]) for one in (grams.astype(np.int64), counts, slices)], ["gram", "n", "slices"])
+
+    def counts_for_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, counts, at = (batch.column(name).to_numpy() for name in ("gram", "n", "slice"))
+            spread = mix((grams.view(np.uint64) >> np.uint64(16)) | (at.astype(np.uint64) << np.uint64(32)))
+            found, parts = _by_shard((spread % np.uint64(shared.value.shards)).astype(np.int64))
+            packed = [[one[own].tobytes() for own in parts[: len(found)]] for one in (grams, counts)]
+            none = pa.array([b""] * len(found), pa.binary())
+            columns = [pa.array(found), pa.array(np.full(len(found), 3)), none, *(pa.array(one, pa.binary()) for one in packed), none]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Scores of whole shards, added up per text and packed by the text's home before they are sent on."""
         homes, results, size = max(1, shared.value.shards // 4), [], 0
@@ -241,6 +308,10 @@ def score_texts(texts: DataFrame, train: Column, *, id_column: str = "doc_id", t
 
     def shard_scores(group: pa.Table) -> tuple[np.ndarray, ...]:
         vocabulary, results = shared.value, []
+        known = group.filter(pc.equal(group.column("kind"), 3))
+        known, known_counts = (np.frombuffer(b"".join(known.column(name).to_pylist()), np.int64) for name in ("keys", "repeats"))
+        known, at = np.unique(known.view(np.uint64), return_index=True)  # several slices may be in one shard
+        known_counts = known_counts[at]
         for kind in (0, 1):
             part = group.filter(pc.equal(group.column("kind"), kind))
             if not part.num_rows:
@@ -253,7 +324,8 @@ def score_texts(texts: DataFrame, train: Column, *, id_column: str = "doc_id", t
             kinds, at = np.unique(keys, return_inverse=True)
             counts = np.bincount(at, repeats * trained, len(kinds)).astype(np.int64)
             if kind == 0:
-                trie = NgramTrie(kinds[counts > 0], counts[counts > 0], vocabulary.probabilities())
+                learned = _sums(np.append(kinds[counts > 0], known), np.append(counts[counts > 0], known_counts))
+                trie = NgramTrie(*learned, vocabulary.probabilities())
                 zero = np.zeros(1)
                 results.append((*_by_text(owners, repeats * trie.log10(kinds)[at]), zero, zero))
                 texts, score = results.pop()[:2]
@@ -276,7 +348,13 @@ def score_texts(texts: DataFrame, train: Column, *, id_column: str = "doc_id", t
         return pa.table(dict(zip(SUMS, _by_text(*values))))
 
     names = ["shard", "kind", "ids", "keys", "repeats", "places"]
-    sent = rows.mapInArrow(dealt, "shard long, kind long, ids binary, keys binary, repeats binary, places binary")
+    fields = "shard long, kind long, ids binary, keys binary, repeats binary, places binary"
+    sent = rows.mapInArrow(dealt, fields)
+    if cut:
+        counts = rows.where("train").select("text").mapInArrow(frequent_contexts, "gram long, n long, slices long")
+        counts = counts.groupBy("gram", "slices").agg(F.sum("n").alias("n"))
+        counts = counts.select("gram", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
+        sent = sent.unionByName(counts.mapInArrow(counts_for_slices, fields))
     sums = sent.repartition("shard").sortWithinPartitions("shard")
     sums = sums.mapInArrow(scored, "home long, " + ", ".join(f"{name} binary" for name in SUMS))
     total = sums.groupBy("home").applyInArrow(added, "id long, " + ", ".join(f"{name} double" for name in SUMS[1:]))

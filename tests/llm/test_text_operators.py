@@ -180,9 +180,10 @@ def test_trie_probabilities_add_up():
         assert 0.99 < total <= 1 + 1e-9
 
 
-def test_language_model_counts_and_plain_score(spark, odd, empty):
+def test_language_model_counts_and_plain_score(spark, odd, empty, monkeypatch):
     from pyspark.sql import functions as F
 
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     texts = {k: f"The cat {k % 5} sat\non the mat{'!' * (k % 3)}" for k in range(60)} | {60: "", 61: "unseen words"}
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = score_texts(frame, F.col("doc_id") % 7 != 5).collect()
@@ -197,6 +198,15 @@ def test_language_model_counts_and_plain_score(spark, odd, empty):
         assert row.score <= 0
     held_out = [row for row in found if row.doc_id % 7 == 5 and row.doc_id < 60]
     assert sum(row.score for row in held_out) > sum(row.plain_score for row in held_out)
+    # Contexts in slices, several of them in one shard, and words in more than one bucket per shard.
+    monkeypatch.setattr("eventtally.llm.language_model.SHARD_TOKENS", 100)
+    spark.conf.set("spark.sql.shuffle.partitions", 130)
+    try:
+        cut = {row.doc_id: row for row in score_texts(frame, F.col("doc_id") % 7 != 5, context_entries=9).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for row in found:
+        assert tuple(cut[row.doc_id]) == pytest.approx(tuple(row))
     assert score_texts(odd, F.lit(True)).count() == 8  # two rows share an id
     assert score_texts(empty, F.lit(True)).count() == 0
 
