@@ -105,6 +105,26 @@ def counted_lines(
     return kept_counts(observed)
 
 
+def write_counted_lines(
+    lines: DataFrame, output_path: str, fmt: str = "parquet", *, on_malformed: str = "fail", **options
+) -> JobCounters:
+    """Count ``lines``, replace ``output_path`` with the series and return the counters of both steps.
+
+    The counts are complete before the write begins, so a malformed line leaves the old output as it is. They are
+    counted in tasks whose metrics Spark adds once each, even if an executor is lost. ``options`` go to
+    :func:`~eventtally.sinks.write_series`.
+    """
+    observation = Observation("daily_counts_lines")
+    counts = counted_lines(lines, observation, on_malformed=on_malformed).persist()
+    try:
+        counts.write.format("noop").mode("overwrite").save()
+        line_counters = observed(observation, LINE_COUNTERS)
+        written = write_series(counts, output_path, fmt, **options)
+    finally:
+        counts.unpersist()
+    return JobCounters(**line_counters, result_rows=written.written, processed=written.processed, written=written.written)
+
+
 def daily_counts_job(
     spark: SparkSession,
     input_path: str,
@@ -134,29 +154,14 @@ def daily_counts_job(
     check_mode(on_malformed)
     lines = scan_event_lines(spark, input_path)
     refuse_overlap(output_path, [input_path])
-    observation = Observation("daily_counts_lines")
-    # A malformed line fails the run here, before the old output is touched.
-    counts = counted_lines(lines, observation, on_malformed=on_malformed).persist()
-    try:
-        counts.count()
-        written = write_series(
-            counts,
-            output_path,
-            fmt,
-            count_as_string=count_as_string,
-            keep_country=keep_country,
-            num_partitions=num_partitions,
-        )
-    finally:
-        counts.unpersist()
-    line_counters = observed(observation, LINE_COUNTERS)
-    return JobCounters(
-        input_lines=line_counters["input_lines"],
-        malformed_lines=line_counters["malformed_lines"],
-        kept_events=line_counters["kept_events"],
-        result_rows=written.written,
-        processed=written.processed,
-        written=written.written,
+    return write_counted_lines(
+        lines,
+        output_path,
+        fmt,
+        on_malformed=on_malformed,
+        count_as_string=count_as_string,
+        keep_country=keep_country,
+        num_partitions=num_partitions,
     )
 
 

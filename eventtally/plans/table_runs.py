@@ -15,7 +15,7 @@ their names). The tests run both and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.operators.counts import count_by_country_date, count_by_fields, count_per_file, merge_partial_counts
@@ -29,10 +29,10 @@ from eventtally.operators.quality import (
     series_differences,
     spelling_variants,
 )
-from eventtally.plans.job import LINE_COUNTERS, JobCounters, counted_lines
+from eventtally.plans.job import write_counted_lines
 from eventtally.plans.upsert import SeriesTable
 from eventtally.session import scratch_path
-from eventtally.sinks.series_writers import observed, write_series
+from eventtally.sinks.series_writers import write_series
 from eventtally.sources.series_readers import (
     read_country_series,
     read_parquet_series,
@@ -160,18 +160,8 @@ FROM parsed"""
 
 def job_record_counters_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines read, malformed lines, events kept and result rows of one counting run and its write."""
-    observation = Observation("table_lines")
-    counts = counted_lines(export_lines(spark, tables_dir), observation, on_malformed="drop")
-    written = write_series(counts, scratch_path(spark, "series-parquet"), "parquet")
-    lines = observed(observation, LINE_COUNTERS)
-    counters = JobCounters(
-        input_lines=lines["input_lines"],
-        malformed_lines=lines["malformed_lines"],
-        kept_events=lines["kept_events"],
-        result_rows=written.written,
-        processed=written.processed,
-        written=written.written,
-    )
+    lines = export_lines(spark, tables_dir)
+    counters = write_counted_lines(lines, scratch_path(spark, "series-parquet"), on_malformed="drop")
     return spark.createDataFrame(
         [(counters.input_lines, counters.malformed_lines, counters.kept_events, counters.result_rows)],
         "input_lines BIGINT, malformed_lines BIGINT, kept_events BIGINT, result_rows BIGINT",

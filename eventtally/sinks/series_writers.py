@@ -159,10 +159,11 @@ def write_series(
     processed_obs = Observation("series_processed")
     written_obs = Observation("series_written")
 
-    rows = series_rows(counts, count_as_string=count_as_string).observe(
-        processed_obs, F.count(F.lit(1)).alias("rows")
-    )
+    rows = series_rows(counts, count_as_string=count_as_string)
     ordered = sort_series(cluster_by_country(rows, num_partitions or _writer_tasks(spark)))
+    # Observed in the writing tasks, which count once each: what is observed before a shuffle counts again when a lost
+    # executor's part is recomputed.
+    ordered = ordered.observe(processed_obs, F.count(F.lit(1)).alias("rows"))
     if fmt == "text":
         body = F.concat_ws(TAB, "country", "date", F.col("count").cast("string"))
         payload = ordered.select(body.alias("value"), "country")
@@ -205,11 +206,14 @@ def observed(observation: Observation, names: Sequence[str]) -> dict[str, int]:
     When Spark proves part of a plan empty it replaces that part, and any
     observation inside it, by an empty relation; the metrics then never
     arrive. Since the action succeeded, that part saw no rows, so every
-    metric is 0.
+    metric is 0. Spark reports that case by a failed assertion about the missing
+    row; any other error is raised.
     """
     try:
         values = observation.get
-    except Py4JJavaError:
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
         return {name: 0 for name in names}
     return {name: int(values[name] or 0) for name in names}
 

@@ -3,9 +3,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from eventtally.operators import count_by_country_date, filter_nonempty_country, project_country_date
 from eventtally.sinks import OverlappingPaths, UnsupportedFormat, refuse_overlap, write_series
+from eventtally.sinks.series_writers import observed
 from eventtally.sources import (
     read_country_series,
     read_parquet_series,
@@ -126,6 +130,19 @@ def test_empty_result_leaves_no_country_folders(spark, tmp_path):
     assert read_parquet_series(spark, out).count() == 0
 
 
+def test_counters_hide_no_other_errors(spark):
+    class Failing:
+        @property
+        def get(self):
+            return spark.sparkContext._jvm.java.util.ArrayList().remove(5)
+
+    with pytest.raises(Py4JJavaError):
+        observed(Failing(), ("rows",))
+    pruned = Observation("pruned")
+    spark.range(3).observe(pruned, F.count(F.lit(1)).alias("rows")).where("false").collect()
+    assert observed(pruned, ("rows",)) == {"rows": 0}
+
+
 def test_country_lookup_reads_one_folder(spark, counts, tmp_path):
     out = str(tmp_path / "lookup")
     write_series(counts, out, "parquet")
