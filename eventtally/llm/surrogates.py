@@ -37,7 +37,7 @@ PATTERNS = {
 PERSONAL = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
 # A text without these holds no personal data; looking for them is much faster.
-HINTS = "[0-9@]"
+HINTS = "[0-9@]|AKIA|[a-f]{32}"
 
 # Syllables that invented names are made of, and endings of given names by gender.
 SYLLABLES = {

@@ -231,6 +231,15 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert replace_personal_data(empty, "key").count() == 0
 
 
+def test_secrets_without_digits_are_replaced(spark):
+    # Made-up secrets, in texts without a digit, an @ or a title.
+    secrets = ["AKIA" + "QWERTZUIOPASDFGH", "abcdef" * 6]
+    frame = spark.createDataFrame([(k, f"the key is {secret} here") for k, secret in enumerate(secrets)], "doc_id long, text string")
+    found = {row.doc_id: row for row in replace_personal_data(frame, "key").collect()}
+    for k, secret in enumerate(secrets):
+        assert found[k].replaced == 1 and secret not in found[k].text
+
+
 def test_toxicity_chain_on_texts_held_out(odd, empty):
     random = np.random.default_rng(6)
     words = [f"calm{k}" for k in range(200)]
