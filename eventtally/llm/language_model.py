@@ -1,13 +1,12 @@
 """Scoring texts by an n-gram model that is learned from all training texts.
 
-The model predicts each word from the two before it. The most frequent words have numbers of their own. The others share
-numbers by their hash; such a word's probability is that of its number times its share among the words with that number.
-One share is left for all words that training never saw, so the probabilities of what may follow add up to 1 at most.
-
-Word sequences are sent to shards by their context. A shard builds a trie of its part of the training texts, looks up
-all sequences sent to it and adds up the results per text. Texts are hashed and counted before the shuffle, so a word or
-passage that all texts hold adds one entry per text. A context with too many entries for one shard, such as the beginning
-of a text, is cut into slices of texts: its sequences are counted first, and each slice gets these counts.
+The model predicts each word from the two before it. Every training word counts as itself, however rare. One share is
+left for all words that training never saw, so the probabilities of what may follow add up to 1 at most.
+
+Word sequences are sent to shards by their middle word. A shard numbers its own words, builds a trie of its part of the
+training texts, looks up all sequences sent to it and adds up the results per text. How often its words occur in all
+training texts reaches it by a join. A middle word with too many entries for one shard is cut into slices by the word
+before it, and by text where that is as frequent: what a slice can't count itself is counted first and sent to it.
 """
 
 from __future__ import annotations
@@ -23,15 +22,15 @@ from pyspark.sql import functions as F
 
 from eventtally.llm.ngram_trie import NgramTrie
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
+from eventtally.session import checkpoint_root
 
-# Numbers for frequent words, for the rest by hash, and for what stands before a text.
-FREQUENT, SHARED = 64_000, 1024
-_START = FREQUENT + SHARED
+# Stands for the words before a text.
+_START = np.uint64(0x2545F4914F6CDD1D)
 # Stands after the last word of every text.
 _END = np.uint64(0x5851F42D4C957F2D)
-# Tokens in a shard, on average, and entries of a single context in one shard.
+# Tokens in a shard, on average, and entries of a single middle word in one shard.
 SHARD_TOKENS = 1_000_000
-CONTEXT_ENTRIES = 4_000_000
+CONTEXT_ENTRIES = 2_000_000
 # Words that a task counts before it passes the counts on.
 COUNTED_WORDS = 2_000_000
 # Added to the count of each word, seen or not, in the plain model for comparison.
@@ -40,47 +39,52 @@ _UNSEEN = 0.75
 # What the shards find out about each text, and how many texts' sums a task holds before it passes them on.
 SUMS = ("id", "n_tokens", "n_known", "plain", "score")
 SHARD_SUMS = 4_000_000
+# What a row sent to a shard holds: texts' sequences, counts of words, and counts of sequences and pairs for slices.
+TEXTS, WORDS, GRAMS, PAIRS = range(4)
+SENT = "shard long, kind long, keys binary, counts binary, codes binary, ids binary"
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Numbers and counts of words, of bounded size: the frequent ones by hash, the rest summed up by number."""
+class Corpus:
+    """Size of the training texts, and the words with more than ``most`` entries with their counts."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    shared_tokens: np.ndarray
-    shared_words: np.ndarray
     tokens: int
     words: int
     shards: int
+    most: int
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        shared = FREQUENT + (hashes % np.uint64(SHARED)).astype(np.int64)
+    def slices(self, words: np.ndarray) -> np.ndarray:
+        """How many slices the entries of each middle word are cut into."""
         if not len(self.hashes):
-            return shared
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, shared)
-
-    def frequencies(self) -> np.ndarray:
-        """How often each number occurs in training; 0 for what stands before a text."""
-        counts = np.zeros(_START + 1)
-        counts[: len(self.counts)] = self.counts
-        counts[FREQUENT:_START] = self.shared_tokens
-        return counts
-
-    def slices(self, contexts: np.ndarray, most: int) -> np.ndarray:
-        """How many slices of ``most`` entries each context may need: it is no more frequent than either of its words."""
-        counts = self.frequencies()
-        counts[_START] = counts[self.numbers(np.array([_END]))[0]]  # every text has one end
-        needed = np.maximum(1, np.ceil(counts / most)).astype(np.int64)
-        return np.minimum(needed[contexts >> np.uint64(16)], needed[contexts & np.uint64(0xFFFF)])
-
-    def probabilities(self) -> np.ndarray:
-        """Probability of each number without context."""
-        counts = self.frequencies()
-        counts[: len(self.counts)] += PLAIN
-        counts[FREQUENT:_START] += PLAIN
-        return np.maximum(counts / counts.sum(), 1e-30)
+            return np.ones(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == words, -(-self.counts[at] // self.most), 1)
+
+    def shard(self, first: np.ndarray, second: np.ndarray, turn: np.ndarray) -> np.ndarray:
+        """Shard of a sequence by its first two words; where both are cut, ``turn`` chooses among several."""
+        key = second
+        if len(self.hashes):
+            slices = self.slices(second).astype(np.uint64)
+            both = np.minimum(slices, self.slices(first).astype(np.uint64))
+            key = key + (mix(first) % slices + turn % both) % slices
+        return (mix(key) % np.uint64(self.shards)).astype(np.int64)
+
+    def slice_shard(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Shard of a middle word's slice."""
+        return (mix(words + at.astype(np.uint64)) % np.uint64(self.shards)).astype(np.int64)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed bytes of numbers, the first byte of each, then the second of each and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,85 +103,70 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[firsts], np.add.reduceat(counts[order], firsts) if len(firsts) else counts[:0]
 
 
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Count every word of the training rows of ``texts (text, train)``.
+def _contexts(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The second and the first word before each token."""
+    before = np.append(_START, hashes)[:-1]
+    before[first[:-1]] = _START
+    earlier = np.append(_START, before)[:-1]
+    earlier[first[:-1]] = _START
+    return earlier, before
 
-    Words are dealt to buckets by hash, at least as many as the session has shuffle partitions. A bucket keeps the words
-    that may be frequent and sums up the rest; then the buckets of a shard are put together in the same way. What reaches
-    the driver has a fixed size.
-    """
-    shards = 64
-    buckets = shards * -(-int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def dealt(parts: list[tuple]) -> pa.RecordBatch:
-            keys, counts = _sums(*map(np.concatenate, zip(*parts)))
-            bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            found, starts = np.unique(bucket[order], return_index=True)
-            ends = np.append(starts[1:], len(order))
-            columns = [[values[order[a:b]].tobytes() for a, b in zip(starts, ends)] for values in (keys, counts)]
-            return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(one, pa.binary()) for one in columns)], ["bucket", "hashes", "counts"])
+def _distinct(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of a word and a small number."""
+    kinds, at = np.unique(words, return_inverse=True)
+    pairs = np.unique((at << 32) | values)
+    return kinds[pairs >> 32], pairs & 0xFFFFFFFF
+
+
+def _in_buckets(keys: np.ndarray, values: np.ndarray, buckets: int, asks: bool) -> pa.RecordBatch:
+    """One row per bucket of words."""
+    found, parts = _by_shard((keys % np.uint64(buckets)).astype(np.int64))
+    columns = [pa.array([_packed(one[own]) for own in parts[: len(found)]], pa.binary()) for one in (keys, values)]
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), asks)), *columns], ["bucket", "asks", "hashes", "values"])
+
+
+def _joined(group: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(one, kind) for one in group.column(name).to_pylist())])
 
+
+def count_words(texts: DataFrame, buckets: int, most: int) -> tuple[DataFrame, Corpus]:
+    """Counts of every word of the training rows of ``texts (text, train)`` in buckets by hash, and their summary."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in text_slices(batches, "text"):
             hashes, _ = _tokens(batch.column("text"))
             parts.append(_sums(hashes, np.ones(len(hashes), np.int64)))
             size += len(parts[-1][0])
             if size > COUNTED_WORDS:
-                yield dealt(parts)
+                yield _in_buckets(*_sums(*map(np.concatenate, zip(*parts))), buckets, False)
                 parts, size = [], 0
         if parts:
-            yield dealt(parts)
-
-    def joined(group: pa.Table, name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
-
-    def most_frequent(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        """A shard's share of the frequent words, with the tokens and words of the rest by shared number."""
-        order = np.lexsort([keys, -counts])
-        top, rest = np.sort(order[: FREQUENT // shards]), order[FREQUENT // shards :]
-        number = (keys[rest] % np.uint64(SHARED)).astype(np.int64)
-        return [keys[top], counts[top], *(np.bincount(number, weights, SHARED).astype(np.int64) for weights in (counts[rest], None))]
-
-    def row(key: int, values: list[np.ndarray], tokens: int, words: int) -> pa.Table:
-        return pa.table([pa.array([key]), *(pa.array([one.tobytes()]) for one in values), pa.array([tokens]), pa.array([words])], names=["shard", *names])
+            yield _in_buckets(*_sums(*map(np.concatenate, zip(*parts))), buckets, False)
 
     def summed(group: pa.Table) -> pa.Table:
-        keys, counts = _sums(joined(group, "hashes", np.uint64), joined(group, "counts", np.int64))
-        return row(group.column("bucket")[0].as_py() % shards, most_frequent(keys, counts), int(counts.sum()), len(keys))
-
-    def together(group: pa.Table) -> pa.Table:
-        values = most_frequent(joined(group, "hashes", np.uint64), joined(group, "counts", np.int64))
-        for i in (2, 3):
-            values[i] += joined(group, names[i], np.int64).reshape(-1, SHARED).sum(0)
-        return row(group.column("shard")[0].as_py(), values, *(pc.sum(group.column(name)).as_py() for name in names[4:]))
-
-    names = ["hashes", "counts", "shared_tokens", "shared_words", "tokens", "words"]
-    parts = texts.where("train").select("text").mapInArrow(counted, "bucket long, hashes binary, counts binary")
-    fields = "shard long, " + ", ".join(f"{name} {'binary' if i < 4 else 'long'}" for i, name in enumerate(names))
-    rows = parts.groupBy("bucket").applyInArrow(summed, fields).groupBy("shard").applyInArrow(together, fields).collect()
-    hashes = np.frombuffer(b"".join(row.hashes for row in rows), np.uint64)
-    order, counts = np.argsort(hashes), np.frombuffer(b"".join(row["counts"] for row in rows), np.int64)
-    shared = [sum((np.frombuffer(row[name], np.int64) for row in rows), np.zeros(SHARED, np.int64)) for name in names[2:4]]
-    tokens, words = sum(row.tokens for row in rows), sum(row.words for row in rows)
-    return Vocabulary(hashes[order], counts[order], *shared, tokens, words, max(1, -(-tokens // SHARD_TOKENS)))
-
-
-def _numbered(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Hash and number of each token, the numbers of the two before it (32 bits), and the place at which each text begins."""
-    hashes, first = _tokens(texts)
-    numbers = vocabulary.numbers(hashes).astype(np.uint64)
-    before = np.append(np.uint64(_START), numbers)
-    before[first[:-1]] = _START
-    second = np.append(np.uint64(_START), before[:-1])[: len(numbers)]
-    second[first[:-1]] = _START
-    return hashes, numbers, (second << np.uint64(16)) | before[: len(numbers)], first
+        keys, counts = _sums(_joined(group, "hashes", np.uint64), _joined(group, "values", np.int64))
+        often = counts > most
+        row = [group.column("bucket")[0].as_py(), False, *map(_packed, (keys, counts, keys[often], counts[often])), int(counts.sum()), len(keys)]
+        return pa.table([pa.array([one]) for one in row], names=["bucket", "asks", "hashes", "values", "often", "often_counts", "tokens", "words"])
+
+    checkpoint_root(texts.sparkSession)
+    parts = texts.where("train").select("text").mapInArrow(counted, "bucket long, asks boolean, hashes binary, values binary")
+    fields = "bucket long, asks boolean, hashes binary, values binary, often binary, often_counts binary, tokens long, words long"
+    words = parts.groupBy("bucket").applyInArrow(summed, fields).checkpoint()
+    rows = words.select("often", "often_counts", "tokens", "words").toArrow()
+    hashes, counts = _joined(rows, "often", np.uint64), _joined(rows, "often_counts", np.int64)
+    ends = counts[hashes == _END]  # every text has one end and one beginning
+    hashes, counts = np.append(hashes, np.full(len(ends), _START)), np.append(counts, ends)
+    order, tokens = np.argsort(hashes), pc.sum(rows.column("tokens")).as_py() or 0
+    summary = Corpus(hashes[order], counts[order], tokens, pc.sum(rows.column("words")).as_py() or 0, max(1, -(-tokens // SHARD_TOKENS)), most)
+    return words.select("bucket", "asks", "hashes", "values"), summary
 
 
 def _by_shard(shard: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct shards, and the places of each one's entries."""
-    order = np.argsort(shard, kind="stable")
+    order = np.argsort(shard.astype(np.min_scalar_type(int(shard.max(initial=0)))), kind="stable")
     found, starts = np.unique(shard[order], return_index=True)
     return found, np.split(order, starts[1:])
 
@@ -211,78 +200,100 @@ def score_texts(
     Returns ``(<id_column>, n_tokens, n_known, train_tokens, plain_score, score)``: tokens are the text's words and one
     end, known ones occur in training, ``score`` is the log10 of the text's probability and ``plain_score`` that of a
     model of single words with 0.1 added to each count. Ids are long integers. Null texts count as empty and have an end
-    only. Rows that share an id, or have none, are summed into one. Other columns are not read. Contexts that may have
+    only. Rows that share an id, or have none, are summed into one. Other columns are not read. Middle words that may have
     more than ``context_entries`` are cut into slices, which changes no score.
     """
     rows = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    known = learn_vocabulary(rows)
-    shared = texts.sparkSession.sparkContext.broadcast(known)  # FREQUENT words and SHARED sums
-    cut = bool(known.frequencies().max() > context_entries)
+    buckets = max(64, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    words, corpus = count_words(rows, buckets, context_entries)
+    shared = texts.sparkSession.sparkContext.broadcast(corpus)
+
+    def sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """The three words of each sequence, its shard, and the place at which each text begins."""
+        hashes, first = _tokens(batch.column("text"))
+        ids = batch.column("id").fill_null(-(1 << 63)).to_numpy()
+        turn = mix(np.add.reduceat(hashes, first[:-1]) + ids.view(np.uint64))  # by text, for rows without ids
+        earlier, before = _contexts(hashes, first)
+        return earlier, before, hashes, shared.value.shard(earlier, before, np.repeat(turn, np.diff(first))), first
+
+    def sent_row(shard: int, kind: int, *values: np.ndarray) -> list:
+        return [shard, kind, *map(_packed, values), *[b""] * (4 - len(values))]
+
+    def sent_rows(rows: list[list]) -> pa.RecordBatch:
+        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+        columns = list(zip(*rows)) or [[]] * 6
+        return pa.RecordBatch.from_arrays([pa.array(one, kind) for one, kind in zip(columns, kinds)], names)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
-        counts = np.append(vocabulary.counts, np.zeros(1, np.int64))
-        for batch in text_slices(batches, "text", 8 << 20):
-            for low in range(0, batch.num_rows, 1 << 15):
-                part = batch.slice(low, 1 << 15)
-                hashes, numbers, context, first = _numbered(vocabulary, part.column("text"))
-                owners = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(first))
-                grams, repeats = _sums((owners << np.uint64(48)) | (context << np.uint64(16)) | numbers, np.ones(len(numbers), np.int32))
-                context, places = (grams >> np.uint64(16)) & np.uint64(0xFFFFFFFF), (grams >> np.uint64(48)).astype(np.int64)
-                ids = part.column("id").fill_null(-(1 << 63)).to_numpy()
-                trained = part.column("train").to_numpy(zero_copy_only=False)
-                teaches = trained[places]
-                if cut:
-                    slices = vocabulary.slices(context, context_entries)
-                    teaches = teaches & (slices == 1)  # the others' counts come from all texts
-                    at = mix(np.add.reduceat(hashes, first[:-1]) + ids.view(np.uint64))[places]  # by text, for rows without ids
-                    context = context | ((at % slices.astype(np.uint64)) << np.uint64(32))
-                yield from payloads(0, mix(context), grams, places, repeats, ids, teaches)
-
-                rare = numbers >= FREQUENT
-                order = np.lexsort([hashes[rare], owners[rare]])
-                words, places = hashes[rare][order], owners[rare][order].astype(np.int64)
-                new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (places[1:] != places[:-1]))[: len(words)])
-                repeats = np.diff(np.append(new, len(words))).astype(np.int32)
-                yield from payloads(1, mix(words[new]), words[new], places[new], repeats, ids, trained[places[new]])
-
-                plain = np.where(rare, 0, np.log10(counts[np.where(rare, -1, numbers.astype(np.int64))] + PLAIN))
-                sums = [np.add.reduceat(one, first[:-1]) for one in ((~rare).astype(float), plain)]
-                local = [np.diff(first).astype(float), *sums]
-                packed = [ids.tobytes(), np.stack(local).tobytes(), b"", b""]
-                home = [int(mix(ids[:1].view(np.uint64))[0] % np.uint64(vocabulary.shards))]
-                yield pa.RecordBatch.from_arrays([pa.array(home), pa.array([2]), *(pa.array([one]) for one in packed)], names)
-
-    def payloads(kind: int, spread: np.ndarray, keys: np.ndarray, places: np.ndarray, repeats: np.ndarray, ids: np.ndarray, teaches: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One row per shard: keys, their counts, and which text they are from (in the lowest bit, whether it teaches them)."""
-        found, parts = _by_shard((spread % np.uint64(shared.value.shards)).astype(np.int64))
-        columns = [[], [], [], []]
-        for own in parts[: len(found)]:
-            texts, at = np.unique(places[own], return_inverse=True)
-            values = (ids[texts], keys[own] & np.uint64((1 << 48) - 1) if kind == 0 else keys[own], repeats[own].astype(np.int32), (at * 2 + teaches[own]).astype(np.uint16))
-            for column, one in zip(columns, values):
-                column.append(one.tobytes())
-        kinds = pa.array(np.full(len(found), kind))
-        yield pa.RecordBatch.from_arrays([pa.array(found), kinds, *(pa.array(one, pa.binary()) for one in columns)], names)
-
-    def frequent_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of the sequences whose contexts are cut into slices, and the number of slices."""
+        """One row per shard: its words, each sequence as places among them, and the texts with their numbers of sequences."""
+        for batch in text_slices(batches, "text", 16 << 20):
+            *grams, shard, first = sequences(batch)
+            owners = np.repeat(np.arange(batch.num_rows), np.diff(first))
+            ids = batch.column("id").fill_null(-(1 << 63)).to_numpy()
+            trained = batch.column("train").to_numpy(zero_copy_only=False)
+            found, parts = _by_shard(shard)
+            rows = []
+            for home, own in zip(found.tolist(), parts):
+                words, codes = np.unique(np.concatenate([one[own] for one in grams]), return_inverse=True)
+                texts, sizes = np.unique(owners[own], return_counts=True)
+                rows.append(sent_row(home, TEXTS, words, sizes * 2 + trained[texts], codes.astype(np.uint32), np.diff(ids[texts], prepend=0)))
+            yield sent_rows(rows)
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words whose counts each shard needs; those of the most frequent words are known everywhere."""
+        parts, size = [], 0
+        for batch in text_slices(batches, "text", 16 << 20):
+            _, _, hashes, shard, _ = sequences(batch)
+            rare = shared.value.slices(hashes) == 1
+            parts.append(_distinct(hashes[rare], shard[rare]))
+            size += len(parts[-1][0])
+            if size > COUNTED_WORDS:
+                yield _in_buckets(*_distinct(*map(np.concatenate, zip(*parts))), buckets, True)
+                parts, size = [], 0
+        if parts:
+            yield _in_buckets(*_distinct(*map(np.concatenate, zip(*parts))), buckets, True)
+
+    def answered(group: pa.Table) -> pa.Table:
+        known, asks = group.filter(pc.invert(group.column("asks"))), group.filter(group.column("asks"))
+        keys, counts = _joined(known, "hashes", np.uint64), _joined(known, "values", np.int64)
+        wanted, shard = _distinct(_joined(asks, "hashes", np.uint64), _joined(asks, "values", np.int64))
+        at = np.searchsorted(keys, wanted)
+        seen = np.append(keys, np.uint64(0))[at] == wanted
+        seen &= at < len(keys)
+        wanted, shard, counts = wanted[seen], shard[seen], counts[at[seen]]
+        found, parts = _by_shard(shard)
+        return pa.Table.from_batches([sent_rows([sent_row(home, WORDS, wanted[own], counts[own]) for home, own in zip(found.tolist(), parts)])])
+
+    def cut_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of the pairs whose first word is cut into slices, and of the sequences that are cut by text."""
         for batch in text_slices(batches, "text", 8 << 20):
-            _, numbers, context, _ = _numbered(shared.value, batch.column("text"))
-            grams, counts = _sums((context << np.uint64(16)) | numbers, np.ones(len(numbers), np.int64))
-            slices = shared.value.slices(grams >> np.uint64(16), context_entries)
-            kept = slices > 1
-            yield pa.RecordBatch.from_arrays([pa.array(one[kept]) for one in (grams.astype(np.int64), counts, slices)], ["gram", "n", "slices"])
-
-    def counts_for_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            earlier, before, hashes, _, _ = sequences(batch)
+            slices = shared.value.slices(before)
+            both = np.minimum(slices, shared.value.slices(earlier))
+            for kind, kept in ((PAIRS, slices > 1), (GRAMS, both > 1)):
+                first = earlier[kept] if kind == GRAMS else np.zeros(kept.sum(), np.uint64)
+                columns = [one.view(np.int64) for one in (first, before[kept], hashes[kept])]
+                table = pa.table([np.full(len(first), kind), *columns], names=["kind", "first", "second", "third"])
+                yield from table.group_by(table.column_names).aggregate([([], "count_all")]).rename_columns([*table.column_names, "n"]).to_batches()
+
+    def for_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, counts, at = (batch.column(name).to_numpy() for name in ("gram", "n", "slice"))
-            spread = mix((grams.view(np.uint64) >> np.uint64(16)) | (at.astype(np.uint64) << np.uint64(32)))
-            found, parts = _by_shard((spread % np.uint64(shared.value.shards)).astype(np.int64))
-            packed = [[one[own].tobytes() for own in parts[: len(found)]] for one in (grams, counts)]
-            none = pa.array([b""] * len(found), pa.binary())
-            columns = [pa.array(found), pa.array(np.full(len(found), 3)), none, *(pa.array(one, pa.binary()) for one in packed), none]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            kind, *grams, counts = (batch.column(name).to_numpy() for name in ("kind", "first", "second", "third", "n"))
+            first, second, third = (one.view(np.uint64) for one in grams)
+            slices = shared.value.slices(second)
+            needed = np.where(kind == GRAMS, np.minimum(slices, shared.value.slices(first)), slices)
+            row = np.repeat(np.arange(len(kind)), needed)
+            turn = np.arange(len(row)) - np.repeat(np.cumsum(needed) - needed, needed)
+            start = np.where(kind == GRAMS, (mix(first) % slices.astype(np.uint64)).astype(np.int64), 0)
+            shard = shared.value.slice_shard(second[row], (start[row] + turn) % slices[row])
+            rows = []
+            for one in (PAIRS, GRAMS):
+                chosen = np.flatnonzero(kind[row] == one)
+                found, parts = _by_shard(shard[chosen])
+                for home, own in zip(found.tolist(), parts):
+                    at = np.unique(row[chosen[own]])  # several slices may be in one shard
+                    rows.append(sent_row(home, one, np.concatenate([first[at], second[at], third[at]]), counts[at]))
+            yield sent_rows(rows)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Scores of whole shards, added up per text and packed by the text's home before they are sent on."""
@@ -307,63 +318,72 @@ def score_texts(
             yield packed()
 
     def shard_scores(group: pa.Table) -> tuple[np.ndarray, ...]:
-        vocabulary, results = shared.value, []
-        known = group.filter(pc.equal(group.column("kind"), 3))
-        known, known_counts = (np.frombuffer(b"".join(known.column(name).to_pylist()), np.int64) for name in ("keys", "repeats"))
-        known, at = np.unique(known.view(np.uint64), return_index=True)  # several slices may be in one shard
-        known_counts = known_counts[at]
-        for kind in (0, 1):
-            part = group.filter(pc.equal(group.column("kind"), kind))
-            if not part.num_rows:
-                continue
-            columns = [part.column(name).to_pylist() for name in names[2:]]
-            owners = np.concatenate([np.frombuffer(ids, np.int64)[np.frombuffer(at, np.uint16) >> 1] for ids, at in zip(columns[0], columns[3])])
-            keys, repeats = np.frombuffer(b"".join(columns[1]), np.uint64), np.frombuffer(b"".join(columns[2]), np.int32).astype(np.int64)
-            trained = np.frombuffer(b"".join(columns[3]), np.uint16) & 1
-            del columns
-            kinds, at = np.unique(keys, return_inverse=True)
-            counts = np.bincount(at, repeats * trained, len(kinds)).astype(np.int64)
-            if kind == 0:
-                learned = _sums(np.append(kinds[counts > 0], known), np.append(counts[counts > 0], known_counts))
-                trie = NgramTrie(*learned, vocabulary.probabilities())
-                zero = np.zeros(1)
-                results.append((*_by_text(owners, repeats * trie.log10(kinds)[at]), zero, zero))
-                texts, score = results.pop()[:2]
-                results.append((texts, np.zeros((3, len(texts))), score))
-            else:
-                number = (kinds % np.uint64(SHARED)).astype(np.int64)
-                tokens, words = vocabulary.shared_tokens[number] + 1, vocabulary.shared_words[number]
-                share = np.log10(np.where(counts > 0, counts - _UNSEEN, _UNSEEN * words + 1) / tokens)
-                seen, plain = counts > 0, np.log10(counts + PLAIN)
-                texts, found, plain, score = _by_text(owners, repeats * seen[at], repeats * plain[at], repeats * share[at])
-                results.append((texts, np.stack([np.zeros(len(texts)), found, plain]), score))
-        for row in group.filter(pc.equal(group.column("kind"), 2)).to_pylist():
-            ids = np.frombuffer(row["ids"], np.int64)
-            results.append((ids, np.frombuffer(row["keys"]).reshape(3, -1), np.zeros(len(ids))))
-        ids, sums, score = (np.concatenate(one, -1) for one in zip(*results))
-        return _by_text(ids, *sums, score)
+        corpus = shared.value
+        texts, counted, cut, pairs = (group.filter(pc.equal(group.column("kind"), kind)) for kind in (TEXTS, WORDS, GRAMS, PAIRS))
+        if not texts.num_rows:
+            return np.zeros(0, np.int64), *np.zeros((4, 0))
+        held = [_unpacked(one, np.uint64) for one in texts.column("keys").to_pylist()]
+        sent = [[_unpacked(row, np.uint64).reshape(3, -1) for row in one.column("keys").to_pylist()] for one in (cut, pairs)]
+        words = np.unique(np.concatenate([*held, *(one.ravel() for rows in sent for one in rows)]))
+        codes = [np.searchsorted(words, one)[_unpacked(row, np.uint32)].reshape(3, -1) for one, row in zip(held, texts.column("codes").to_pylist())]
+        first, second, third = np.concatenate(codes, 1)
+        sizes = _joined(texts, "counts", np.int64)
+        ids = np.concatenate([np.cumsum(_unpacked(one, np.int64)) for one in texts.column("ids").to_pylist()])
+        del held, codes
+
+        counts = np.zeros(len(words))
+        for keys, found in ((_joined(counted, "keys", np.uint64), _joined(counted, "counts", np.int64)), (corpus.hashes, corpus.counts)):
+            at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
+            own = words[at] == keys
+            counts[at[own]] = found[own]
+        lower = np.where(counts > 0, counts - _UNSEEN, _UNSEEN * corpus.words + 1) / (corpus.tokens + 1)
+
+        ends, at = np.unique((second << 32) | third, return_inverse=True)
+        grams, at = np.unique((at << 32) | first, return_inverse=True)
+        ends, first = ends[grams >> 32], grams & 0xFFFFFFFF
+        second, last = ends >> 32, ends & 0xFFFFFFFF
+        trained = np.bincount(at, np.repeat(sizes & 1, sizes >> 1), len(grams)).astype(np.int64)
+        learned, known_pairs = (first, second, last, trained), None
+        if len(corpus.hashes):
+            slices = corpus.slices(words)
+            own = np.minimum(slices[first], slices[second]) == 1  # the others' counts come from all texts
+            grams, numbers = [], [(first[own], second[own], last[own], trained[own])]
+            for rows, table in zip(sent, (cut, pairs)):
+                keys = np.concatenate([np.zeros((3, 0), np.uint64), *rows], 1)
+                grams.append((*np.searchsorted(words, keys), _joined(table, "counts", np.int64)))
+            learned = [np.concatenate(one) for one in zip(*numbers, grams[0])]
+            order = np.lexsort([learned[0], learned[2], learned[1]])
+            learned = [one[order] for one in learned]
+            whole = slices[learned[1]] == 1
+            whole &= learned[3] > 0
+            known_pairs = [np.concatenate(one) for one in zip([one[whole] for one in learned[1:]], grams[1][1:])]
+        seen = learned[3] > 0
+        trie = NgramTrie([one[seen] for one in learned[:3]], learned[3][seen], lower, known_pairs)
+        score = trie.log10([first, second, last])[at]
+        starts = np.cumsum(sizes >> 1) - (sizes >> 1)
+        sums = [np.add.reduceat(one, starts) for one in ((counts > 0)[third].astype(float), np.log10(counts + PLAIN)[third], score)]
+        return _by_text(ids, sizes >> 1, *sums)
 
     def added(group: pa.Table) -> pa.Table:
         values = [np.frombuffer(b"".join(group.column(name).to_pylist()), np.int64 if name == "id" else float) for name in SUMS]
         return pa.table(dict(zip(SUMS, _by_text(*values))))
 
-    names = ["shard", "kind", "ids", "keys", "repeats", "places"]
-    fields = "shard long, kind long, ids binary, keys binary, repeats binary, places binary"
-    sent = rows.mapInArrow(dealt, fields)
-    if cut:
-        counts = rows.where("train").select("text").mapInArrow(frequent_contexts, "gram long, n long, slices long")
-        counts = counts.groupBy("gram", "slices").agg(F.sum("n").alias("n"))
-        counts = counts.select("gram", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
-        sent = sent.unionByName(counts.mapInArrow(counts_for_slices, fields))
+    names = [field.split()[0] for field in SENT.split(", ")]
+    asks = rows.mapInArrow(asked, "bucket long, asks boolean, hashes binary, values binary")
+    sent = rows.mapInArrow(dealt, SENT).unionByName(words.unionByName(asks).groupBy("bucket").applyInArrow(answered, SENT))
+    if len(corpus.hashes):
+        counts = rows.where("train").mapInArrow(cut_sequences, "kind long, first long, second long, third long, n long")
+        counts = counts.groupBy("kind", "first", "second", "third").agg(F.sum("n").alias("n"))
+        sent = sent.unionByName(counts.mapInArrow(for_slices, SENT))
     sums = sent.repartition("shard").sortWithinPartitions("shard")
     sums = sums.mapInArrow(scored, "home long, " + ", ".join(f"{name} binary" for name in SUMS))
     total = sums.groupBy("home").applyInArrow(added, "id long, " + ", ".join(f"{name} double" for name in SUMS[1:]))
-    scale = float(np.log10(known.tokens + PLAIN * (known.words + 1)))
+    scale = float(np.log10(corpus.tokens + PLAIN * (corpus.words + 1)))
     return total.select(
         F.when(F.col("id") != -(1 << 63), F.col("id")).alias(id_column),
         F.round("n_tokens").cast("long").alias("n_tokens"),
         F.round("n_known").cast("long").alias("n_known"),
-        F.lit(known.tokens).cast("long").alias("train_tokens"),
+        F.lit(corpus.tokens).cast("long").alias("train_tokens"),
         (F.col("plain") - F.col("n_tokens") * scale).alias("plain_score"),
         "score",
     )

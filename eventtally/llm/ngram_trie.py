@@ -12,8 +12,7 @@ import tempfile
 
 import numpy as np
 
-# Bits of a word's number, and steps of a stored logarithm (base 10) per unit.
-WORD_BITS = 16
+# Steps of a stored logarithm (base 10) per unit.
 LOG_STEPS = 4096
 # Taken off every count for the words not seen in a context.
 DISCOUNT = 0.75
@@ -98,7 +97,7 @@ class _Level:
     def __init__(self, parents: np.ndarray, words: np.ndarray, contexts: int):
         begins = np.searchsorted(parents, np.arange(contexts + 1))
         self.begins = EliasFano(begins)
-        last = words[begins[1:] - 1].astype(np.uint64) + _ONE
+        last = np.where(np.diff(begins) > 0, words[begins[1:] - 1].astype(np.uint64) + _ONE, np.uint64(0))
         bases = np.append(np.uint64(0), np.cumsum(last, dtype=np.uint64))
         self.words = EliasFano(bases[parents] + words.astype(np.uint64) + _ONE)
 
@@ -109,7 +108,7 @@ class _Level:
         wanted = base + words.astype(np.uint64) + _ONE
         at = self.words.successor(wanted)
         inside = at < end
-        at = np.where(inside, at, begin)
+        at = np.where(inside, at, np.minimum(begin, self.words.size - 1))
         return np.where(inside & (self.words[at] == wanted), at, -1)
 
 
@@ -119,41 +118,56 @@ def _quantised(logs: np.ndarray) -> np.ndarray:
 
 
 class NgramTrie:
-    """Probabilities of a word after two others, learned from sorted ``grams`` (three words in 48 bits) and their counts.
+    """Probabilities of a word after two others, learned from ``grams`` and their counts.
 
-    ``lower`` holds every word's probability without context. A context's counts, less a discount for each of its
-    words, make up its own share; the rest follows ``lower``, as does a context never seen.
+    ``grams`` are three columns of word numbers below 2^32, sorted by the second word, then the third, then the first.
+    ``lower`` holds every word's probability without context. The counts after two words, less a discount for each kind
+    of word, make up their own share; the rest follows ``lower``. ``pairs`` are the second and third words with their counts, if ``grams`` don't hold all of them.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, lower: np.ndarray):
+    def __init__(self, grams: list[np.ndarray], counts: np.ndarray, lower: np.ndarray, pairs: list[np.ndarray] | None = None):
+        first, second, third = (one.astype(np.int64) for one in grams)
         self.lower = lower
-        self.size = len(grams)
+        seconds, thirds = (pairs or (second, third))[:2]
+        self.size = len(seconds)
         if not self.size:
             return
-        pairs, at = np.unique(grams >> np.uint64(WORD_BITS), return_inverse=True)
-        firsts, above = np.unique(pairs >> np.uint64(WORD_BITS), return_inverse=True)
-        mask = np.uint64((1 << WORD_BITS) - 1)
-        self.first = _Level(np.zeros(len(firsts), np.int64), firsts, 1)
-        self.second = _Level(above, pairs & mask, len(firsts))
-        self.third = _Level(at, grams & mask, len(pairs))
-        totals, kinds = np.bincount(at, counts), np.bincount(at)
+        keys = np.unique((seconds.astype(np.int64) << 32) | thirds)
+        thirds = keys & 0xFFFFFFFF
+        middles, above = np.unique(keys >> 32, return_inverse=True)
+        self.middle = _Level(np.zeros(len(middles), np.int64), middles, 1)
+        self.pairs = _Level(above, thirds, len(middles))
+
+        self.grams_size = len(first)
+        if not self.grams_size:
+            return
+        at = np.searchsorted(keys, (second << 32) | third)
+        self.grams = _Level(at, first, len(keys))
+        contexts, within = np.unique((above[at] << 32) | first, return_inverse=True)
+        self.contexts = _Level(contexts >> 32, contexts & 0xFFFFFFFF, len(middles))
+        totals, kinds = np.bincount(within, counts), np.bincount(within)
         rest = DISCOUNT * kinds / totals
         self.rest = _quantised(np.log10(rest))
-        words = (grams & mask).astype(np.int64)
-        self.seen = _quantised(np.log10((counts - DISCOUNT) / totals[at] + rest[at] * lower[words]))
+        self.seen = _quantised(np.log10((counts - DISCOUNT) / totals[within] + rest[within] * lower[third]))
 
-    def log10(self, grams: np.ndarray) -> np.ndarray:
+    def log10(self, grams: list[np.ndarray]) -> np.ndarray:
         """Logarithm of each gram's last word's probability after the other two."""
-        mask = np.uint64((1 << WORD_BITS) - 1)
-        words = grams & mask
-        result = np.log10(self.lower[words.astype(np.int64)])
+        first, second, third = grams
+        result = np.log10(self.lower[third])
         if not self.size:
             return result
-        left = np.arange(len(grams))
-        place = self.first.find(np.zeros(len(grams), np.int64), grams >> np.uint64(2 * WORD_BITS))
-        left, place = left[place >= 0], place[place >= 0]
-        place = self.second.find(place, (grams[left] >> np.uint64(WORD_BITS)) & mask)
-        left, place = left[place >= 0], place[place >= 0]
-        leaf = self.third.find(place, words[left])
-        result[left] = np.where(leaf >= 0, self.seen[leaf] / -LOG_STEPS, result[left] - self.rest[place] / LOG_STEPS)
+        middle = self.middle.find(np.zeros(len(second), np.int64), second)
+        left = np.flatnonzero(middle >= 0)
+        middle = middle[left]
+        pair = self.pairs.find(middle, third[left])
+        if not self.grams_size:
+            return result
+        leaf, known = np.full(len(left), -1), pair >= 0
+        leaf[known] = self.grams.find(pair[known], first[left[known]])
+        seen = leaf >= 0
+        result[left[seen]] = self.seen[leaf[seen]] / -LOG_STEPS
+        left, middle = left[~seen], middle[~seen]
+        context = self.contexts.find(middle, first[left])
+        found = context >= 0
+        result[left[found]] -= self.rest[context[found]] / LOG_STEPS
         return result

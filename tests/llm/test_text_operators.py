@@ -172,11 +172,11 @@ def test_elias_fano_reads_and_finds():
 
 def test_trie_probabilities_add_up():
     random = np.random.default_rng(5)
-    counts = Counter((int(a) << 32) | (int(b) << 16) | int(c) for a, b, c in random.integers(0, 9, (500, 3)))
-    grams = np.array(sorted(counts), np.uint64)
-    trie = NgramTrie(grams, np.array([counts[int(g)] for g in grams]), np.full(10, 0.1))
+    counts = Counter(map(tuple, random.integers(0, 9, (500, 3)).tolist()))
+    grams = sorted(counts, key=lambda gram: (gram[1], gram[2], gram[0]))
+    trie = NgramTrie(list(np.array(grams).T), np.array([counts[gram] for gram in grams]), np.full(10, 0.1))
     for context in range(10):
-        total = (10 ** trie.log10(np.array([(context << 32) | (3 << 16) | c for c in range(10)], np.uint64))).sum()
+        total = (10 ** trie.log10([np.full(10, context), np.full(10, 3), np.arange(10)])).sum()
         assert 0.99 < total <= 1 + 1e-9
 
 
@@ -211,6 +211,16 @@ def test_language_model_counts_and_plain_score(spark, odd, empty, monkeypatch):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_rare_words_are_told_apart(spark):
+    from pyspark.sql import functions as F
+
+    # More words than 16 bits can number, each with a successor of its own.
+    rows = [(k, " ".join(f"a{n} b{n}" for n in range(k * 1000, k * 1000 + 1000))) for k in range(70)]
+    rows += [(100 + n, f"a{n} b{n}") for n in range(0, 70_000, 700)] + [(100_000 + n, f"a{n} b{(n + 1024) % 70_000}") for n in range(0, 70_000, 700)]
+    found = {row.doc_id: row.score for row in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 70).collect()}
+    assert all(found[100 + n] > found[100_000 + n] + 2 for n in range(0, 70_000, 700))
+
+
 def test_surrogates_are_consistent_and_distinct(spark, empty):
     # Invented people, numbers and secrets.
     rows = [
