@@ -122,21 +122,26 @@ class NgramTrie:
 
     ``grams`` are three columns of word numbers below 2^32, sorted by the second word, then the third, then the first.
     ``lower`` holds every word's probability without context. The counts after two words, less a discount for each kind
-    of word, make up their own share; the rest follows ``lower``. ``pairs`` are the second and third words with their counts, if ``grams`` don't hold all of them.
+    of word, make up their own share; the rest follows the counts after the second word alone, and what these leave
+    follows ``lower``. ``pairs`` are the second and third words with their counts, if ``grams`` don't hold all of them.
     """
 
     def __init__(self, grams: list[np.ndarray], counts: np.ndarray, lower: np.ndarray, pairs: list[np.ndarray] | None = None):
         first, second, third = (one.astype(np.int64) for one in grams)
         self.lower = lower
-        seconds, thirds = (pairs or (second, third))[:2]
+        seconds, thirds, pair_counts = pairs or (second, third, counts)
         self.size = len(seconds)
         if not self.size:
             return
-        keys = np.unique((seconds.astype(np.int64) << 32) | thirds)
-        thirds = keys & 0xFFFFFFFF
+        keys, at = np.unique((seconds.astype(np.int64) << 32) | thirds, return_inverse=True)
+        pair_counts, thirds = np.bincount(at, pair_counts), keys & 0xFFFFFFFF
         middles, above = np.unique(keys >> 32, return_inverse=True)
         self.middle = _Level(np.zeros(len(middles), np.int64), middles, 1)
         self.pairs = _Level(above, thirds, len(middles))
+        totals, kinds = np.bincount(above, pair_counts), np.bincount(above)
+        rest = DISCOUNT * kinds / totals
+        after_one = (pair_counts - DISCOUNT) / totals[above] + rest[above] * lower[thirds]
+        self.pair_rest, self.pair_seen = _quantised(np.log10(rest)), _quantised(np.log10(after_one))
 
         self.grams_size = len(first)
         if not self.grams_size:
@@ -148,7 +153,7 @@ class NgramTrie:
         totals, kinds = np.bincount(within, counts), np.bincount(within)
         rest = DISCOUNT * kinds / totals
         self.rest = _quantised(np.log10(rest))
-        self.seen = _quantised(np.log10((counts - DISCOUNT) / totals[within] + rest[within] * lower[third]))
+        self.seen = _quantised(np.log10((counts - DISCOUNT) / totals[within] + rest[within] * after_one[at]))
 
     def log10(self, grams: list[np.ndarray]) -> np.ndarray:
         """Logarithm of each gram's last word's probability after the other two."""
@@ -160,6 +165,7 @@ class NgramTrie:
         left = np.flatnonzero(middle >= 0)
         middle = middle[left]
         pair = self.pairs.find(middle, third[left])
+        result[left] = np.where(pair >= 0, self.pair_seen[pair] / -LOG_STEPS, result[left] - self.pair_rest[middle] / LOG_STEPS)
         if not self.grams_size:
             return result
         leaf, known = np.full(len(left), -1), pair >= 0

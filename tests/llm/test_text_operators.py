@@ -180,6 +180,12 @@ def test_trie_probabilities_add_up():
         assert 0.99 < total <= 1 + 1e-9
 
 
+def test_new_sequences_are_scored_by_their_word_pair():
+    trie = NgramTrie([np.array([0, 1]), np.array([2, 2]), np.array([3, 3])], np.array([5, 5]), np.full(6, 1 / 6))
+    known, other = trie.log10([np.array([4, 4]), np.array([2, 2]), np.array([3, 5])])
+    assert known > log10(0.9) and other < log10(0.1)
+
+
 def test_language_model_counts_and_plain_score(spark, odd, empty, monkeypatch):
     from pyspark.sql import functions as F
 
