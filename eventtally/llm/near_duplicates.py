@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.llm.components import connected_components
-from eventtally.llm.text_hashing import hash_words, text_slices
+from eventtally.llm.text_hashing import hash_words, mix, text_slices
 from eventtally.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -66,6 +66,11 @@ def minhash(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return least.T, found
 
 
+def one_byte(values: np.ndarray) -> np.ndarray:
+    """A byte for each MinHash value. Minima of long texts are all small, so they are mixed before they are cut."""
+    return (mix(values.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+
+
 def _signed(texts: DataFrame) -> DataFrame:
     """Each text's word digest, one-byte MinHash values and band keys."""
 
@@ -77,7 +82,7 @@ def _signed(texts: DataFrame) -> DataFrame:
             keys = (values.reshape(-1, BANDS, BAND_VALUES) * _BAND_FACTORS).sum(2, np.uint64) ^ _BAND_FACTORS[:, 0]
             has = np.isin(np.arange(batch.num_rows), found)
             signatures = [None] * batch.num_rows
-            for i, row in zip(found, (values >> np.uint32(24)).astype(np.uint8)):
+            for i, row in zip(found, one_byte(values)):
                 signatures[i] = row.tobytes()
             offsets = pa.array(np.append(0, np.cumsum(has * BANDS)), pa.int32())
             bands = pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64)))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from eventtally.llm.bpe_encoding import WordEncoder, encode_texts
 from eventtally.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from eventtally.llm.language_model import score_texts
-from eventtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from eventtally.llm.near_duplicates import STAGES, THRESHOLD, TOLERANCE, drop_near_duplicates, least_matches, minhash, near_duplicate_classes, one_byte
 from eventtally.llm.ngram_trie import EliasFano, NgramTrie
 from eventtally.llm.sequence_packing import Limits, Packer, Piece, pack_texts
 from eventtally.llm.simhash import fingerprints, near_fingerprints
@@ -149,6 +149,13 @@ def test_near_duplicates_equal_all_pairs(spark, odd, empty, monkeypatch):
     assert near_duplicate_classes(empty).count() == 0
 
 
+def test_unrelated_long_texts_are_dropped_early():
+    values, _ = minhash(pa.array([" ".join(f"{name}{k}" for k in range(2000)) for name in "abcdef"]))
+    first = one_byte(values)[:, : STAGES[0]]
+    least = least_matches(STAGES[0], THRESHOLD, TOLERANCE)
+    assert all((first[i] == first[j]).sum() < least for i in range(6) for j in range(i))
+
+
 def test_fingerprints_and_their_neighbours(spark):
     one, same, other, none = fingerprints(pa.array([LONG, LONG, "something else altogether", None]))
     assert one == same != other and none == "0" * 32
