@@ -22,6 +22,8 @@ from eventtally.llm.text_hashing import hash_words, mix, text_slices
 
 BITS = 128
 TERM_WORDS = 5
+# Bits in which near copies may differ: nine in ten texts of 500 words with one word changed lie within it.
+RADIUS = 8
 
 
 def fingerprints(texts: pa.Array) -> list[str]:
@@ -88,7 +90,7 @@ def block_keys(fingerprint: Column, radius: int) -> Column:
     return F.array(*(F.concat(F.lit(f"{i}.{j}."), parts[i], parts[j]) for i, j in combinations(range(blocks), 2)))
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Pairs ``(fingerprint, other, bits)`` of different fingerprints that differ in ``radius`` bits or fewer.
 
     ``fingerprints`` has a column of that name; repeated ones count once, and each pair is given once, the smaller
@@ -96,6 +98,7 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     """
     kinds = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
     table = kinds.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
+    table = table.select("fingerprint", F.xxhash64("key").alias("key"))  # equal hashes of other keys cost a comparison only
     shared = table.groupBy("key").count().where("count > 1").select("key")
     table = table.join(shared, "key", "left_semi")
     other = table.select("key", F.col("fingerprint").alias("other"))
@@ -104,7 +107,7 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     return pairs.where(F.col("bits") <= radius).distinct()
 
 
-def near_counts(texts: DataFrame, radius: int = 3) -> DataFrame:
+def near_counts(texts: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``(fingerprint, near)``: for each fingerprint, how many rows have one within ``radius`` bits, itself included."""
     rows = texts.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("rows"))
     pairs = near_fingerprints(rows, radius)

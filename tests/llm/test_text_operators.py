@@ -16,7 +16,7 @@ from eventtally.llm.language_model import score_texts
 from eventtally.llm.near_duplicates import STAGES, THRESHOLD, TOLERANCE, drop_near_duplicates, least_matches, minhash, near_duplicate_classes, one_byte
 from eventtally.llm.ngram_trie import EliasFano, NgramTrie
 from eventtally.llm.sequence_packing import Limits, Packer, Piece, pack_texts
-from eventtally.llm.simhash import fingerprints, near_fingerprints
+from eventtally.llm.simhash import RADIUS, fingerprints, near_fingerprints
 from eventtally.llm.surrogates import replace_personal_data
 from eventtally.llm.text_hashing import hash_words
 from eventtally.llm.toxicity_chain import fit_chain, score_texts as score_toxicity
@@ -161,10 +161,18 @@ def test_fingerprints_and_their_neighbours(spark):
     assert one == same != other and none == "0" * 32
     random = np.random.default_rng(2)
     numbers = [int.from_bytes(random.bytes(16)) for _ in range(40)]
-    numbers += [n ^ sum(1 << int(b) for b in random.choice(128, k, False)) for n in numbers for k in (1, 3, 4)]
-    wanted = {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in numbers for b in numbers if a < b and (a ^ b).bit_count() <= 3}
+    numbers += [n ^ sum(1 << int(b) for b in random.choice(128, k, False)) for n in numbers for k in (1, 3, 4, 8, 9)]
+    wanted = {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in numbers for b in numbers if a < b and (a ^ b).bit_count() <= 8}
     frame = spark.createDataFrame([(f"{n:032x}",) for n in numbers], "fingerprint string")
     assert {tuple(row) for row in near_fingerprints(frame).collect()} == wanted
+    assert {tuple(row) for row in near_fingerprints(frame, 3).collect()} == {pair for pair in wanted if pair[2] <= 3}
+
+
+def test_most_texts_with_one_word_changed_are_neighbours():
+    texts = [[f"w{k}.{n}" for n in range(500)] for k in range(100)]
+    edited = [[*text[:250], "changed", *text[251:]] for text in texts]
+    found = [[int(one, 16) for one in fingerprints(pa.array(map(" ".join, side)))] for side in (texts, edited)]
+    assert sum((a ^ b).bit_count() <= RADIUS for a, b in zip(*found)) > 80
 
 
 def test_elias_fano_reads_and_finds():
