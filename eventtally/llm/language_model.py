@@ -29,8 +29,12 @@ _START = np.uint64(0x2545F4914F6CDD1D)
 # Stands after the last word of every text.
 _END = np.uint64(0x5851F42D4C957F2D)
 # Tokens in a shard, on average, and entries of a single middle word in one shard.
-SHARD_TOKENS = 1_000_000
-CONTEXT_ENTRIES = 2_000_000
+SHARD_TOKENS = 400_000
+CONTEXT_ENTRIES = 1_000_000
+# At most this many words are known to all tasks: those that are cut into slices, and those that have short numbers.
+MOST_CUT_WORDS, MOST_NUMBERED_WORDS = 1 << 22, 1 << 18
+# Bytes of text whose words are counted in one bucket.
+BUCKET_BYTES = 16 << 20
 # Words that a task counts before it passes the counts on.
 COUNTED_WORDS = 2_000_000
 # Added to the count of each word, seen or not, in the plain model for comparison.
@@ -41,15 +45,19 @@ SUMS = ("id", "n_tokens", "n_known", "plain", "score")
 SHARD_SUMS = 4_000_000
 # What a row sent to a shard holds: texts' sequences, counts of words, and counts of sequences and pairs for slices.
 TEXTS, WORDS, GRAMS, PAIRS = range(4)
-SENT = "shard long, kind long, keys binary, counts binary, codes binary, ids binary"
+SENT = "shard long, kind long, keys binary, counts binary, codes binary, ids binary, numbers binary"
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """Size of the training texts, and the words with more than ``most`` entries with their counts."""
+    """Size of the training texts, and the words with more than ``most`` entries with their counts.
+
+    ``numbered`` holds the hashes of frequent words, in order; they are sent as their places in it.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
+    numbered: np.ndarray
     tokens: int
     words: int
     shards: int
@@ -71,6 +79,16 @@ class Corpus:
             key = key + (mix(first) % slices + turn % both) % slices
         return (mix(key) % np.uint64(self.shards)).astype(np.int64)
 
+    def packed_words(self, words: np.ndarray) -> tuple[bytes, bytes]:
+        """Distinct hashes in ascending order in few bytes: those of rare words, and the places of the frequent ones."""
+        at = np.minimum(np.searchsorted(self.numbered, words), len(self.numbered) - 1)
+        known = self.numbered[at] == words
+        return _packed(words[~known]), _packed(np.diff(at[known], prepend=0).astype(np.uint32))
+
+    def unpacked_words(self, rare: bytes, numbers: bytes) -> np.ndarray:
+        places = np.cumsum(_unpacked(numbers, np.uint32), dtype=np.int64)
+        return np.sort(np.concatenate([_unpacked(rare, np.uint64), self.numbered[places]]))
+
     def slice_shard(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Shard of a middle word's slice."""
         return (mix(words + at.astype(np.uint64)) % np.uint64(self.shards)).astype(np.int64)
@@ -130,8 +148,12 @@ def _joined(group: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(_unpacked(one, kind) for one in group.column(name).to_pylist())])
 
 
-def count_words(texts: DataFrame, buckets: int, most: int) -> tuple[DataFrame, Corpus]:
-    """Counts of every word of the training rows of ``texts (text, train)`` in buckets by hash, and their summary."""
+def count_words(texts: DataFrame, buckets: int, context_entries: int) -> tuple[DataFrame, Corpus]:
+    """Counts of every word of the training rows of ``texts (text, train)`` in buckets by hash, and their summary.
+
+    Words with more than ``context_entries`` are to be cut into slices; in very large corpora, only so many of them that
+    all tasks can know them.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -147,20 +169,32 @@ def count_words(texts: DataFrame, buckets: int, most: int) -> tuple[DataFrame, C
 
     def summed(group: pa.Table) -> pa.Table:
         keys, counts = _sums(_joined(group, "hashes", np.uint64), _joined(group, "values", np.int64))
-        often = counts > most
-        row = [group.column("bucket")[0].as_py(), False, *map(_packed, (keys, counts, keys[often], counts[often])), int(counts.sum()), len(keys)]
-        return pa.table([pa.array([one]) for one in row], names=["bucket", "asks", "hashes", "values", "often", "often_counts", "tokens", "words"])
+        row = [group.column("bucket")[0].as_py(), False, *map(_packed, (keys, counts)), int(counts.sum()), len(keys)]
+        return pa.table([pa.array([one]) for one in row], names=["bucket", "asks", "hashes", "values", "tokens", "words"])
 
     checkpoint_root(texts.sparkSession)
     parts = texts.where("train").select("text").mapInArrow(counted, "bucket long, asks boolean, hashes binary, values binary")
-    fields = "bucket long, asks boolean, hashes binary, values binary, often binary, often_counts binary, tokens long, words long"
+    fields = "bucket long, asks boolean, hashes binary, values binary, tokens long, words long"
     words = parts.groupBy("bucket").applyInArrow(summed, fields).checkpoint()
-    rows = words.select("often", "often_counts", "tokens", "words").toArrow()
-    hashes, counts = _joined(rows, "often", np.uint64), _joined(rows, "often_counts", np.int64)
+    tokens, kinds = (one or 0 for one in words.agg(F.sum("tokens"), F.sum("words")).first())
+    most, often = max(context_entries, tokens // MOST_CUT_WORDS), tokens // MOST_NUMBERED_WORDS
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, counts = _unpacked(row["hashes"], np.uint64), _unpacked(row["values"], np.int64)
+                kept = counts > min(most, often)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array(counts[kept])], ["hash", "n"])
+
+    found = words.select("hashes", "values").mapInArrow(frequent, "hash long, n long").toArrow()
+    hashes, counts = found.column("hash").to_numpy().view(np.uint64), found.column("n").to_numpy()
+    numbered = np.unique(np.append(hashes[counts > often], [_START, _END]))
+    cut = counts > most
+    hashes, counts = hashes[cut], counts[cut]
     ends = counts[hashes == _END]  # every text has one end and one beginning
     hashes, counts = np.append(hashes, np.full(len(ends), _START)), np.append(counts, ends)
-    order, tokens = np.argsort(hashes), pc.sum(rows.column("tokens")).as_py() or 0
-    summary = Corpus(hashes[order], counts[order], tokens, pc.sum(rows.column("words")).as_py() or 0, max(1, -(-tokens // SHARD_TOKENS)), most)
+    order = np.argsort(hashes)
+    summary = Corpus(hashes[order], counts[order], numbered, tokens, kinds, max(1, -(-tokens // SHARD_TOKENS)), most)
     return words.select("bucket", "asks", "hashes", "values"), summary
 
 
@@ -204,7 +238,7 @@ def score_texts(
     more than ``context_entries`` are cut into slices, which changes no score.
     """
     rows = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    buckets = max(64, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(64, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES)
     words, corpus = count_words(rows, buckets, context_entries)
     shared = texts.sparkSession.sparkContext.broadcast(corpus)
 
@@ -217,11 +251,11 @@ def score_texts(
         return earlier, before, hashes, shared.value.shard(earlier, before, np.repeat(turn, np.diff(first))), first
 
     def sent_row(shard: int, kind: int, *values: np.ndarray) -> list:
-        return [shard, kind, *map(_packed, values), *[b""] * (4 - len(values))]
+        return [shard, kind, *map(_packed, values), *[b""] * (5 - len(values))]
 
     def sent_rows(rows: list[list]) -> pa.RecordBatch:
-        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
-        columns = list(zip(*rows)) or [[]] * 6
+        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
+        columns = list(zip(*rows)) or [[]] * 7
         return pa.RecordBatch.from_arrays([pa.array(one, kind) for one, kind in zip(columns, kinds)], names)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +270,9 @@ def score_texts(
             for home, own in zip(found.tolist(), parts):
                 words, codes = np.unique(np.concatenate([one[own] for one in grams]), return_inverse=True)
                 texts, sizes = np.unique(owners[own], return_counts=True)
-                rows.append(sent_row(home, TEXTS, words, sizes * 2 + trained[texts], codes.astype(np.uint32), np.diff(ids[texts], prepend=0)))
+                rare, numbers = shared.value.packed_words(words)
+                others = map(_packed, (sizes * 2 + trained[texts], codes.astype(np.uint32), np.diff(ids[texts], prepend=0)))
+                rows.append([home, TEXTS, rare, *others, numbers])
             yield sent_rows(rows)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,10 +358,10 @@ def score_texts(
         texts, counted, cut, pairs = (group.filter(pc.equal(group.column("kind"), kind)) for kind in (TEXTS, WORDS, GRAMS, PAIRS))
         if not texts.num_rows:
             return np.zeros(0, np.int64), *np.zeros((4, 0))
-        held = [_unpacked(one, np.uint64) for one in texts.column("keys").to_pylist()]
+        held = [corpus.unpacked_words(*one) for one in zip(texts.column("keys").to_pylist(), texts.column("numbers").to_pylist())]
         sent = [[_unpacked(row, np.uint64).reshape(3, -1) for row in one.column("keys").to_pylist()] for one in (cut, pairs)]
         words = np.unique(np.concatenate([*held, *(one.ravel() for rows in sent for one in rows)]))
-        codes = [np.searchsorted(words, one)[_unpacked(row, np.uint32)].reshape(3, -1) for one, row in zip(held, texts.column("codes").to_pylist())]
+        codes = [np.searchsorted(words, one).astype(np.uint32)[_unpacked(row.as_py(), np.uint32)].reshape(3, -1) for one, row in zip(held, texts.column("codes"))]
         first, second, third = np.concatenate(codes, 1)
         sizes = _joined(texts, "counts", np.int64)
         ids = np.concatenate([np.cumsum(_unpacked(one, np.int64)) for one in texts.column("ids").to_pylist()])
@@ -338,8 +374,12 @@ def score_texts(
             counts[at[own]] = found[own]
         lower = np.where(counts > 0, counts - _UNSEEN, _UNSEEN * corpus.words + 1) / (corpus.tokens + 1)
 
-        ends, at = np.unique((second << 32) | third, return_inverse=True)
-        grams, at = np.unique((at << 32) | first, return_inverse=True)
+        ends, at = np.unique((second.astype(np.int64) << 32) | third, return_inverse=True)
+        del second
+        at <<= 32
+        at |= first
+        grams, at = np.unique(at, return_inverse=True)
+        at = at.astype(np.uint32)
         ends, first = ends[grams >> 32], grams & 0xFFFFFFFF
         second, last = ends >> 32, ends & 0xFFFFFFFF
         trained = np.bincount(at, np.repeat(sizes & 1, sizes >> 1), len(grams)).astype(np.int64)

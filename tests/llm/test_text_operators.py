@@ -8,6 +8,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventtally.llm.bpe_encoding import WordEncoder, encode_texts
@@ -288,3 +289,42 @@ def test_toxicity_chain_on_texts_held_out(odd, empty):
     assert score_toxicity(odd, chain).count() == len(ODD) and score_toxicity(empty, chain).count() == 0
     untrained = fit_chain([], np.zeros((0, 3)))
     assert untrained.probabilities(untrained.held(pa.array(["any", None]))).max() < 0.01
+
+
+def plain_score(text, training, discount=0.75):
+    """log10 probability of a text by counts in dictionaries, each distribution discounted and filled up by a shorter one."""
+    grams = [Counter() for _ in range(3)]
+    for one in training:
+        words = ["<", "<", *one.split(), ">"]
+        for k in range(2, len(words)):
+            for size in range(3):
+                grams[size][tuple(words[k - size : k + 1])] += 1
+    tokens, kinds = sum(grams[0].values()), len(grams[0])
+    after = [defaultdict(Counter) for _ in range(3)]
+    for size in (1, 2):
+        for gram, n in grams[size].items():
+            after[size][gram[:-1]][gram[-1]] = n
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (grams[0][gram] - discount if grams[0][gram] else discount * kinds + 1) / (tokens + 1)
+        found, shorter = after[len(gram) - 1].get(gram[:-1]), probability(gram[1:])
+        if not found:
+            return shorter
+        total = sum(found.values())
+        return max(found[gram[-1]] - discount, 0) / total + discount * len(found) / total * shorter
+
+    words = ["<", "<", *text.split(), ">"]
+    return sum(log10(probability(tuple(words[k - 2 : k + 1]))) for k in range(2, len(words)))
+
+
+@pytest.mark.parametrize("context_entries", [1_000_000, 40])
+def test_language_model_equals_plain_counts(spark, context_entries):
+    random = np.random.default_rng(6)
+    texts = [" ".join(f"w{int(k)}" for k in random.zipf(1.5, int(random.integers(0, 40))) if k < 60) for _ in range(120)]
+    training = [text for k, text in enumerate(texts) if k % 5]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for row in score_texts(rows, F.col("doc_id") % 5 != 0, context_entries=context_entries).collect():
+        text = texts[row.doc_id]
+        assert row.n_tokens == len(text.split()) + 1
+        assert abs(row.score - plain_score(text, training)) < row.n_tokens * 3 / 4096 + 1e-6
