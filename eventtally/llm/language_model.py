@@ -42,7 +42,7 @@ PLAIN = 0.1
 _UNSEEN = 0.75
 # What the shards find out about each text, and how many texts' sums a task holds before it passes them on.
 SUMS = ("id", "n_tokens", "n_known", "plain", "score")
-SHARD_SUMS = 4_000_000
+SHARD_SUMS = 1_000_000
 # What a row sent to a shard holds: texts' sequences, counts of words, and counts of sequences and pairs for slices.
 TEXTS, WORDS, GRAMS, PAIRS = range(4)
 SENT = "shard long, kind long, keys binary, counts binary, codes binary, ids binary, numbers binary"
@@ -83,11 +83,11 @@ class Corpus:
         """Distinct hashes in ascending order in few bytes: those of rare words, and the places of the frequent ones."""
         at = np.minimum(np.searchsorted(self.numbered, words), len(self.numbered) - 1)
         known = self.numbered[at] == words
-        return _packed(words[~known]), _packed(np.diff(at[known], prepend=0).astype(np.uint32))
+        return _packed_hashes(words[~known]), _packed(np.diff(at[known], prepend=0).astype(np.uint32))
 
     def unpacked_words(self, rare: bytes, numbers: bytes) -> np.ndarray:
         places = np.cumsum(_unpacked(numbers, np.uint32), dtype=np.int64)
-        return np.sort(np.concatenate([_unpacked(rare, np.uint64), self.numbered[places]]))
+        return np.sort(np.concatenate([_unpacked_hashes(rare), self.numbered[places]]))
 
     def slice_shard(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Shard of a middle word's slice."""
@@ -105,6 +105,15 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
+def _packed_hashes(values: np.ndarray) -> bytes:
+    """Compressed bytes of numbers in ascending order."""
+    return _packed(np.diff(values, prepend=np.uint64(0)))
+
+
+def _unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and text ends, and the place at which each text begins."""
     words = hash_words(texts)
@@ -140,7 +149,7 @@ def _distinct(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 def _in_buckets(keys: np.ndarray, values: np.ndarray, buckets: int, asks: bool) -> pa.RecordBatch:
     """One row per bucket of words."""
     found, parts = _by_shard((keys % np.uint64(buckets)).astype(np.int64))
-    columns = [pa.array([_packed(one[own]) for own in parts[: len(found)]], pa.binary()) for one in (keys, values)]
+    columns = [pa.array([pack(one[own]) for own in parts[: len(found)]], pa.binary()) for pack, one in ((_packed_hashes, keys), (_packed, values))]
     return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), asks)), *columns], ["bucket", "asks", "hashes", "values"])
 
 
@@ -148,6 +157,10 @@ def _joined(group: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(_unpacked(one, kind) for one in group.column(name).to_pylist())])
 
 
+def _joined_hashes(group: pa.Table, name: str = "hashes") -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *map(_unpacked_hashes, group.column(name).to_pylist())])
+
+
 def count_words(texts: DataFrame, buckets: int, context_entries: int) -> tuple[DataFrame, Corpus]:
     """Counts of every word of the training rows of ``texts (text, train)`` in buckets by hash, and their summary.
 
@@ -168,8 +181,8 @@ def count_words(texts: DataFrame, buckets: int, context_entries: int) -> tuple[D
             yield _in_buckets(*_sums(*map(np.concatenate, zip(*parts))), buckets, False)
 
     def summed(group: pa.Table) -> pa.Table:
-        keys, counts = _sums(_joined(group, "hashes", np.uint64), _joined(group, "values", np.int64))
-        row = [group.column("bucket")[0].as_py(), False, *map(_packed, (keys, counts)), int(counts.sum()), len(keys)]
+        keys, counts = _sums(_joined_hashes(group), _joined(group, "values", np.int64))
+        row = [group.column("bucket")[0].as_py(), False, _packed_hashes(keys), _packed(counts), int(counts.sum()), len(keys)]
         return pa.table([pa.array([one]) for one in row], names=["bucket", "asks", "hashes", "values", "tokens", "words"])
 
     checkpoint_root(texts.sparkSession)
@@ -182,7 +195,7 @@ def count_words(texts: DataFrame, buckets: int, context_entries: int) -> tuple[D
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, counts = _unpacked(row["hashes"], np.uint64), _unpacked(row["values"], np.int64)
+                keys, counts = _unpacked_hashes(row["hashes"]), _unpacked(row["values"], np.int64)
                 kept = counts > min(most, often)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array(counts[kept])], ["hash", "n"])
 
@@ -291,8 +304,8 @@ def score_texts(
 
     def answered(group: pa.Table) -> pa.Table:
         known, asks = group.filter(pc.invert(group.column("asks"))), group.filter(group.column("asks"))
-        keys, counts = _joined(known, "hashes", np.uint64), _joined(known, "values", np.int64)
-        wanted, shard = _distinct(_joined(asks, "hashes", np.uint64), _joined(asks, "values", np.int64))
+        keys, counts = _joined_hashes(known), _joined(known, "values", np.int64)
+        wanted, shard = _distinct(_joined_hashes(asks), _joined(asks, "values", np.int64))
         at = np.searchsorted(keys, wanted)
         seen = np.append(keys, np.uint64(0))[at] == wanted
         seen &= at < len(keys)
@@ -341,7 +354,8 @@ def score_texts(
             order = np.argsort(home, kind="stable")
             found, starts = np.unique(home[order], return_index=True)
             ends = np.append(starts[1:], len(order))
-            columns = [[one[order[a:b]].tobytes() for a, b in zip(starts, ends)] for one in (ids, *sums)]
+            columns = [[_packed_hashes(ids.view(np.uint64)[order[a:b]]) for a, b in zip(starts, ends)]]
+            columns += [[_packed(one[order[a:b]]) for a, b in zip(starts, ends)] for one in sums]
             return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(one, pa.binary()) for one in columns)], ["home", *SUMS])
 
         for shard in whole_groups(batches, "shard"):
@@ -405,7 +419,7 @@ def score_texts(
         return _by_text(ids, sizes >> 1, *sums)
 
     def added(group: pa.Table) -> pa.Table:
-        values = [np.frombuffer(b"".join(group.column(name).to_pylist()), np.int64 if name == "id" else float) for name in SUMS]
+        values = [_joined_hashes(group, "id").view(np.int64), *(_joined(group, name, float) for name in SUMS[1:])]
         return pa.table(dict(zip(SUMS, _by_text(*values))))
 
     names = [field.split()[0] for field in SENT.split(", ")]

@@ -112,6 +112,12 @@ class _Level:
         return np.where(inside & (self.words[at] == wanted), at, -1)
 
 
+def _find_runs(level: _Level, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What ``level.find`` gives, looked up once for successive equal questions."""
+    new = np.append(True, (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1]))[: len(words)]
+    return level.find(contexts[new], words[new])[np.cumsum(new) - 1]
+
+
 def _quantised(logs: np.ndarray) -> np.ndarray:
     """Logarithms of probabilities in whole steps, rounded down so that no distribution exceeds 1."""
     return _mapped(np.minimum(np.ceil(-logs * LOG_STEPS), 65535).astype(np.uint16))
@@ -156,15 +162,15 @@ class NgramTrie:
         self.seen = _quantised(np.log10((counts - DISCOUNT) / totals[within] + rest[within] * after_one[at]))
 
     def log10(self, grams: list[np.ndarray]) -> np.ndarray:
-        """Logarithm of each gram's last word's probability after the other two."""
+        """Logarithm of each gram's last word's probability after the other two; fastest for grams in the trie's order."""
         first, second, third = grams
         result = np.log10(self.lower[third])
         if not self.size:
             return result
-        middle = self.middle.find(np.zeros(len(second), np.int64), second)
+        middle = _find_runs(self.middle, np.zeros(len(second), np.int64), second)
         left = np.flatnonzero(middle >= 0)
         middle = middle[left]
-        pair = self.pairs.find(middle, third[left])
+        pair = _find_runs(self.pairs, middle, third[left])
         result[left] = np.where(pair >= 0, self.pair_seen[pair] / -LOG_STEPS, result[left] - self.pair_rest[middle] / LOG_STEPS)
         if not self.grams_size:
             return result
