@@ -1,8 +1,8 @@
 """Finding documents whose texts are equal, by looking at ever more of them.
 
 Texts are grouped by length first, then by a hash of their beginning, and only the texts whose group still holds others
-are hashed in full. Every step counts groups before anything is joined, so a text with very many copies costs one row
-per task. Texts count as equal when they are identical after every run of white space is replaced by one space.
+are hashed in full. No text is ever shuffled: lengths and hashes are, and what they leave in question reaches the texts
+as a bit table. Texts count as equal when they are identical after every run of white space is replaced by one space.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventtally.llm.membership import may_be_in, without_ids
 from eventtally.session import checkpoint_root
 
 # Characters at the beginning of a text that the second step hashes.
@@ -47,30 +48,31 @@ def find_exact_duplicates(
     """
     checkpoint_root(texts.sparkSession)
     rows = texts.select(F.col(id_column).alias("id"), evenly_spaced(F.col(text_column)).alias("spaced"))
-    keys = rows.select(
-        "id", F.length("spaced").alias("chars"), F.xxhash64(F.substring("spaced", 1, HEAD_CHARS)).alias("head")
-    )
-
-    def repeated(of: DataFrame, *columns: str) -> DataFrame:
-        return of.groupBy(*columns).count().where("count > 1").select(*columns)
-
-    same_length = keys.join(repeated(keys, "chars"), "chars", "left_semi")
-    in_question = same_length.join(repeated(same_length, "chars", "head"), ["chars", "head"], "left_semi")
-    in_question = in_question.groupBy("id").agg(F.lit(True).alias("in_question")).withColumnRenamed("id", "found_id")
-    hashed = rows.join(in_question, rows["id"].eqNullSafe(in_question["found_id"]), "left").select(
-        "id",
-        F.coalesce("in_question", F.lit(False)).alias("in_question"),
-        (F.sha2("spaced", 256) if digest_all else F.when(F.col("in_question"), F.sha2("spaced", 256))).alias("digest"),
-    )
-    hashed = hashed.checkpoint()
+    length, head = F.length("spaced").alias("chars"), F.xxhash64(F.substring("spaced", 1, HEAD_CHARS)).alias("head")
+    digest = F.sha2("spaced", 256).alias("digest")
+    keys = rows.select("id", length, head, *([digest] if digest_all else [])).checkpoint()
+
+    def in_question(of: DataFrame, after: DataFrame, *columns: str) -> DataFrame:
+        """``of``, marked where others may be equal to it in ``columns``, as counted over ``after``."""
+        shared = after.groupBy(*columns).count().where("count > 1").select(F.xxhash64(*columns)).checkpoint()
+        return may_be_in(of, F.xxhash64(*columns), shared, "in_question")
+
+    same_length = in_question(keys, keys, "chars").where("in_question").drop("in_question")
+    if digest_all:
+        hashed = in_question(keys, same_length, "chars", "head").select("id", "in_question", "digest")
+    else:
+        hashed = in_question(rows.select("id", "spaced", length, head), same_length, "chars", "head")
+        hashed = hashed.select("id", "in_question", F.when(F.col("in_question"), digest).alias("digest")).checkpoint()
     groups = (
         hashed.where("in_question")
         .groupBy("digest")
         .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
+        .checkpoint()
     )
     # Texts that are alone already need no partner, and would meet in one task for lack of a digest.
-    alone = hashed.where("not in_question").select("*", F.lit(None).cast(hashed.schema["id"].dataType).alias("keep_id"), F.lit(None).cast("long").alias("group_size"))
+    none = [F.lit(None).cast(groups.schema[name].dataType).alias(name) for name in ("keep_id", "group_size")]
+    alone = hashed.where("not in_question").select("*", *none)
     grouped = hashed.where("in_question").join(groups, "digest", "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return alone.unionByName(grouped).select(
@@ -84,8 +86,8 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` without those whose text equals that of a document with a smaller id; rows without an id stay."""
-    dropped = find_exact_duplicates(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    dropped = find_exact_duplicates(documents).where("not kept").select(F.col("doc_id").alias("id")).checkpoint()
+    return without_ids(documents, dropped)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

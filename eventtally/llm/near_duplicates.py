@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.llm.components import connected_components
+from eventtally.llm.membership import may_be_in, without_ids
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
 from eventtally.session import checkpoint_root
 
@@ -253,8 +254,9 @@ def near_duplicate_classes(
     links = map_cells(cells, _link_buckets(threshold), "a long, b long")
     groups = connected_components(links)
 
-    members = groups.join(nodes.select(F.col("node").alias("id"), "copies"), "id").select("id", F.col("root").alias("grp"), "copies")
-    sets = _with_shingles(rows.join(members, "id").select("id", "grp", "copies", "text")).checkpoint()
+    members = groups.join(nodes.select(F.col("node").alias("id"), "copies"), "id").select("id", F.col("root").alias("grp"), "copies").checkpoint()
+    grouped = may_be_in(rows, F.xxhash64("id"), members.select(F.xxhash64("id")), "grouped").where("grouped")
+    sets = _with_shingles(grouped.join(members, "id").select("id", "grp", "copies", "text")).checkpoint()
     found = map_cells(in_blocks(sets, "grp"), _compare_groups(threshold), "id long, root long, links long").checkpoint()
     classes = connected_components(found.selectExpr("id a", "root b"))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -272,8 +274,8 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document left of each class of near duplicates, that with the smallest id."""
-    dropped = near_duplicate_classes(documents).where("doc_id <> class_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    dropped = near_duplicate_classes(documents).where("doc_id <> class_id").select(F.col("doc_id").alias("id")).checkpoint()
+    return without_ids(documents, dropped)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

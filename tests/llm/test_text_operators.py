@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from math import log10
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventtally.llm.bpe_encoding import WordEncoder, encode_texts
-from eventtally.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
+from eventtally.llm import membership
+from eventtally.llm.exact_dedup import DUPLICATES_SQL, drop_exact_duplicates, find_exact_duplicates
 from eventtally.llm.language_model import score_texts
+from eventtally.llm.membership import may_be_in, without_ids
 from eventtally.llm.near_duplicates import STAGES, THRESHOLD, TOLERANCE, drop_near_duplicates, least_matches, minhash, near_duplicate_classes, one_byte
 from eventtally.llm.ngram_trie import EliasFano, NgramTrie
 from eventtally.llm.sequence_packing import Limits, Packer, Piece, pack_texts
@@ -203,8 +206,6 @@ def test_new_sequences_are_scored_by_their_word_pair():
 
 
 def test_language_model_counts_and_plain_score(spark, odd, empty, monkeypatch):
-    from pyspark.sql import functions as F
-
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     texts = {k: f"The cat {k % 5} sat\non the mat{'!' * (k % 3)}" for k in range(60)} | {60: "", 61: "unseen words"}
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
@@ -234,8 +235,6 @@ def test_language_model_counts_and_plain_score(spark, odd, empty, monkeypatch):
 
 
 def test_rare_words_are_told_apart(spark):
-    from pyspark.sql import functions as F
-
     # More words than 16 bits can number, each with a successor of its own.
     rows = [(k, " ".join(f"a{n} b{n}" for n in range(k * 1000, k * 1000 + 1000))) for k in range(70)]
     rows += [(100 + n, f"a{n} b{n}") for n in range(0, 70_000, 700)] + [(100_000 + n, f"a{n} b{(n + 1024) % 70_000}") for n in range(0, 70_000, 700)]
@@ -328,3 +327,29 @@ def test_language_model_equals_plain_counts(spark, context_entries):
         text = texts[row.doc_id]
         assert row.n_tokens == len(text.split()) + 1
         assert abs(row.score - plain_score(text, training)) < row.n_tokens * 3 / 4096 + 1e-6
+
+
+@pytest.mark.parametrize("digest_all", [True, False])
+def test_exact_duplicates_equal_the_statement(spark, digest_all):
+    random = np.random.default_rng(7)
+    pieces = ["a", "b", " ", "\t\n", "\u00a0", "\x0b", "long beginning " * 12]
+    texts = ["".join(random.choice(pieces, int(random.integers(0, 6)))) for _ in range(400)]
+    rows = spark.createDataFrame([*enumerate(texts), (400, None), (401, None)], "doc_id long, text string").repartition(5)
+    documents = rows.toPandas()  # the statement reads it under this name
+    expected = {row[:4]: row[4] for row in duckdb.sql(DUPLICATES_SQL).fetchall()}
+    found = {tuple(row)[:4]: row.text_sha256 for row in find_exact_duplicates(rows, digest_all=digest_all).collect()}
+    assert found.keys() == expected.keys() and len(documents) == 402
+    assert all(digest == expected[key] or digest is None and key[2] == 1 and not digest_all for key, digest in found.items())
+    assert {row.doc_id for row in drop_exact_duplicates(rows).collect()} == {key[0] for key in expected if key[3]}
+
+
+def test_rows_that_may_be_in_a_set(spark, monkeypatch):
+    monkeypatch.setattr(membership, "MOST_SLOTS", 8)
+    rows = spark.range(2000).selectExpr("id doc_id", "id hash", "id slot", "id `row`", "'x' id")
+    ids = spark.range(0, 2000, 7)
+    kept = without_ids(rows, ids)
+    assert kept.columns == rows.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [k for k in range(2000) if k % 7]
+    monkeypatch.undo()
+    marked = may_be_in(rows, F.xxhash64("doc_id"), ids.select(F.xxhash64("id")), "found").where("found").collect()
+    assert {row.doc_id for row in marked} >= set(range(0, 2000, 7)) and len(marked) < 600
