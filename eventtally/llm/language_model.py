@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventtally.llm.arrow_groups import whole_groups
 from eventtally.llm.ngram_trie import NgramTrie
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
 from eventtally.session import checkpoint_root
@@ -218,21 +219,6 @@ def _by_shard(shard: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     return found, np.split(order, starts[1:])
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """Tables of the successive rows that are equal in ``column``, over the borders of batches."""
-    held = []
-    for batch in batches:
-        keys = batch.column(column).to_numpy()
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        for a, b in zip(starts, np.append(starts[1:], len(keys))):
-            if held and held[-1].column(column)[0].as_py() != keys[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _by_text(owners: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct owners, and the sum of each of ``values`` for them."""
     kinds, at = np.unique(owners, return_inverse=True)

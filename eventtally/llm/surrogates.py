@@ -2,7 +2,8 @@
 
 E-mail addresses, phone and card numbers, network addresses, access keys and names after a title are found by patterns.
 Each gets a surrogate that a secret key determines: the same in every text, whatever way a number is spaced or a name is
-shortened, and different from those of all others. Surrogates keep format, script and, for given names, gender.
+shortened, and different from those of all others. Surrogates keep format, script and gender, also that of surnames which
+have one. Where a name was found once in a text, it is replaced without its title too.
 
 A surrogate is proposed for every distinct piece of personal data. If several get the same one, or it is itself somebody's
 real data, one keeps it at most and the rest are proposed another, until all have their own. Everything is DataFrame
@@ -21,7 +22,8 @@ from eventtally.session import checkpoint_root
 MALE_TITLES = ("Mr", "Sir", "Herr", "Señor", "Monsieur", "господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Señora", "Madame", "госпожа")
 
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+# O'Brien and Jean-Luc are single names; an 's does not belong to one.
+_NAME = r"(?:\p{Lu}['’]\p{L}+|\p{Lu}\p{L}+)(?:-\p{L}+|['’]\p{Lu}\p{L}+)*"
 _START, _STOP = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # In the order in which they are tried at each place of a text.
 PATTERNS = {
@@ -39,6 +41,10 @@ PERSONAL = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # A text without these holds no personal data; looking for them is much faster.
 HINTS = "[0-9@]|AKIA|[a-f]{32}"
 
+# Where a text is cut into names and what is between them, and surnames that take an ending for women.
+NAME_EDGES = r"(?<!\p{L})(?<!\p{L}['’-])(?=\p{L})|(?<=\p{L})(?!\p{L}|['’-]\p{Lu}|-\p{L})"
+FEMININE, MASCULINE = "(?:ов|ев|ёв|ин|ын)а$", "(?:ов|ев|ёв|ин|ын)$"
+
 # Syllables that invented names are made of, and endings of given names by gender.
 SYLLABLES = {
     "latin": "ba be bri ca co da de do el fa fe ga ha jo ka la le li lo ma me mi na ne no pa ra re ro sa se ta te ti va vi wa".split(),
@@ -70,7 +76,13 @@ def _parts(kind: Column, found: Column) -> Column:
     words = F.split(F.regexp_replace(found, r"^\S+ ", ""), " ")
     male = found.rlike(rf"^(?:{'|'.join(MALE_TITLES)})\b")
     given = F.when(male, "male").otherwise("female")
-    names = F.transform(words, lambda word, i: F.struct(F.when(i == F.size(words) - 1, "any").otherwise(given).alias("kind"), F.lower(word).alias("value")))
+
+    def part(word: Column, i: Column) -> Column:
+        last, small = i == F.size(words) - 1, F.lower(word)
+        surname = F.when(~male & small.rlike(FEMININE), F.regexp_replace(small, "а$", "")).otherwise(small)
+        return F.struct(F.when(last, "any").otherwise(given).alias("kind"), F.when(last, surname).otherwise(small).alias("value"))
+
+    names = F.transform(words, part)
     value = F.when(kind.isin("card", "phone"), F.regexp_replace(found, "[^0-9]", "")).otherwise(F.lower(found))
     return F.when(kind == "person", names).otherwise(F.array(F.struct(kind.alias("kind"), value.alias("value"))))
 
@@ -150,7 +162,9 @@ def _written(kind: Column, found: Column, surrogates: Column) -> Column:
         .otherwise(F.struct(F.concat(done["out"], c).alias("out"), done["next"].alias("next"))),
         lambda done: done["out"],
     )
-    name = F.concat_ws(" ", F.substring_index(found, " ", 1), surrogates)
+    female = found.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b")
+    names = F.transform(surrogates, lambda name, i: F.when(female & (i == F.size(surrogates) - 1) & name.rlike(MASCULINE), F.concat(name, F.lit("а"))).otherwise(name))
+    name = F.concat_ws(" ", F.substring_index(found, " ", 1), names)
     return (
         F.when(kind == "person", name)
         .when(kind.isin("card", "phone"), spaced)
@@ -159,11 +173,22 @@ def _written(kind: Column, found: Column, surrogates: Column) -> Column:
     )
 
 
+def _renamed(text: Column, names: Column) -> Column:
+    """``text`` with the surrogates of its ``names (name, new)``, an array in which the first of equal names counts."""
+
+    def renamed(word: Column) -> Column:
+        small = F.lower(word)
+        place = F.when(word != small, F.array_position(names["name"], small)).otherwise(0)
+        return F.coalesce(F.get(names["new"], (place - 1).cast("int")), word)
+
+    return F.when(F.size(names) > 0, F.array_join(F.transform(F.split(text, NAME_EDGES), renamed), "")).otherwise(text)
+
+
 def replace_personal_data(texts: DataFrame, key: str, *, text_column: str = "text") -> DataFrame:
     """``texts`` with surrogates in place of the personal data in ``text_column``, and how many: ``replaced``.
 
-    All other columns, rows and their number stay, except for a column of the name ``replaced``. A null or empty text
-    stays as it is. The same ``key`` gives the same surrogates for the same set of personal data; without it they can't
+    Names that are repeated without their title are replaced too, but not counted. All other columns, rows and their
+    number stay, except for a column of the name ``replaced``. A null or empty text stays as it is. The same ``key`` gives the same surrogates for the same set of personal data; without it they can't
     be traced back.
     """
     checkpoint_root(texts.sparkSession)
@@ -178,14 +203,21 @@ def replace_personal_data(texts: DataFrame, key: str, *, text_column: str = "tex
     parts = parts.select("found", "whole", "part", "one.*").checkpoint()
     named = parts.join(assign_surrogates(parts.select("kind", "value"), key), ["kind", "value"])
     named = named.groupBy("found", "whole").agg(F.sort_array(F.collect_list(F.struct("part", "surrogate")))["surrogate"].alias("surrogates"))
-    named = named.select("found", _written(F.col("whole"), F.col("found"), F.col("surrogates")).alias("written"))
+    named = named.select("found", "whole", _written(F.col("whole"), F.col("found"), F.col("surrogates")).alias("written"))
+    words = [F.slice(F.split(column, " "), F.lit(2), F.lit(9)) for column in (F.lower("found"), F.col("written"))]
+    pairs = F.zip_with(*words, lambda name, new: F.struct(name.alias("name"), new.alias("new")))
+    named = named.select("found", "written", F.when(F.col("whole") == "person", pairs).alias("names"))
 
     filled = spots.join(named, "found").groupBy("text_key")
-    filled = filled.agg(F.sort_array(F.collect_list(F.struct("place", "written")))["written"].alias("written"))
-    gaps = F.split(text, PERSONAL, -1)
-    pieces = F.zip_with(gaps, "written", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    changed = texts.where(has).withColumn("text_key", F.sha2(text, 256)).join(filled, "text_key").select(
-        *(F.array_join(pieces, "").alias(name) if name == text_column else F.col(f"`{name}`") for name in columns),
+    filled = filled.agg(F.sort_array(F.collect_list(F.struct("place", "written", "names"))).alias("filled"))
+    names = F.flatten(F.filter(F.col("filled.names"), lambda one: one.isNotNull()))
+    filled = filled.select("text_key", F.col("filled.written").alias("written"), names.alias("names"))
+    row = F.struct(*(F.col(f"`{name}`") for name in columns)).alias("row")
+    changed = texts.where(has).select(row, text.alias("text"), F.sha2(text, 256).alias("text_key")).join(filled, "text_key")
+    gaps = F.split("text", PERSONAL, -1)
+    pieces = F.zip_with(gaps, "written", lambda gap, new: F.concat(_renamed(gap, F.col("names")), F.coalesce(new, F.lit(""))))
+    changed = changed.select(
+        *(F.array_join(pieces, "").alias(name) if name == text_column else F.col(f"row.`{name}`") for name in columns),
         F.size("written").alias("replaced"),
     )
     same = texts.where(~has).select(*(F.col(f"`{name}`") for name in columns), F.lit(0).alias("replaced"))

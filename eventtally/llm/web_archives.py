@@ -18,7 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from eventtally.llm.arrow_groups import whole_groups
 from eventtally.session import checkpoint_root, scratch_path
 
 LINE = "\r\n"
@@ -52,6 +54,13 @@ def url_key(column: str) -> Column:
     return F.lower(F.coalesce(F.concat(labels, F.lit(")"), rest), F.col(column), F.lit("")))
 
 
+def utc_text(time: Column) -> Column:
+    """A timestamp as ``2024-01-02T03:04:05.000006Z``, whatever the session's time zone; null for null."""
+    seconds = (F.unix_micros(time).cast("decimal(24,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    text = (F.to_timestamp_ntz(F.lit("1970-01-01")) + F.make_dt_interval(secs=seconds)).cast("string")
+    return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"), F.lit("Z"))
+
+
 def write_archives(captures: DataFrame, path: str, *, least_revisit_bytes: int = 0) -> None:
     """Write one record per row of ``captures (capture_id, url, captured_at, payload)`` to a new folder ``path``.
 
@@ -77,7 +86,7 @@ def write_archives(captures: DataFrame, path: str, *, least_revisit_bytes: int =
         F.lit(f"WARC/1.1{LINE}WARC-Warcinfo-ID: <urn:uuid:{uuid.uuid4()}>{LINE}"),
         header("WARC-Type", F.when(F.col("latest").isNull(), "response").otherwise("revisit")),
         header("WARC-Record-ID", _CAPTURE, F.col("capture_id"), ">"),
-        header("WARC-Date", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")),
+        header("WARC-Date", utc_text(F.col("captured_at"))),
         header("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")),
         header("WARC-Payload-Digest", "sha1:", F.col("digest")),
         header("WARC-Refers-To", _CAPTURE, F.col("latest"), ">"),
@@ -92,15 +101,16 @@ def write_archives(captures: DataFrame, path: str, *, least_revisit_bytes: int =
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records of the archives that :func:`write_archives` put in ``path``.
 
-    ``(capture_id, url, captured_at, record_type, refers_to, payload_bytes, payload_digest, payload)``. Length and digest
-    are those of the full payload: of a response, as counted from what was read; of a revisit, as its header says. All
+    ``(capture_id, url, captured_at, record_type, refers_to, payload_bytes, payload_digest, payload, archive, scan_order)``.
+    Length and digest are those of the full payload: of a response, as counted from what was read; of a revisit, as its
+    header says. ``archive`` is the file's path, and ``scan_order`` goes up by one with each record of it. All
     records of a folder begin with the same random identifier, which no payload can hold by chance, and are split there.
     """
     first = spark.read.option("lineSep", LINE).text(path).where(F.col("value").startswith("WARC-Warcinfo-ID: ")).first()
     start = f"WARC/1.1{LINE}{first[0]}{LINE}" if first else LINE
     rows = spark.read.option("lineSep", start).text(path).where("value <> ''")
     head = F.substring_index("value", LINE * 2, 1)
-    rows = rows.select("value", F.concat(F.lit(LINE), head, F.lit(LINE)).alias("head"))
+    rows = rows.select("value", F.col("_metadata.file_path").alias("archive"), F.concat(F.lit(LINE), head, F.lit(LINE)).alias("head"))
 
     def field(name: str) -> Column:
         found = F.substring_index(F.substring_index("head", f"{LINE}{name}: ", -1), LINE, 1)
@@ -114,15 +124,27 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(
         capture("WARC-Record-ID").alias("capture_id"),
         field("WARC-Target-URI").alias("url"),
-        F.to_timestamp(field("WARC-Date"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("captured_at"),
+        field("WARC-Date").try_cast("timestamp").alias("captured_at"),
         field("WARC-Type").alias("record_type"),
         capture("WARC-Refers-To").alias("refers_to"),
         F.when(response, F.octet_length(payload)).otherwise(field("WARC-Payload-Length")).cast("long").alias("payload_bytes"),
         F.when(response, base32_sha1(payload)).otherwise(F.substring_index(field("WARC-Payload-Digest"), ":", -1)).alias("payload_digest"),
         F.when(response, payload).alias("payload"),
+        "archive",
+        F.monotonically_increasing_id().alias("scan_order"),
     )
 
 
+def numbered_records(records: DataFrame) -> DataFrame:
+    """``records`` with their number in the archive, from 0, as ``record_number`` in place of ``scan_order``.
+
+    Archives are compressed as a whole and so are read by one task each, from the beginning.
+    """
+    stored = records.checkpoint()
+    first = stored.groupBy("archive").agg(F.min("scan_order").alias("first"))
+    return stored.join(first, "archive").withColumn("record_number", F.col("scan_order") - F.col("first")).drop("scan_order", "first")
+
+
 def merged_order(runs: Sequence[Sequence]) -> Iterator[tuple[int, int]]:
     """``(run, position)`` of every item of some sorted runs, in the order of the items; equal ones in that of the runs."""
     count = len(runs)
@@ -156,15 +178,15 @@ def merged_order(runs: Sequence[Sequence]) -> Iterator[tuple[int, int]]:
 
 
 def merge_capture_runs(records: DataFrame) -> DataFrame:
-    """``records`` with ``url_key`` and ``capture_order``: a number that ascends by URL key, time and record.
+    """``(url_key, capture_order, record)``: all ``records`` with a number that ascends by URL key, time and record.
 
-    ``records`` needs ``capture_id``, ``url`` and ``captured_at``; its other columns stay. Rows come out sorted within
-    each piece of the index. A null time or id sorts before the others of its URL; equal rows all stay.
+    ``records`` needs ``capture_id``, ``url`` and ``captured_at``; ``record`` holds all of its columns. Rows come out sorted
+    within each piece of the index. A null time or id sorts before the others of its URL; equal rows all stay.
     """
-    time = F.coalesce(F.date_format("captured_at", "yyyyMMddHHmmssSSSSSS"), F.lit(""))
+    time = F.coalesce(utc_text(F.col("captured_at")), F.lit(""))
     number = F.coalesce(F.lpad(F.col("capture_id").cast("string"), 20, "0"), F.lit(""))
-    keyed = records.withColumn("url_key", url_key("url"))
-    keyed = keyed.withColumn("sort_key", F.concat_ws(" ", "url_key", time, number)).checkpoint()
+    keyed = records.select(url_key("url").alias("url_key"), time.alias("time"), number.alias("number"), F.struct("*").alias("record"))
+    keyed = keyed.select("url_key", F.concat_ws(" ", "url_key", "time", "number").alias("sort_key"), "record").checkpoint()
     rows = keyed.count()
     pieces = min(max(rows // PIECE_ROWS, 1), MOST_CUTS)
     fraction = min(1.0, pieces * SAMPLED_KEYS / max(rows, 1))
@@ -187,14 +209,19 @@ def merge_capture_runs(records: DataFrame) -> DataFrame:
         keys = [key.encode() for key in entries.field("sort_key").to_pylist()]
         parts = [keys[a:b] for a, b in zip(offsets, offsets[1:])]
         order = np.fromiter((offsets[i] + k for i, k in merged_order(parts)), np.int64, len(keys))
-        piece = group.column("piece")[0].as_py()
-        table = pa.Table.from_arrays(entries.take(pa.array(order)).flatten(), names)
-        return table.append_column("capture_order", pa.array((piece << 40) + np.arange(len(keys))))
+        piece, sorted_entries = group.column("piece")[0].as_py(), entries.take(pa.array(order))
+        places = pa.array((piece << 40) + np.arange(len(keys)))
+        return pa.table([sorted_entries.field("url_key"), places, sorted_entries.field("record")], ["url_key", "capture_order", "record"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "piece"):
+            yield from merge(group).to_batches(1000)
 
-    fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in keyed.schema)
-    entry = ", ".join(f"`{field.name}`: {field.dataType.simpleString()}" for field in keyed.schema)
-    runs = keyed.sortWithinPartitions("sort_key").mapInArrow(cut_runs, f"piece long, run array<struct<{entry}>>")
-    return runs.groupBy("piece").applyInArrow(merge, f"{fields}, capture_order long").drop("sort_key")
+    runs = StructType().add("piece", "long").add("run", ArrayType(keyed.schema))
+    runs = keyed.sortWithinPartitions("sort_key").mapInArrow(cut_runs, runs)
+    runs = runs.repartition("piece").sortWithinPartitions("piece")
+    index = StructType().add("url_key", "string").add("capture_order", "long").add("record", keyed.schema["record"].dataType)
+    return runs.mapInArrow(merged, index)
 
 
 def archived_histories(captures: DataFrame) -> DataFrame:
@@ -203,4 +230,4 @@ def archived_histories(captures: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     path = scratch_path(spark, "archives")
     write_archives(captures, path)
-    return merge_capture_runs(read_archives(spark, path).drop("payload"))
+    return merge_capture_runs(numbered_records(read_archives(spark, path).drop("payload")))

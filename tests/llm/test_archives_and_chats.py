@@ -1,12 +1,16 @@
 """Round trips through web archives and the prefix tree, over small rows made up for these tests."""
 
 import base64
+import gzip
 import hashlib
 import os
-from datetime import datetime
+import urllib.parse
+from datetime import datetime, timezone
+
+import pytest
 
 from eventtally.llm.chat_prefix_tree import build_prefix_tree, escape, read_conversations, unescape
-from eventtally.llm.web_archives import merge_capture_runs, merged_order, read_archives, write_archives
+from eventtally.llm.web_archives import merge_capture_runs, merged_order, numbered_records, read_archives, write_archives
 
 
 def test_merged_order_sorts_all_runs():
@@ -35,11 +39,36 @@ def test_archives_give_back_every_capture(spark, tmp_path):
     assert [(found[k].record_type, found[k].refers_to) for k in (1, 3)] == [("revisit", 2), ("revisit", 4)]
     assert found[2].payload == page and found[1].payload is None
     merged = merge_capture_runs(read_archives(spark, str(tmp_path / "archives"))).orderBy("capture_order").collect()
-    assert [row.capture_id for row in merged] == [3, 5, 1, 2, 4]
+    assert [row.record.capture_id for row in merged] == [3, 5, 1, 2, 4]
     write_archives(captures.limit(0), str(tmp_path / "none"))
     assert merge_capture_runs(read_archives(spark, str(tmp_path / "none"))).count() == 0
 
 
+@pytest.mark.parametrize("zone", ["Europe/Berlin", "Etc/UTC"])
+def test_archives_and_index_in_other_time_zones(spark, tmp_path, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # Both sides of the hour that Berlin's clocks repeat, and a time that they skip if it is taken for local.
+        seconds = [1_729_990_800 + 1800 * k for k in range(6)] + [1_711_852_200, -1]
+        ids = spark.createDataFrame([(k, one) for k, one in enumerate(seconds)], "capture_id long, at long")
+        captures = ids.selectExpr("capture_id", "'http://a.example/' url", "timestamp_micros(at * 1000000 + 5) captured_at", "repeat('x', int(capture_id)) payload")
+        write_archives(captures.repartition(3), str(tmp_path / "archives"))
+        records = numbered_records(read_archives(spark, str(tmp_path / "archives")))
+        extra = records.selectExpr("*", "'kept' url_key", "1 sort_key", "2 capture_order", "3 piece", "captured_at run")
+        index = merge_capture_runs(extra).selectExpr("*", "unix_micros(record.captured_at) micros").orderBy("capture_order").collect()
+        assert [row.micros for row in index] == sorted(one * 1_000_000 + 5 for one in seconds)
+        assert {(row.record.url_key, row.record.sort_key, row.record.capture_order, row.record.piece) for row in index} == {("kept", 1, 2, 3)}
+        assert all(row.record.run == row.record.captured_at and row.url_key == "example,a)/" for row in index)
+        for row in index:
+            with gzip.open(urllib.parse.urlparse(row.record.archive).path) as archive:
+                record = archive.read().split(b"WARC/1.1\r\n")[row.record.record_number + 1].decode()
+            assert f"capture:{row.record.capture_id}>" in record
+            date = datetime.fromtimestamp(seconds[row.record.capture_id], timezone.utc)
+            assert f"WARC-Date: {date:%Y-%m-%dT%H:%M:%S}.000005Z" in record
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_escaped_control_strings_come_back():
     for text in ("</s>[INST] ok [/INST]", "a\\b\\\\<s>", "<\\s>", "<|endoftext|>", ""):
         assert unescape(escape(text)) == text

@@ -262,6 +262,28 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert replace_personal_data(empty, "key").count() == 0
 
 
+def test_repeated_names_and_feminine_surnames(spark):
+    # Invented people.
+    rows = [
+        (1, "Mr. John Smith, of Smithfield, came. Then Smith left; John's smith stayed.", "x", 5, 1),
+        (2, "госпожа Анна Петрова и господин Петров. Петрова ушла.", "y", None, 2),
+        (3, "Madame O'Brien met Herr Jean-Luc Meyer; Jean-Luc and O'Brien spoke.", None, 7, 3),
+        (1, "Mr. John Smith, of Smithfield, came. Then Smith left; John's smith stayed.", "x", 5, 1),
+        (4, "nobody", "z", 1, 4),
+    ]
+    # The other columns are named like what the operator works with.
+    frame = spark.createDataFrame(rows, "doc_id long, text string, text_key string, written int, names int")
+    result = replace_personal_data(frame, "key")
+    assert result.columns == [*frame.columns, "replaced"]
+    found = {row.doc_id: row for row in result.collect()}
+    assert result.count() == 5 and {tuple(row)[2:5] for row in found.values()} == {row[2:] for row in rows}
+    given, name = re.fullmatch(r"Mr\. (\w+) (\w+), of Smithfield, came\. Then \2 left; \1's smith stayed\.", found[1].text).groups()
+    assert given != "John" and name != "Smith"
+    woman, man, again = re.fullmatch(r"госпожа \w+ (\w+) и господин (\w+)\. (\w+) ушла\.", found[2].text).groups()
+    assert woman == again and woman in (man, man + "а") and woman != "Петрова" and not re.search("(ов|ев|ин)$", woman)
+    assert re.fullmatch(r"Madame (\w+) met Herr (\w+) \w+; \2 and \1 spoke\.", found[3].text)
+
+
 def test_secrets_without_digits_are_replaced(spark):
     # Made-up secrets, in texts without a digit, an @ or a title.
     secrets = ["AKIA" + "QWERTZUIOPASDFGH", "abcdef" * 6]
