@@ -124,3 +124,26 @@ def series_differences(stored: DataFrame, recounted: DataFrame) -> DataFrame:
     right = recounted.select("country", "date", F.col("count").alias("recounted_count"))
     both = left.join(right, ["country", "date"], "full").fillna(0, ["stored_count", "recounted_count"])
     return both.withColumn("difference", F.col("stored_count") - F.col("recounted_count")).where("difference <> 0")
+
+
+def last_punctual_exports(files: DataFrame) -> DataFrame:
+    """The newest earlier export that was on time, for each that was late: ``(file_name, exported_at, punctual_file)``.
+
+    An export is punctual if it landed within an hour of its export time, and late if it landed after that. Of several
+    punctual ones with one export time, the greatest name counts; it is null if there is none before.
+
+    Export times are put in order within each day, and every day begins with the newest punctual export of the days before.
+    """
+    lag = F.col("arrived_at") - F.col("exported_at")
+    punctual = F.when(lag < F.expr("interval 1 hour"), F.col("file_name"))
+    exports = files.where("kind = 'export'").withColumn("day", F.to_date("exported_at"))
+    times = exports.groupBy("day", "exported_at").agg(F.max(punctual).alias("punctual"))
+    newest = F.max(F.when(F.col("punctual").isNotNull(), F.struct("exported_at", "punctual")))["punctual"]
+    # One row per day, so this window needs no partitions.
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = times.groupBy("day").agg(newest.alias("newest"))
+    days = days.select("day", F.last("newest", ignorenulls=True).over(earlier_days).alias("carried"))
+    earlier = Window.partitionBy("day").orderBy("exported_at").rowsBetween(Window.unboundedPreceding, -1)
+    times = times.select("day", "exported_at", F.last("punctual", ignorenulls=True).over(earlier).alias("same_day"))
+    late = exports.where(lag >= F.expr("interval 1 hour")).join(times, ["day", "exported_at"]).join(days, "day")
+    return late.select("file_name", "exported_at", F.coalesce("same_day", "carried").alias("punctual_file"))

@@ -18,12 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventtally.operators.actors import country_pairs, country_ranks, frequent_pairs
+from eventtally.operators.calendar import activity_streaks, calendar_totals, change_points, expected_final_counts
 from eventtally.operators.counts import count_by_country_date, count_by_fields, count_per_file, merge_partial_counts
+from eventtally.operators.distinct import distinct_events, event_summaries
 from eventtally.operators.layout import cluster_by_country, partition_placement, series_positions, sort_series
 from eventtally.operators.parse import filter_nonempty_country, find_malformed_lines, project_country_date
 from eventtally.operators.quality import (
     activity_surges,
     arrival_lag,
+    last_punctual_exports,
     lateness_profile,
     repeated_events,
     series_differences,
@@ -322,31 +326,6 @@ def daily_counts_incremental_upsert_run(spark: SparkSession, tables_dir: str) ->
     return table.read()
 
 
-REMAINING_FILES_SQL = (
-    PARSED_LINES_SQL
-    + """, exports AS (
-  SELECT file_name, exported_at::DATE AS day FROM export_files WHERE kind = 'export'
-)
-SELECT f[8] AS country, f[2] AS date, count(*) AS count
-FROM parsed WHERE n_fields >= 8 AND f[8] <> '' AND NOT EXISTS (
-  SELECT 1 FROM exports x WHERE x.file_name = parsed.file_name AND x.day = (SELECT max(day) FROM exports)
-) GROUP BY 1, 2"""
-)
-
-
-def withdraw_export_files_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the series of all lines, then withdraw the files exported on the latest day."""
-    table = SeriesTable(spark, scratch_path(spark, "series-table"))
-    write_series(daily_counts(spark, tables_dir), table.path, "parquet")
-    exports = spark.read.parquet(table_path(tables_dir, "export_files")).where("kind = 'export'")
-    day = F.to_date("exported_at")
-    latest = exports.agg(F.max(day)).first()[0]
-    lines = spark.read.parquet(table_path(tables_dir, "event_lines")).select("file_name", F.col("line").alias("value"))
-    recalled = lines.join(exports.where(day == F.lit(latest)), "file_name", "left_semi")
-    table.withdraw_files(count_per_file(recalled, on_malformed="drop"))
-    return table.read()
-
-
 SPELLING_VARIANTS_SQL = (
     PARSED_LINES_SQL
     + """, per_country AS (
@@ -456,3 +435,122 @@ def reconcile_stored_series_run(spark: SparkSession, tables_dir: str) -> DataFra
     parts = spark.read.parquet(table_path(tables_dir, "series_parts"))
     stored = merge_partial_counts(parts.dropDuplicates(["run_id", "country", "date"]))
     return series_differences(stored, daily_counts(spark, tables_dir))
+
+
+# Daily counts on real days, with the day as a date.
+DAYS_SQL = (
+    PARSED_LINES_SQL
+    + """, days AS (
+  SELECT *, try_strptime(date, '%Y%m%d')::DATE AS day FROM counts
+  WHERE regexp_full_match(date, '[0-9]{8}') AND date >= '0001' AND try_strptime(date, '%Y%m%d') IS NOT NULL
+)
+"""
+)
+
+CALENDAR_TOTALS_SQL = (
+    DAYS_SQL
+    + """SELECT country, 'day' AS level, date AS period, count FROM days
+UNION ALL SELECT country, 'month', date[:6], sum(count)::BIGINT FROM days GROUP BY ALL
+UNION ALL SELECT country, 'year', date[:4], sum(count)::BIGINT FROM days GROUP BY ALL
+UNION ALL SELECT country, 'all', '', sum(count)::BIGINT FROM days GROUP BY ALL"""
+)
+
+
+def calendar_totals_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of each country per day, month, year and overall."""
+    return calendar_totals(daily_counts(spark, tables_dir))
+
+
+ACTIVITY_STREAKS_SQL = (
+    DAYS_SQL
+    + """, starts AS (
+  SELECT *, NOT EXISTS (SELECT 1 FROM days p WHERE p.country = d.country AND p.day = d.day - 1) AS starts FROM days d
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY country ORDER BY day) AS streak FROM starts
+)
+SELECT country, min(date) AS first_day, max(date) AS last_day, count(*) AS days, sum(count)::BIGINT AS events
+FROM numbered GROUP BY country, streak"""
+)
+
+
+def activity_streaks_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's unbroken runs of days with events."""
+    return activity_streaks(daily_counts(spark, tables_dir))
+
+
+def series_change_points_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of steady activity of each country."""
+    return change_points(daily_counts(spark, tables_dir))
+
+
+EXPECTED_COUNTS_SQL = (
+    PARSED_LINES_SQL
+    + """, exports AS (
+  SELECT file_name, exported_at::DATE AS export_day FROM export_files WHERE kind = 'export'
+), ends AS (
+  SELECT min(export_day) AS f, max(export_day) AS l FROM exports
+), events AS (
+  SELECT p.f[8] AS country, p.f[2] AS date, try_strptime(p.f[2], '%Y%m%d')::DATE AS day,
+         greatest(date_diff('day', try_strptime(p.f[2], '%Y%m%d')::DATE, export_day), 0) AS delay
+  FROM parsed p JOIN exports USING (file_name)
+  WHERE n_fields >= 8 AND p.f[8] <> '' AND regexp_full_match(p.f[2], '[0-9]{8}') AND p.f[2] >= '0001'
+), delays AS (
+  SELECT unnest(generate_series(1, date_diff('day', f, l))) AS k, f, l FROM ends
+), growth AS (
+  SELECT k, count(*) FILTER (delay <= k) AS upto, count(*) FILTER (delay <= k - 1) AS below
+  FROM delays JOIN events ON day BETWEEN f AND l - k::INT GROUP BY k
+)
+SELECT country, date, count(*) AS count,
+       count(*) * coalesce((SELECT product(upto / below) FROM growth WHERE below > 0 AND k > date_diff('day', any_value(e.day), any_value(l))), 1)::DOUBLE
+         AS expected_count
+FROM events e, ends WHERE day BETWEEN f AND l GROUP BY country, date"""
+)
+
+
+def expected_final_counts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent daily counts with an estimate of what late reports will make of them."""
+    exports = spark.read.parquet(table_path(tables_dir, "export_files")).where("kind = 'export'")
+    return expected_final_counts(per_file_partial_counts_run(spark, tables_dir), exports)
+
+
+ACTING_PAIRS_SQL = (
+    PARSED_LINES_SQL
+    + """, pairs AS (
+  SELECT f[8] AS first_country, f[12] AS second_country, count(*) AS count
+  FROM parsed WHERE n_fields >= 12 AND f[8] <> '' AND f[12] <> '' GROUP BY 1, 2
+)
+"""
+)
+
+FREQUENT_PAIRS_SQL = ACTING_PAIRS_SQL + "SELECT *, rank() OVER (ORDER BY count DESC) AS pair_rank FROM pairs QUALIFY pair_rank <= 100"
+
+
+def frequent_event_pairs_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most frequent pairs of first and second actor country."""
+    return frequent_pairs(country_pairs(export_lines(spark, tables_dir)))
+
+
+def country_link_ranks_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries ranked by the events that other important countries direct at them."""
+    return country_ranks(country_pairs(export_lines(spark, tables_dir)))
+
+
+def distinct_events_by_period_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary per country and day, then tell each month's different events from these alone."""
+    stored = scratch_path(spark, "event-summaries")
+    event_summaries(export_lines(spark, tables_dir)).write.parquet(stored)
+    return distinct_events(spark.read.parquet(stored)).withColumnRenamed("period", "month")
+
+
+PUNCTUAL_EXPORTS_SQL = """
+WITH exports AS (SELECT *, arrived_at - exported_at AS lag FROM export_files WHERE kind = 'export')
+SELECT file_name, exported_at, (
+  SELECT p.file_name FROM exports p WHERE p.lag < INTERVAL 1 HOUR AND p.exported_at < late.exported_at
+  ORDER BY p.exported_at DESC, p.file_name DESC LIMIT 1
+) AS punctual_file
+FROM exports late WHERE lag >= INTERVAL 1 HOUR"""
+
+
+def last_punctual_export_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each export that landed late, the newest punctual one before it."""
+    return last_punctual_exports(spark.read.parquet(table_path(tables_dir, "export_files")))

@@ -112,7 +112,7 @@ def read_text_series(spark: SparkSession, root: str) -> DataFrame:
     count_text = F.get(parts, 2)
     well_formed = (
         (F.size(parts) == F.lit(3))
-        & count_text.rlike(r"^[0-9]+$")
+        & count_text.rlike(r"^[0-9]+\z")
         & (F.coalesce(F.col("country"), country) == country)
     )
     checked = F.when(

@@ -242,6 +242,14 @@ def test_output_behind_a_link_to_the_input_is_refused(tmp_path):
         refuse_overlap(str(tmp_path / "link" / "in"), [str(tmp_path / "data" / "in")])
 
 
+def test_count_followed_by_a_carriage_return_is_refused(spark, tmp_path):
+    folder = tmp_path / "country=A"
+    folder.mkdir()
+    (folder / "part-0.txt").write_bytes(b"A\t20240101\t12\r\n")
+    with pytest.raises(Exception, match="not a series line"):
+        read_text_series(spark, str(tmp_path)).collect()
+
+
 def test_country_with_a_carriage_return_survives_the_text_series(spark, tmp_path):
     rows = [("A\rB", "20240101", 2)]
     write_series(spark.createDataFrame(rows, "country string, date string, count long"), str(tmp_path / "out"), "text")

@@ -28,13 +28,16 @@ PAIRS = [
     (runs.read_text_series_run, runs.DAILY_COUNTS_SQL),
     (runs.write_parquet_with_country_column_run, runs.DAILY_COUNTS_SQL),
     (runs.daily_counts_incremental_upsert_run, runs.UPSERTED_SERIES_SQL),
-    (runs.withdraw_export_files_run, runs.REMAINING_FILES_SQL),
     (runs.country_code_variants_run, runs.SPELLING_VARIANTS_SQL),
     (runs.late_event_profile_run, runs.LATENESS_PROFILE_SQL),
     (runs.reexported_events_run, runs.REPEATED_EVENTS_SQL),
     (runs.country_activity_surges_run, runs.ACTIVITY_SURGES_SQL),
     (runs.file_arrival_lag_run, runs.ARRIVAL_LAG_SQL),
     (runs.reconcile_stored_series_run, runs.SERIES_DIFFERENCES_SQL),
+    (runs.calendar_totals_run, runs.CALENDAR_TOTALS_SQL),
+    (runs.activity_streaks_run, runs.ACTIVITY_STREAKS_SQL),
+    (runs.frequent_event_pairs_run, runs.FREQUENT_PAIRS_SQL),
+    (runs.last_punctual_export_run, runs.PUNCTUAL_EXPORTS_SQL),
 ]
 
 
