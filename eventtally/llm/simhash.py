@@ -4,14 +4,16 @@ Every term of a text, five successive words, votes for or against each bit of th
 with a weight that grows slowly with how often the text repeats it. Texts that share most terms thus get fingerprints
 that differ in few bits.
 
-To find all fingerprints within a radius of ``r`` bits, the bits are cut into ``r + 2`` blocks. ``r`` changed bits leave
-at least two blocks as they were, so two such fingerprints meet in one of the tables that are keyed by a pair of blocks.
+To find all fingerprints within a radius of ``r`` bits, the bits are cut into ``r + k`` blocks. ``r`` changed bits leave
+at least ``k`` blocks as they were, so two such fingerprints meet in one of the tables that are keyed by ``k`` blocks. The
+more fingerprints there are, the more blocks make up a key, so that few unrelated ones share it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
+from eventtally.session import checkpoint_root
 
 BITS = 128
 TERM_WORDS = 5
@@ -52,9 +55,9 @@ def add_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``texts`` with a fingerprint of each named column: ``columns`` maps text columns to new fingerprint columns.
 
     The text columns are replaced by their fingerprints; the others stay. A null text counts as empty, and equal texts
-    have equal fingerprints.
+    have equal fingerprints. A column with the name of a new one gives way to it.
     """
-    kept = [field for field in texts.schema if field.name not in columns]
+    kept = [field for field in texts.schema if field.name not in {*columns, *columns.values()}]
     names = [field.name for field in kept]
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,12 +85,18 @@ def likeness(left: Column, right: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(differing_bits(left, right) * (np.pi / BITS)))
 
 
-def block_keys(fingerprint: Column, radius: int) -> Column:
-    """The keys under which a fingerprint stands in the tables, one per pair of its ``radius + 2`` blocks."""
-    digits, blocks = BITS // 4, radius + 2
+def key_blocks(count: int, radius: int) -> int:
+    """How many blocks make up a key, two at least, so that it has more values than there are fingerprints."""
+    return next((k for k in range(2, BITS // 4 - radius) if BITS // 4 * k // (radius + k) * 4 >= log2(count + 1)), 2)
+
+
+def block_keys(fingerprint: Column, radius: int, together: int = 2) -> Column:
+    """The keys under which a fingerprint stands in the tables, one per choice of ``together`` of its blocks."""
+    digits, blocks = BITS // 4, radius + together
     cuts = [digits * k // blocks for k in range(blocks + 1)]
     parts = [F.substring(fingerprint, a + 1, b - a) for a, b in zip(cuts, cuts[1:])]
-    return F.array(*(F.concat(F.lit(f"{i}.{j}."), parts[i], parts[j]) for i, j in combinations(range(blocks), 2)))
+    chosen = combinations(range(blocks), together)
+    return F.array(*(F.concat(F.lit(".".join(map(str, places)) + "."), *(parts[i] for i in places)) for places in chosen))
 
 
 def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -96,8 +105,10 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFram
     ``fingerprints`` has a column of that name; repeated ones count once, and each pair is given once, the smaller
     fingerprint first. Only keys that several fingerprints share are joined.
     """
-    kinds = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
-    table = kinds.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
+    checkpoint_root(fingerprints.sparkSession)
+    kinds = fingerprints.select("fingerprint").where("fingerprint is not null").distinct().checkpoint()
+    keys = block_keys(F.col("fingerprint"), radius, key_blocks(kinds.count(), radius))
+    table = kinds.select("fingerprint", F.explode(keys).alias("key"))
     table = table.select("fingerprint", F.xxhash64("key").alias("key"))  # equal hashes of other keys cost a comparison only
     shared = table.groupBy("key").count().where("count > 1").select("key")
     table = table.join(shared, "key", "left_semi")

@@ -20,11 +20,7 @@ from pyspark.sql import functions as F
 
 from eventtally.llm.text_hashing import NO_LETTERS, hash_words, text_slices
 
-# Words that mark a labelled toxic text as belonging to a narrower category.
-INSULTS = ("clown", "idiot", "loser", "moron", "scum")
-CONTEMPT = ("disgusting", "pathetic", "stupid", "trash", "worthless")
-
-CATEGORIES = ("insult", "contempt", "toxic")
+CATEGORIES = ("low_quality", "toxic")
 # Labelled texts that the models are fitted on, at most.
 SAMPLE_ROWS = 4000
 # Words and word beginnings that each model may weigh, at most.
@@ -92,7 +88,7 @@ class Chain:
 
 
 def telling_terms(texts: Sequence[str], labels: np.ndarray, most: int) -> np.ndarray:
-    """The terms whose presence says most about any of the label columns.
+    """The terms whose presence says most about the label columns, as many for each.
 
     Terms are counted part by part, so that only the distinct ones of each part are in memory.
     """
@@ -115,10 +111,9 @@ def telling_terms(texts: Sequence[str], labels: np.ndarray, most: int) -> np.nda
     begins = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
     terms, (seen, *hits) = terms[begins], np.add.reduceat(sums, begins).T
     expected = np.outer(labels.mean(0), seen)
-    score = (np.abs(hits - expected) / np.sqrt(expected + 1)).max(0)
-    score[seen < 5] = 0
-    best = np.argsort(-score, kind="stable")[:most]
-    return np.sort(terms[best[score[best] > LEAST_SCORE]])
+    score = np.where(seen < 5, 0, np.abs(hits - expected) / np.sqrt(expected + 1))
+    best = np.argsort(-score, axis=1, kind="stable")[:, : most // len(score)]
+    return np.unique(terms[best[np.take_along_axis(score, best, 1) > LEAST_SCORE]])
 
 
 def fit_chain(texts: Sequence[str], labels: np.ndarray, categories: Sequence[str] = CATEGORIES) -> Chain:
@@ -143,17 +138,19 @@ def fit_chain(texts: Sequence[str], labels: np.ndarray, categories: Sequence[str
 
 
 def labelled_sample(texts: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """At most ``most`` texts with a ``toxic`` label (0 or 1), chosen by a hash of their ids, and their categories."""
-    chosen = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
+    """At most ``most`` texts with a ``toxic`` label (0 or 1), chosen by a hash of their ids, and their categories.
+
+    A text is of low quality if its ``quality`` label is 0; a missing one says nothing against it.
+    """
+    poor = F.coalesce((F.col("quality") == 0).cast("int"), F.lit(0))
+    chosen = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", poor.alias("low_quality"), "toxic").distinct()
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "low_quality", "toxic").limit(most)
     rows = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # of bounded size
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^a-z]+")
-    has = [F.arrays_overlap(words, F.array(*map(F.lit, of))) & (F.col("toxic") == 1) for of in (INSULTS, CONTEMPT)]
     # One text of many megabytes must not fill the driver: its words tell as much as the text does.
     kept = F.array_join(F.array_distinct(F.split(F.coalesce("text", F.lit("")), r"\s+")), " ")
-    found = rows.select("doc_id", kept.alias("text"), *(c.cast("int") for c in has), "toxic").toPandas()
+    found = rows.select("doc_id", kept.alias("text"), *CATEGORIES).toPandas()
     found = found.sort_values(["doc_id", "text"]).drop(columns="doc_id")
-    return found["text"].tolist(), found.iloc[:, 1:].to_numpy()
+    return found["text"].tolist(), found[list(CATEGORIES)].to_numpy()
 
 
 def score_texts(texts: DataFrame, chain: Chain, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

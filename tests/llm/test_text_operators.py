@@ -20,10 +20,10 @@ from eventtally.llm.membership import may_be_in, without_ids
 from eventtally.llm.near_duplicates import STAGES, THRESHOLD, TOLERANCE, drop_near_duplicates, least_matches, minhash, near_duplicate_classes, one_byte
 from eventtally.llm.ngram_trie import EliasFano, NgramTrie
 from eventtally.llm.sequence_packing import Limits, Packer, Piece, pack_texts
-from eventtally.llm.simhash import RADIUS, fingerprints, near_fingerprints
+from eventtally.llm.simhash import RADIUS, fingerprints, key_blocks, near_fingerprints
 from eventtally.llm.surrogates import replace_personal_data
 from eventtally.llm.text_hashing import hash_words
-from eventtally.llm.toxicity_chain import fit_chain, score_texts as score_toxicity
+from eventtally.llm.toxicity_chain import drop_toxic, fit_chain, labelled_sample, score_texts as score_toxicity
 
 SCHEMA = "doc_id long, text string, class_id string, ids string"  # the last two clash with names of results
 LONG = " ".join(f"word{k}" for k in range(6000))
@@ -299,8 +299,7 @@ def test_toxicity_chain_on_texts_held_out(odd, empty):
 
     def sample(count):
         labels = random.integers(0, 2, (count, 2))
-        labels = np.column_stack([labels, labels.max(1)])
-        texts = [" ".join([*random.choice(words, 30), *["rude"] * a, *["vile"] * b]) for a, b, _ in labels]
+        texts = [" ".join([*random.choice(words, 30), *["rude"] * a, *["vile"] * b]) for a, b in labels]
         return texts, labels
 
     chain = fit_chain(*sample(400))
@@ -308,10 +307,31 @@ def test_toxicity_chain_on_texts_held_out(odd, empty):
     found = chain.probabilities(chain.held(pa.array(texts)))
     assert ((found > 0.5) == labels).mean() > 0.98
     assert score_toxicity(odd, chain).count() == len(ODD) and score_toxicity(empty, chain).count() == 0
-    untrained = fit_chain([], np.zeros((0, 3)))
+    untrained = fit_chain([], np.zeros((0, 2)))
     assert untrained.probabilities(untrained.held(pa.array(["any", None]))).max() < 0.01
 
 
+def test_toxic_rows_go_and_all_others_stay(spark):
+    random = np.random.default_rng(8)
+    # Invented texts; the ones called toxic hold an invented word.
+    rows = [(k, " ".join(random.choice(list("abcdefghij"), 20)) + " vile" * (k % 4 == 0), "kept", k) for k in range(600)]
+    rows += [(600, None, None, None), (601, "", "x", 1), (601, "", "x", 1), (None, "no id", "y", 2), (602, "vile " * 50_000, "z", 3)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic string, low_quality long").repartition(3)
+    labels = [(k, 1 if k % 3 else 0, int(k % 4 == 0)) for k in range(0, 400)] + [(1, 1, 0), (7000, 1, 1), (None, 1, 1), (5, None, 0), (6, 1, None), (600, 1, 0)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    sample, categories = labelled_sample(texts, labels, 100)
+    assert len(sample) == len(categories) <= 101 and categories.shape[1] == 2 and set(np.unique(categories)) == {0, 1}
+    kept = drop_toxic(texts, labels)
+    assert kept.schema == texts.schema
+    expected = Counter((row[0], row[2]) for row in rows if "vile" not in (row[1] or ""))
+    assert Counter((row.doc_id, row.toxic) for row in kept.collect()) == expected
+    assert drop_toxic(texts, labels.limit(0)).count() == len(rows) and drop_toxic(texts.limit(0), labels).count() == 0
+
+
+def test_keys_grow_with_the_number_of_fingerprints():
+    assert [key_blocks(count, 8) for count in (0, 10**6, 10**8, 10**12)] == [2, 2, 3, 4]
+
+
 def plain_score(text, training, discount=0.75):
     """log10 probability of a text by counts in dictionaries, each distribution discounted and filled up by a shorter one."""
     grams = [Counter() for _ in range(3)]
