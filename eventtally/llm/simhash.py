@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
-from eventtally.session import checkpoint_root
 
 BITS = 128
 TERM_WORDS = 5
@@ -99,15 +98,15 @@ def block_keys(fingerprint: Column, radius: int, together: int = 2) -> Column:
     return F.array(*(F.concat(F.lit(".".join(map(str, places)) + "."), *(parts[i] for i in places)) for places in chosen))
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, count: int | None = None) -> DataFrame:
     """Pairs ``(fingerprint, other, bits)`` of different fingerprints that differ in ``radius`` bits or fewer.
 
     ``fingerprints`` has a column of that name; repeated ones count once, and each pair is given once, the smaller
-    fingerprint first. Only keys that several fingerprints share are joined.
+    fingerprint first. Only keys that several fingerprints share are joined. ``count`` is how many rows there are about, if
+    that is known.
     """
-    checkpoint_root(fingerprints.sparkSession)
-    kinds = fingerprints.select("fingerprint").where("fingerprint is not null").distinct().checkpoint()
-    keys = block_keys(F.col("fingerprint"), radius, key_blocks(kinds.count(), radius))
+    kinds = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
+    keys = block_keys(F.col("fingerprint"), radius, key_blocks(fingerprints.count() if count is None else count, radius))
     table = kinds.select("fingerprint", F.explode(keys).alias("key"))
     table = table.select("fingerprint", F.xxhash64("key").alias("key"))  # equal hashes of other keys cost a comparison only
     shared = table.groupBy("key").count().where("count > 1").select("key")
@@ -121,7 +120,7 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFram
 def near_counts(texts: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``(fingerprint, near)``: for each fingerprint, how many rows have one within ``radius`` bits, itself included."""
     rows = texts.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("rows"))
-    pairs = near_fingerprints(rows, radius)
+    pairs = near_fingerprints(rows, radius, texts.count())
     both = pairs.select("fingerprint", "other").unionByName(pairs.selectExpr("other fingerprint", "fingerprint other"))
     linked = both.join(rows.selectExpr("fingerprint other", "rows"), "other").groupBy("fingerprint").agg(F.sum("rows").alias("linked"))
     near = F.col("rows") + F.coalesce("linked", F.lit(0))
