@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventtally.llm.hot_keys import join_by_size
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, root)`` for every id that the links ``(a, b)`` mention: the smallest id that it is connected with.
 
     Every round links each id's larger neighbours, then its smaller ones, to the smallest id around it, until all links
-    point at a root. The number of rounds grows with the logarithm of the longest chain. An id that many links share is
-    counted down to one row per task before it is joined.
+    point at a root. The number of rounds grows with the logarithm of the longest chain. The links
+    of an id that very many share are dealt to several tasks.
     """
 
-    def smallest(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("a").agg(F.min("b").alias("low"))
+    def with_smallest(pairs: DataFrame, around: DataFrame, most: int) -> DataFrame:
+        """``pairs`` with ``low``, the smallest id that ``around`` links ``a`` to, or ``a`` itself; ``most`` bounds the links."""
+        low = around.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("rows"))
+        return join_by_size(pairs, low.withColumn("low", F.least("a", "low")), "a", F.col("b"), most)
 
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -26,9 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := state(pairs)) != before:
         before = now
         both = pairs.unionByName(pairs.selectExpr("b a", "a b"))
-        low = smallest(both).withColumn("low", F.least("a", "low"))
-        larger = both.where("b > a").join(low, "a").selectExpr("b a", "low b").distinct()
-        low = smallest(larger)
-        smaller = larger.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
+        larger = with_smallest(both.where("b > a"), both, 2 * now[0]).selectExpr("b a", "low b").distinct()
+        smaller = with_smallest(larger, larger, now[0]).select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
         pairs = smaller.select("link.*").where("a <> b").distinct().checkpoint()
     return pairs.select(F.col("a").alias("id"), F.col("b").alias("root")).unionByName(pairs.selectExpr("b id", "b root").distinct())

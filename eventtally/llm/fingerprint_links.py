@@ -93,7 +93,7 @@ def near_segment_values(values: DataFrame) -> DataFrame:
 def _link_cells(radius: int):
     """Connects the fingerprints of each cell that differ in ``radius`` bits at most."""
 
-    def linked(table: pa.Table, starts: np.ndarray) -> pa.Table:
+    def linked(table: pa.Table, starts: np.ndarray) -> Iterator[pa.Table]:
         ids, bits = table.column("id").to_numpy(), table.column("bits").to_numpy().view(np.uint64)
         a, b = [ids[:0]], [ids[:0]]
         for start, end in zip(starts, starts[1:]):
@@ -106,7 +106,7 @@ def _link_cells(radius: int):
                     a.append(np.full(len(found), ids[root]))
                     b.append(ids[found])
                     reached.extend(found)
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+        yield pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return linked
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.llm.components import connected_components
+from eventtally.llm.hot_keys import join_by_size
 from eventtally.llm.membership import may_be_in, without_ids
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
 from eventtally.session import checkpoint_root
@@ -99,16 +100,16 @@ def in_blocks(rows: DataFrame, group: str, most: int = BLOCK_ROWS) -> DataFrame:
     A group of up to ``most`` rows is one cell. A larger one is cut into blocks, with a cell for each pair of them.
     Adds ``cell`` and ``side``: 0 where all pairs of the cell count, else the block (1 or 2) of a pair of blocks.
     """
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").checkpoint()
     blocks = F.ceil(F.col("rows") / most).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = rows.join(sizes, group).select(*rows.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = join_by_size(rows, sizes, group, F.col("id")).select(*rows.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
     cell = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
     return dealt.select(*rows.columns, cell.alias("cell"), side.alias("side"))
 
 
-def map_cells(rows: DataFrame, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+def map_cells(rows: DataFrame, work: Callable[[pa.Table, np.ndarray], Iterator[pa.Table]], schema: str) -> DataFrame:
     """Bring each cell's rows together and give ``work`` tables of whole cells, with the rows at which cells begin."""
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +132,13 @@ def map_cells(rows: DataFrame, work: Callable[[pa.Table, np.ndarray], pa.Table],
         table = pa.Table.from_batches(held).combine_chunks()
         cells = table.column("cell").to_numpy()
         starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])[: len(cells)])
-        yield from work(table, np.append(starts, len(cells))).to_batches()
+        for found in work(table, np.append(starts, len(cells))):
+            yield from found.to_batches()
 
     return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(mapped, schema)
 
 
-def _link_buckets(threshold: float) -> Callable[[pa.Table, np.ndarray], pa.Table]:
+def _link_buckets(threshold: float) -> Callable[[pa.Table, np.ndarray], Iterator[pa.Table]]:
     """Connects the texts of each bucket that the Bayesian filter lets through."""
     needed = [(a, b, least_matches(b, threshold, TOLERANCE)) for a, b in zip((0, *STAGES), STAGES)]
 
@@ -149,7 +151,7 @@ def _link_buckets(threshold: float) -> Callable[[pa.Table, np.ndarray], pa.Table
             kept, matches = kept[matches >= least], matches[matches >= least]
         return kept
 
-    def linked(table: pa.Table, starts: np.ndarray) -> pa.Table:
+    def linked(table: pa.Table, starts: np.ndarray) -> Iterator[pa.Table]:
         ids = table.column("id").to_numpy()
         data = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8)
         signatures, sizes = data.reshape(len(ids), -1), np.diff(starts)
@@ -168,7 +170,7 @@ def _link_buckets(threshold: float) -> Callable[[pa.Table, np.ndarray], pa.Table
                         b.append(ids[found])
                         reached.extend(found)
                         left = np.delete(left, hits)
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+        yield pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return linked
 
@@ -195,10 +197,10 @@ def similar_sets(sets: list[np.ndarray], threshold: float) -> Iterator[tuple[int
         yield i, np.flatnonzero(similar)
 
 
-def _compare_groups(threshold: float) -> Callable[[pa.Table, np.ndarray], pa.Table]:
+def _compare_groups(threshold: float) -> Callable[[pa.Table, np.ndarray], Iterator[pa.Table]]:
     """Each text's number of links within its cell, and the smallest id that it is connected with there."""
 
-    def compared(table: pa.Table, starts: np.ndarray) -> pa.Table:
+    def compared(table: pa.Table, starts: np.ndarray) -> Iterator[pa.Table]:
         ids, copies, sides = (table.column(name).to_numpy() for name in ("id", "copies", "side"))
         sets = [np.frombuffer(row, np.uint64) for row in table.column("shingles").to_pylist()]
         links, roots = np.zeros(len(ids), np.int64), ids.copy()
@@ -212,7 +214,7 @@ def _compare_groups(threshold: float) -> Callable[[pa.Table, np.ndarray], pa.Tab
                     joined = np.unique(root[np.append(others, i)])
                     if len(joined) > 1:
                         root[np.isin(root, joined)] = joined[0]
-        return pa.table({"id": ids, "root": roots, "links": links})
+        yield pa.table({"id": ids, "root": roots, "links": links})
 
     return compared
 

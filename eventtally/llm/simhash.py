@@ -20,12 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventtally.llm.membership import may_be_in
+from eventtally.llm.near_duplicates import in_blocks, map_cells
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
 
 BITS = 128
 TERM_WORDS = 5
 # Bits in which near copies may differ: nine in ten texts of 500 words with one word changed lie within it.
 RADIUS = 8
+# Pairs of fingerprints that a task compares at once.
+PAIRS_AT_ONCE = 1 << 20
 
 
 def fingerprints(texts: pa.Array) -> list[str]:
@@ -89,39 +93,99 @@ def key_blocks(count: int, radius: int) -> int:
     return next((k for k in range(2, BITS // 4 - radius) if BITS // 4 * k // (radius + k) * 4 >= log2(count + 1)), 2)
 
 
+def block_masks(radius: int, together: int) -> list[int]:
+    """The bits of each of the ``radius + together`` blocks. Blocks are cut between hexadecimal digits."""
+    digits, blocks = BITS // 4, radius + together
+    cuts = [BITS - 4 * (digits * k // blocks) for k in range(blocks + 1)]
+    return [(1 << high) - (1 << low) for high, low in zip(cuts, cuts[1:])]
+
+
 def block_keys(fingerprint: Column, radius: int, together: int = 2) -> Column:
-    """The keys under which a fingerprint stands in the tables, one per choice of ``together`` of its blocks."""
+    """The keys under which a fingerprint stands in the tables, one per choice of ``together`` of its blocks.
+
+    Each is a struct of ``blocks``, the numbers of the chosen blocks as a bit set, and ``key``, a hash of their contents.
+    """
     digits, blocks = BITS // 4, radius + together
     cuts = [digits * k // blocks for k in range(blocks + 1)]
     parts = [F.substring(fingerprint, a + 1, b - a) for a, b in zip(cuts, cuts[1:])]
-    chosen = combinations(range(blocks), together)
-    return F.array(*(F.concat(F.lit(".".join(map(str, places)) + "."), *(parts[i] for i in places)) for places in chosen))
+    chosen = [(places, F.lit(sum(1 << i for i in places)).cast("long")) for places in combinations(range(blocks), together)]
+    return F.array(*(F.struct(bits.alias("blocks"), F.xxhash64(bits, *(parts[i] for i in places)).alias("key")) for places, bits in chosen))
+
 
+def _near_rows(table: pa.Table, starts: np.ndarray, radius: int, together: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Positions of the near fingerprints within each cell, ``(left, right, bits)``, some pairs at a time.
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, count: int | None = None) -> DataFrame:
+    Two fingerprints may share more blocks than make up a key and so meet in several tables. They count only in the table of
+    the first blocks that they share.
+    """
+    words = np.frombuffer(bytes.fromhex("".join(table.column("id").to_pylist())), ">u8").astype(np.uint64).reshape(-1, BITS // 64)
+    sides, blocks = table.column("side").to_numpy(), table.column("blocks").to_numpy()
+    masks = [np.frombuffer(mask.to_bytes(BITS // 8), ">u8").astype(np.uint64) for mask in block_masks(radius, together)]
+    later = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(words)) - 1  # rows of the same cell that follow
+    total, begin = np.append(0, np.cumsum(later)), 0
+    while begin < len(words):
+        end = max(begin + 1, int(np.searchsorted(total, total[begin] + PAIRS_AT_ONCE, "right")) - 1)
+        left = np.repeat(np.arange(begin, end), later[begin:end])
+        right = left + 1 + np.arange(len(left)) - np.repeat(total[begin:end] - total[begin], later[begin:end])
+        bits = np.bitwise_count(words[left] ^ words[right]).sum(1, dtype=np.int32)
+        near = (bits <= radius) & ((sides[left] == 0) | (sides[left] != sides[right])) & (blocks[left] == blocks[right])
+        left, right, bits = left[near], right[near], bits[near]
+        changed, shared, first = words[left] ^ words[right], np.zeros(len(left), np.int64), np.zeros(len(left), np.int64)
+        for k, mask in enumerate(masks):
+            same = ~(changed & mask).any(1) & (shared < together)
+            shared += same
+            first |= same.astype(np.int64) << k
+        here = first == blocks[left]
+        yield left[here], right[here], bits[here]
+        begin = end
+
+
+def _in_tables(kinds: DataFrame, radius: int, together: int) -> DataFrame:
+    """Distinct fingerprints ``kinds (id, rows)`` dealt to the cells of all tables, but for those that are alone there."""
+    table = kinds.select("id", "rows", F.inline(block_keys(F.col("id"), radius, together))).withColumnRenamed("rows", "copies")
+    shared = table.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("key").checkpoint()
+    return in_blocks(may_be_in(table, F.col("key"), shared, "meets").where("meets").drop("meets"), "key")
+
+
+def _kinds(fingerprints: DataFrame) -> DataFrame:
+    named = fingerprints.where("fingerprint is not null").groupBy(F.col("fingerprint").alias("id"))
+    return named.agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+
+
+def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Pairs ``(fingerprint, other, bits)`` of different fingerprints that differ in ``radius`` bits or fewer.
 
     ``fingerprints`` has a column of that name; repeated ones count once, and each pair is given once, the smaller
-    fingerprint first. Only keys that several fingerprints share are joined. ``count`` is how many rows there are about, if
-    that is known.
+    fingerprint first. There may be very many pairs among large groups of near copies: ``near_counts`` only counts them.
+    """
+    kinds = _kinds(fingerprints)
+    together = key_blocks(kinds.count(), radius)
+
+    def paired(table: pa.Table, starts: np.ndarray) -> Iterator[pa.Table]:
+        ids = table.column("id")
+        for left, right, bits in _near_rows(table, starts, radius, together):
+            yield pa.table({"a": ids.take(left), "b": ids.take(right), "bits": bits})
+
+    pairs = map_cells(_in_tables(kinds, radius, together), paired, "a string, b string, bits int")
+    return pairs.select(F.least("a", "b").alias("fingerprint"), F.greatest("a", "b").alias("other"), "bits")
+
+
+def near_counts(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``(fingerprint, rows, near)``: how many rows have each fingerprint, and how many have one within ``radius`` bits.
+
+    The row itself counts, too. Neighbours are counted where they meet, so no pair is written out.
     """
-    kinds = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
-    keys = block_keys(F.col("fingerprint"), radius, key_blocks(fingerprints.count() if count is None else count, radius))
-    table = kinds.select("fingerprint", F.explode(keys).alias("key"))
-    table = table.select("fingerprint", F.xxhash64("key").alias("key"))  # equal hashes of other keys cost a comparison only
-    shared = table.groupBy("key").count().where("count > 1").select("key")
-    table = table.join(shared, "key", "left_semi")
-    other = table.select("key", F.col("fingerprint").alias("other"))
-    pairs = table.join(other, "key").where("fingerprint < other").select("fingerprint", "other")
-    pairs = pairs.withColumn("bits", differing_bits(F.col("fingerprint"), F.col("other")))
-    return pairs.where(F.col("bits") <= radius).distinct()
-
-
-def near_counts(texts: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """``(fingerprint, near)``: for each fingerprint, how many rows have one within ``radius`` bits, itself included."""
-    rows = texts.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("rows"))
-    pairs = near_fingerprints(rows, radius, texts.count())
-    both = pairs.select("fingerprint", "other").unionByName(pairs.selectExpr("other fingerprint", "fingerprint other"))
-    linked = both.join(rows.selectExpr("fingerprint other", "rows"), "other").groupBy("fingerprint").agg(F.sum("rows").alias("linked"))
-    near = F.col("rows") + F.coalesce("linked", F.lit(0))
-    return rows.join(linked, "fingerprint", "left").select("fingerprint", near.alias("near"))
+    kinds = _kinds(fingerprints)
+    together = key_blocks(kinds.count(), radius)
+
+    def counted(table: pa.Table, starts: np.ndarray) -> Iterator[pa.Table]:
+        copies, near = table.column("copies").to_numpy(), np.zeros(table.num_rows, np.int64)
+        for left, right, _ in _near_rows(table, starts, radius, together):
+            np.add.at(near, left, copies[right])
+            np.add.at(near, right, copies[left])
+        found = np.flatnonzero(near)
+        yield pa.table({"id": table.column("id").take(found), "near": near[found]})
+
+    near = map_cells(_in_tables(kinds, radius, together), counted, "id string, near long").groupBy("id").agg(F.sum("near").alias("near"))
+    near = kinds.join(near, "id", "left")
+    return near.select(F.col("id").alias("fingerprint"), "rows", (F.col("rows") + F.coalesce("near", F.lit(0))).alias("near"))

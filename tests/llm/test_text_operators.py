@@ -20,7 +20,7 @@ from eventtally.llm.membership import may_be_in, without_ids
 from eventtally.llm.near_duplicates import STAGES, THRESHOLD, TOLERANCE, drop_near_duplicates, least_matches, minhash, near_duplicate_classes, one_byte
 from eventtally.llm.ngram_trie import EliasFano, NgramTrie
 from eventtally.llm.sequence_packing import Limits, Packer, Piece, pack_texts
-from eventtally.llm.simhash import RADIUS, fingerprints, key_blocks, near_fingerprints
+from eventtally.llm.simhash import RADIUS, fingerprints, key_blocks, near_counts, near_fingerprints
 from eventtally.llm.surrogates import replace_personal_data
 from eventtally.llm.text_hashing import hash_words
 from eventtally.llm.toxicity_chain import drop_toxic, fit_chain, labelled_sample, score_texts as score_toxicity
@@ -160,7 +160,10 @@ def test_unrelated_long_texts_are_dropped_early():
     assert all((first[i] == first[j]).sum() < least for i in range(6) for j in range(i))
 
 
-def test_fingerprints_and_their_neighbours(spark):
+@pytest.mark.parametrize("block_rows", [3000, 7])
+def test_fingerprints_and_their_neighbours(spark, monkeypatch, block_rows):
+    monkeypatch.setattr("eventtally.llm.near_duplicates.in_blocks.__defaults__", (block_rows,))
+    monkeypatch.setattr("eventtally.llm.simhash.PAIRS_AT_ONCE", block_rows)
     one, same, other, none = fingerprints(pa.array([LONG, LONG, "something else altogether", None]))
     assert one == same != other and none == "0" * 32
     random = np.random.default_rng(2)
@@ -170,6 +173,14 @@ def test_fingerprints_and_their_neighbours(spark):
     frame = spark.createDataFrame([(f"{n:032x}",) for n in numbers], "fingerprint string")
     assert {tuple(row) for row in near_fingerprints(frame).collect()} == wanted
     assert {tuple(row) for row in near_fingerprints(frame, 3).collect()} == {pair for pair in wanted if pair[2] <= 3}
+    copies = Counter({f"{n:032x}": 1 + n % 3 for n in numbers})
+    near = Counter(copies)
+    for a, b, _ in wanted:
+        near[a] += copies[b]
+        near[b] += copies[a]
+    frame = spark.createDataFrame([(one,) for one in copies.elements()] + [(None,)], "fingerprint string")
+    assert {tuple(row) for row in near_counts(frame).collect()} == {(one, copies[one], near[one]) for one in copies}
+    assert near_counts(frame.limit(0)).count() == near_fingerprints(frame.limit(0)).count() == 0
 
 
 def test_most_texts_with_one_word_changed_are_neighbours():
