@@ -70,7 +70,7 @@ class WordEncoder:
         for merge in model["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             ranks.setdefault(spelled(left + right), len(ranks))
-        self._core = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})._core_bpe
+        self._core = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._core_bpe
         self._parts = {rank: part for part, rank in ranks.items()}
         self._ids = np.zeros(len(ranks), np.uint32)
         for token, i in model["vocab"].items():
@@ -81,24 +81,31 @@ class WordEncoder:
         self.tokens = pa.array([self.library.id_to_token(i) or "" for i in range(size)])
 
     def _joined(self, left: list[int], right: list[int]) -> list[int]:
-        """Encoding of two neighbouring parts of a piece, from their own encodings."""
+        """Encoding of two neighbouring parts of a piece, from their own encodings; ``left`` grows into it."""
         width = 4
         while True:
             i, j = max(0, len(left) - width), min(len(right), width)
             window = self._core.encode_single_piece(b"".join(map(self._parts.__getitem__, left[i:] + right[:j])))
             if (i == 0 or window[0] == left[i]) and (j == len(right) or window[-1] == right[j - 1]):
-                return left[:i] + window + right[j:]
+                left[i:] = window
+                left.extend(right[j:])
+                return left
             width *= 2
 
     def _piece(self, piece: bytes) -> list[int]:
         if len(piece) <= self.leaf_bytes:
             return self._core.encode_single_piece(piece)
-        cuts = [*range(0, len(piece), self.leaf_bytes)]
-        if len(piece) - cuts[-1] < 2:  # the end mark stays with the byte before it
-            cuts.pop()
-        leaves = [piece[a:b] for a, b in zip(cuts, [*cuts[1:], len(piece)])]
-        with ThreadPoolExecutor(os.cpu_count()) as pool:
-            parts = list(pool.map(self._core.encode_single_piece, leaves))
+        leaves, start = [], 0
+        while (end := start + self.leaf_bytes) < len(piece) - 1:  # the end mark stays with the byte before it
+            while piece[end] & 0xC0 == 0x80:  # a character's later bytes stay with its first
+                end += 1
+            if end >= len(piece) - 1:
+                break
+            leaves.append(piece[start:end].decode())
+            start = end
+        with ThreadPoolExecutor(os.cpu_count()) as pool:  # encoding a string, unlike single pieces, lets other threads run
+            parts = list(pool.map(self._core.encode_ordinary, leaves))
+        parts.append(self._core.encode_single_piece(piece[start:]))
         while len(parts) > 1:
             pairs = [self._joined(a, b) for a, b in zip(parts[::2], parts[1::2])]
             parts = pairs + parts[len(pairs) * 2 :]
