@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,6 +33,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows.checkpoint()``, with the shuffle files that it took removed once it is written.
+
+    Spark would otherwise keep them until the driver's JVM collects garbage, by when executors may be out of disk.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return rows.select("*").checkpoint()  # a new plan, as the setting holds for plans made under it
+    finally:
+        conf.set(setting, before)
+
+
 def filesystem(spark: SparkSession, path: str):
     """The Hadoop path object of ``path`` and the file system that it lies on."""
     jvm = spark.sparkContext._jvm
