@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from eventtally.llm.arrow_groups import whole_groups
 from eventtally.llm.ngram_trie import NgramTrie
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
-from eventtally.session import checkpoint_root
+from eventtally.session import checkpoint_root, stored
 
 # Stands for the words before a text.
 _START = np.uint64(0x2545F4914F6CDD1D)
@@ -189,7 +189,7 @@ def count_words(texts: DataFrame, buckets: int, context_entries: int) -> tuple[D
     checkpoint_root(texts.sparkSession)
     parts = texts.where("train").select("text").mapInArrow(counted, "bucket long, asks boolean, hashes binary, values binary")
     fields = "bucket long, asks boolean, hashes binary, values binary, tokens long, words long"
-    words = parts.groupBy("bucket").applyInArrow(summed, fields).checkpoint()
+    words = stored(parts.groupBy("bucket").applyInArrow(summed, fields))
     tokens, kinds = (one or 0 for one in words.agg(F.sum("tokens"), F.sum("words")).first())
     most, often = max(context_entries, tokens // MOST_CUT_WORDS), tokens // MOST_NUMBERED_WORDS
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from eventtally.llm.membership import may_be_in
 from eventtally.llm.near_duplicates import in_blocks, map_cells
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
+from eventtally.session import stored
 
 BITS = 128
 TERM_WORDS = 5
@@ -143,13 +144,13 @@ def _near_rows(table: pa.Table, starts: np.ndarray, radius: int, together: int)
 def _in_tables(kinds: DataFrame, radius: int, together: int) -> DataFrame:
     """Distinct fingerprints ``kinds (id, rows)`` dealt to the cells of all tables, but for those that are alone there."""
     table = kinds.select("id", "rows", F.inline(block_keys(F.col("id"), radius, together))).withColumnRenamed("rows", "copies")
-    shared = table.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("key").checkpoint()
+    shared = stored(table.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("key"))
     return in_blocks(may_be_in(table, F.col("key"), shared, "meets").where("meets").drop("meets"), "key")
 
 
 def _kinds(fingerprints: DataFrame) -> DataFrame:
     named = fingerprints.where("fingerprint is not null").groupBy(F.col("fingerprint").alias("id"))
-    return named.agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    return stored(named.agg(F.count(F.lit(1)).alias("rows")))
 
 
 def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
