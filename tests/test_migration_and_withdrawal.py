@@ -34,6 +34,16 @@ def test_migration_sums_outputs_as_long(spark, tmp_path):
     assert rows(read_parquet_series(spark, out)) == [("047", "", 2 * big), ("A/B", "1", 1)]
 
 
+def test_several_string_outputs_are_written_at_once(spark, tmp_path):
+    runs = spark.createDataFrame([(1, "A/B", "2", 5), (1, "A/B", "1", 6), (2, "A/B", "1", 7), (2, "C", "", 8)], f"run_id BIGINT, {SERIES}")
+    base, out = str(tmp_path / "outputs"), str(tmp_path / "out")
+    write_series(runs, base, count_as_string=True, keep_country=True, series_by="run_id")
+    assert rows(spark.read.parquet(f"{base}/run_id=1/country=A%2FB")) == [("A/B", "1", "6"), ("A/B", "2", "5")]
+    assert rows(spark.read.parquet(f"{base}/run_id=2/country=C")) == [("C", "", "8")]
+    migrate_string_series(spark, [f"{base}/run_id=1", f"{base}/run_id=2"], out)
+    assert rows(read_parquet_series(spark, out)) == [("A/B", "1", 13), ("A/B", "2", 5), ("C", "", 8)]
+
+
 @pytest.mark.parametrize("count", ["1.0", "", " 1", "1\n", "-1", None, "9" * 20])
 def test_migration_refuses_odd_counts_and_keeps_the_output(spark, tmp_path, count):
     source = string_output(spark, str(tmp_path / "source"), [("FRA", "1", count)])
