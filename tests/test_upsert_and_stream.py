@@ -154,3 +154,20 @@ def test_interrupted_upsert_is_finished_before_the_next(spark, tmp_path, monkeyp
     assert table.upsert(second, "second") is True
     assert table.upsert(first, "first\nbatch") is False
     assert rows(table.read()) == [("FRA", "20240101", 111)]
+
+
+def test_first_landed_line_of_an_event_counts_when_files_are_read_together(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    line = "{}\t20240101\t\t\t\t\t\t{}\tx"
+    land(None, landing, "a.tsv", [line.format("e1", "USA")] + [line.format("e2", name) for name in ("FRA", "USA", "DEU")] * 50)
+    land(None, landing, "b.tsv", [line.format("e1", "DEU"), line.format("", "DEU"), line.format("", "DEU")])
+    os.utime(landing / "a.tsv", (2000, 2000))
+    os.utime(landing / "b.tsv", (1000, 1000))
+    for _ in range(2):
+        start_daily_counts_stream(
+            spark, str(landing), result, checkpoint, available_now=True, repeats_count=False
+        ).awaitTermination()
+        assert rows(stream_result(spark, result)) == [("DEU", "20240101", 3), ("FRA", "20240101", 1)]
+        land(None, landing, "c.tsv", [line.format("e1", "ESP"), line.format("e2", "ESP")])
