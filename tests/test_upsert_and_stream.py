@@ -171,3 +171,15 @@ def test_first_landed_line_of_an_event_counts_when_files_are_read_together(spark
         ).awaitTermination()
         assert rows(stream_result(spark, result)) == [("DEU", "20240101", 3), ("FRA", "20240101", 1)]
         land(None, landing, "c.tsv", [line.format("e1", "ESP"), line.format("e2", "ESP")])
+
+
+def test_a_stream_lists_its_input_in_few_tasks(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for k in range(40):
+        land(None, landing, f"{k}/a.tsv", ["1\t20240101\t\t\t\t\t\tFRA\tx"])
+    known = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    update_daily_counts(spark, str(landing), str(tmp_path / "result"), str(tmp_path / "checkpoint"))
+    assert rows(stream_result(spark, str(tmp_path / "result"))) == [("FRA", "20240101", 40)]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in set(tracker.getJobIdsForGroup(None)) - known for s in tracker.getJobInfo(job).stageIds]
+    assert max((stage.numTasks for stage in stages if stage), default=0) < 40
