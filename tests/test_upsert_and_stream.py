@@ -2,6 +2,7 @@ import os
 
 from eventtally.operators import count_by_fields
 from eventtally.plans.upsert import SeriesTable
+from eventtally.session import SHUFFLE_PARTITIONS, session_setting
 from eventtally.streaming import merge_changes, start_daily_counts_stream, stream_result, update_daily_counts
 from golden import GOLDEN_COUNTS, GOLDEN_LINES, lines_frame
 
@@ -183,3 +184,15 @@ def test_a_stream_lists_its_input_in_few_tasks(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(s) for job in set(tracker.getJobIdsForGroup(None)) - known for s in tracker.getJobInfo(job).stageIds]
     assert max((stage.numTasks for stage in stages if stage), default=0) < 40
+
+
+def test_totals_are_kept_in_few_tasks_also_after_a_restart(spark, tmp_path):
+    landing = tmp_path / "landing"
+    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    with session_setting(spark, SHUFFLE_PARTITIONS, "40"):
+        for name, lines in (("a.tsv", GOLDEN_LINES[:7]), ("b.tsv", GOLDEN_LINES[7:])):
+            land(None, landing, name, lines)
+            update_daily_counts(spark, str(landing), result, checkpoint)
+            assert len([name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]) == 8
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "40"
+    assert rows(stream_result(spark, result)) == GOLDEN_COUNTS
