@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.llm.arrow_groups import whole_groups
-from eventtally.llm.ngram_trie import NgramTrie
+from eventtally.llm.ngram_trie import NgramTrie, ascending, distinct, numbered
 from eventtally.llm.text_hashing import hash_words, mix, text_slices
 from eventtally.session import checkpoint_root, stored
 
@@ -38,6 +38,8 @@ MOST_CUT_WORDS, MOST_NUMBERED_WORDS = 1 << 22, 1 << 18
 BUCKET_BYTES = 16 << 20
 # Words that a task counts before it passes the counts on.
 COUNTED_WORDS = 2_000_000
+# Sequences whose shards are found at a time, which takes little memory.
+DEALT = 1 << 16
 # Added to the count of each word, seen or not, in the plain model for comparison.
 PLAIN = 0.1
 _UNSEEN = 0.75
@@ -80,11 +82,16 @@ class Corpus:
             key = key + (mix(first) % slices + turn % both) % slices
         return (mix(key) % np.uint64(self.shards)).astype(np.int64)
 
-    def packed_words(self, words: np.ndarray) -> tuple[bytes, bytes]:
-        """Distinct hashes in ascending order in few bytes: those of rare words, and the places of the frequent ones."""
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """Places of the frequent words, and -1 for rare ones."""
         at = np.minimum(np.searchsorted(self.numbered, words), len(self.numbered) - 1)
-        known = self.numbered[at] == words
-        return _packed_hashes(words[~known]), _packed(np.diff(at[known], prepend=0).astype(np.uint32))
+        return np.where(self.numbered[at] == words, at, -1)
+
+    @staticmethod
+    def packed_words(words: np.ndarray, numbers: np.ndarray) -> tuple[bytes, bytes]:
+        """Distinct hashes in ascending order in few bytes: those of rare words, and the places of the frequent ones."""
+        known = numbers >= 0
+        return _packed_hashes(words[~known]), _packed(np.diff(numbers[known], prepend=0).astype(np.uint32))
 
     def unpacked_words(self, rare: bytes, numbers: bytes) -> np.ndarray:
         places = np.cumsum(_unpacked(numbers, np.uint32), dtype=np.int64)
@@ -125,25 +132,24 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in ascending order with the sums of their counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
+    keys, order = ascending(keys)
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     return keys[firsts], np.add.reduceat(counts[order], firsts) if len(firsts) else counts[:0]
 
 
-def _contexts(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The second and the first word before each token."""
-    before = np.append(_START, hashes)[:-1]
-    before[first[:-1]] = _START
-    earlier = np.append(_START, before)[:-1]
-    earlier[first[:-1]] = _START
+def _contexts(tokens: np.ndarray, first: np.ndarray, start: np.generic = _START) -> tuple[np.ndarray, np.ndarray]:
+    """The second and the first word before each token; ``start`` stands before a text."""
+    before = np.append(start, tokens)[:-1]
+    before[first[:-1]] = start
+    earlier = np.append(start, before)[:-1]
+    earlier[first[:-1]] = start
     return earlier, before
 
 
 def _distinct(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of a word and a small number."""
-    kinds, at = np.unique(words, return_inverse=True)
-    pairs = np.unique((at << 32) | values)
+    kinds, at = numbered(words)
+    pairs = distinct((at << 32) | values)
     return kinds[pairs >> 32], pairs & 0xFFFFFFFF
 
 
@@ -173,7 +179,7 @@ def count_words(texts: DataFrame, buckets: int, context_entries: int) -> tuple[D
         parts, size = [], 0
         for batch in text_slices(batches, "text"):
             hashes, _ = _tokens(batch.column("text"))
-            parts.append(_sums(hashes, np.ones(len(hashes), np.int64)))
+            parts.append(np.unique(hashes, return_counts=True))
             size += len(parts[-1][0])
             if size > COUNTED_WORDS:
                 yield _in_buckets(*_sums(*map(np.concatenate, zip(*parts))), buckets, False)
@@ -214,9 +220,11 @@ def count_words(texts: DataFrame, buckets: int, context_entries: int) -> tuple[D
 
 def _by_shard(shard: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct shards, and the places of each one's entries."""
-    order = np.argsort(shard.astype(np.min_scalar_type(int(shard.max(initial=0)))), kind="stable")
-    found, starts = np.unique(shard[order], return_index=True)
-    return found, np.split(order, starts[1:])
+    small = shard.astype(np.min_scalar_type(int(shard.max(initial=0))))
+    order = np.argsort(small, kind="stable")
+    small = small[order]
+    starts = np.flatnonzero(np.append(True, small[1:] != small[:-1])[: len(small)])
+    return shard[order[starts]], np.split(order, starts[1:])
 
 
 def _by_text(owners: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -246,8 +254,12 @@ def score_texts(
         hashes, first = _tokens(batch.column("text"))
         ids = batch.column("id").fill_null(-(1 << 63)).to_numpy()
         turn = mix(np.add.reduceat(hashes, first[:-1]) + ids.view(np.uint64))  # by text, for rows without ids
+        turn = np.repeat(turn, np.diff(first))
         earlier, before = _contexts(hashes, first)
-        return earlier, before, hashes, shared.value.shard(earlier, before, np.repeat(turn, np.diff(first))), first
+        shard = np.zeros(len(hashes), np.uint32)
+        for part in (slice(at, at + DEALT) for at in range(0, len(hashes), DEALT)):
+            shard[part] = shared.value.shard(earlier[part], before[part], turn[part])
+        return earlier, before, hashes, shard, first
 
     def sent_row(shard: int, kind: int, *values: np.ndarray) -> list:
         return [shard, kind, *map(_packed, values), *[b""] * (5 - len(values))]
@@ -260,25 +272,31 @@ def score_texts(
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per shard: its words, each sequence as places among them, and the texts with their numbers of sequences."""
         for batch in text_slices(batches, "text", 16 << 20):
-            *grams, shard, first = sequences(batch)
+            hashes, shard, first = sequences(batch)[2:]
+            kinds, tokens = numbered(np.append(hashes, _START))
+            del hashes
+            tokens, numbers = tokens.astype(np.uint32), shared.value.numbers(kinds)
+            grams, places = (*_contexts(tokens[:-1], first, tokens[-1]), tokens[:-1]), np.zeros(len(kinds), np.uint32)
             owners = np.repeat(np.arange(batch.num_rows), np.diff(first))
             ids = batch.column("id").fill_null(-(1 << 63)).to_numpy()
             trained = batch.column("train").to_numpy(zero_copy_only=False)
             found, parts = _by_shard(shard)
             rows = []
             for home, own in zip(found.tolist(), parts):
-                words, codes = np.unique(np.concatenate([one[own] for one in grams]), return_inverse=True)
+                sent = np.concatenate([one[own] for one in grams])
+                words = distinct(sent)
+                places[words] = np.arange(len(words))
                 texts, sizes = np.unique(owners[own], return_counts=True)
-                rare, numbers = shared.value.packed_words(words)
-                others = map(_packed, (sizes * 2 + trained[texts], codes.astype(np.uint32), np.diff(ids[texts], prepend=0)))
-                rows.append([home, TEXTS, rare, *others, numbers])
+                rare, frequent = Corpus.packed_words(kinds[words], numbers[words])
+                others = map(_packed, (sizes * 2 + trained[texts], places[sent], np.diff(ids[texts], prepend=0)))
+                rows.append([home, TEXTS, rare, *others, frequent])
             yield sent_rows(rows)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words whose counts each shard needs; those of the most frequent words are known everywhere."""
         parts, size = [], 0
         for batch in text_slices(batches, "text", 16 << 20):
-            _, _, hashes, shard, _ = sequences(batch)
+            hashes, shard = sequences(batch)[2:4]
             rare = shared.value.slices(hashes) == 1
             parts.append(_distinct(hashes[rare], shard[rare]))
             size += len(parts[-1][0])
@@ -360,7 +378,7 @@ def score_texts(
             return np.zeros(0, np.int64), *np.zeros((4, 0))
         held = [corpus.unpacked_words(*one) for one in zip(texts.column("keys").to_pylist(), texts.column("numbers").to_pylist())]
         sent = [[_unpacked(row, np.uint64).reshape(3, -1) for row in one.column("keys").to_pylist()] for one in (cut, pairs)]
-        words = np.unique(np.concatenate([*held, *(one.ravel() for rows in sent for one in rows)]))
+        words = distinct(np.concatenate([*held, *(one.ravel() for rows in sent for one in rows)]))
         codes = [np.searchsorted(words, one).astype(np.uint32)[_unpacked(row.as_py(), np.uint32)].reshape(3, -1) for one, row in zip(held, texts.column("codes"))]
         first, second, third = np.concatenate(codes, 1)
         sizes = _joined(texts, "counts", np.int64)
@@ -374,14 +392,15 @@ def score_texts(
             counts[at[own]] = found[own]
         lower = np.where(counts > 0, counts - _UNSEEN, _UNSEEN * corpus.words + 1) / (corpus.tokens + 1)
 
-        ends, at = np.unique((second.astype(np.int64) << 32) | third, return_inverse=True)
+        bits = len(words).bit_length()
+        ends, at = numbered((second.astype(np.int64) << bits) | third)
         del second
-        at <<= 32
+        at <<= bits
         at |= first
-        grams, at = np.unique(at, return_inverse=True)
+        grams, at = numbered(at)
         at = at.astype(np.uint32)
-        ends, first = ends[grams >> 32], grams & 0xFFFFFFFF
-        second, last = ends >> 32, ends & 0xFFFFFFFF
+        ends, first = ends[grams >> bits], grams & ((1 << bits) - 1)
+        second, last = ends >> bits, ends & ((1 << bits) - 1)
         trained = np.bincount(at, np.repeat(sizes & 1, sizes >> 1), len(grams)).astype(np.int64)
         learned, known_pairs = (first, second, last, trained), None
         if len(corpus.hashes):

@@ -16,21 +16,74 @@ import numpy as np
 LOG_STEPS = 4096
 # Taken off every count for the words not seen in a context.
 DISCOUNT = 0.75
+# Sequences looked up at a time: few enough for their numbers to stay in the processor's cache.
+LOOKED_UP = 1 << 14
 
 _ONE = np.uint64(1)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order, by sorting: ``np.unique`` fills a hash table, which is slower for many integers."""
+    values = np.sort(values)
+    return values[_new(values)]
+
+
+def _new(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def ascending(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers from 0 up in ascending order, and the place that each one had.
+
+    The places are sorted as the last bits of the numbers, several times as fast as ``np.argsort``. Where that cuts off
+    bits that matter, ``np.argsort`` does it.
+    """
+    if (values[1:] >= values[:-1]).all():
+        return values, np.arange(len(values))
+    spare, taken = np.uint64(64 - int(values.max()).bit_length()), np.uint64(len(values).bit_length())
+    keys = values.astype(np.uint64) << spare
+    keys >>= taken
+    keys <<= taken
+    keys |= np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    keys &= (_ONE << taken) - _ONE
+    places = keys.view(np.int64)
+    found = values[places]
+    if (found[1:] < found[:-1]).any():
+        places = np.argsort(values)
+        found = values[places]
+    return found, places
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers (from 0 up) in ascending order, and the place of each value among them."""
+    found, places = ascending(values)
+    new = _new(found)
+    found, ranks = found[new], np.cumsum(new)
+    ranks -= 1
+    numbers = np.empty(len(values), np.int64)
+    numbers[places] = ranks
+    return found, numbers
+
+
 def _mapped(values: np.ndarray) -> np.ndarray:
     if not values.size:
         return values
     with tempfile.TemporaryFile() as file:
         values.tofile(file)
         file.flush()
-        return np.memmap(file, values.dtype, "r", shape=values.shape)
+        return np.memmap(file, values.dtype, "r", shape=values.shape).view(np.ndarray)
 
 
 def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Position of the ``rank``-th set bit (from 0) in a bit vector; ``before`` counts the bits ahead of each word."""
+    if not len(rank):
+        return np.zeros(0, np.int64)
+    begin, end = np.searchsorted(before, [rank.min(), rank.max()], "right")
+    if end - begin < len(rank) // 2:  # ranks close together: list all set bits there
+        bits = np.unpackbits(words[begin - 1 : end].view(np.uint8), bitorder="little")
+        return (begin - 1) * 64 + np.flatnonzero(bits.view(bool))[rank - before[begin - 1]]
     at = np.searchsorted(before, rank, "right") - 1
     left, word = (rank - before[at]).astype(np.uint64), words[at]
     place = np.zeros(len(rank), np.uint64)
@@ -83,11 +136,13 @@ class EliasFano:
         high, beyond = np.minimum(high, most - 1), high >= most
         start = np.where(high > 0, _select(self.zeros, self.zeros_before, np.maximum(high - 1, 0)) - high + 1, 0)
         end = _select(self.zeros, self.zeros_before, high) - high
-        low, last = values & np.uint64((1 << self.low_bits) - 1), max(self.size - 1, 0)
-        while (open_ := start < end).any():
-            middle = (start + end) // 2
-            less = open_ & (self._low(np.minimum(middle, last)) < low)
-            start, end = np.where(less, middle + 1, start), np.where(open_ & ~less, middle, end)
+        low = values & np.uint64((1 << self.low_bits) - 1)
+        open_ = np.flatnonzero(start < end)
+        while len(open_):
+            middle = (start[open_] + end[open_]) // 2
+            less = self._low(middle) < low[open_]
+            start[open_[less]], end[open_[~less]] = middle[less] + 1, middle[~less]
+            open_ = open_[start[open_] < end[open_]]
         return np.where(beyond, self.size, start)
 
 
@@ -95,7 +150,7 @@ class _Level:
     """The words that follow each context: those of context ``i`` stand from ``begins[i]`` to ``begins[i + 1]``."""
 
     def __init__(self, parents: np.ndarray, words: np.ndarray, contexts: int):
-        begins = np.searchsorted(parents, np.arange(contexts + 1))
+        begins = np.append(0, np.cumsum(np.bincount(parents, minlength=contexts)))
         self.begins = EliasFano(begins)
         last = np.where(np.diff(begins) > 0, words[begins[1:] - 1].astype(np.uint64) + _ONE, np.uint64(0))
         bases = np.append(np.uint64(0), np.cumsum(last, dtype=np.uint64))
@@ -103,13 +158,19 @@ class _Level:
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Place of each word among those of its context (numbers from 0), or -1."""
+        if not len(contexts):
+            return np.zeros(0, np.int64)
         begin, end = self.begins[contexts].astype(np.int64), self.begins[contexts + 1].astype(np.int64)
-        base = np.where(begin > 0, self.words[np.maximum(begin - 1, 0)], np.uint64(0))
+        low = max(int(begin.min()) - 1, 0)
+        high = max(int(end.max()), low + 1)
+        near = high - low < 4 * len(contexts)  # contexts close together: read all their words
+        low, values = (low, self.words[np.arange(low, high)]) if near else (0, self.words)
+        base = np.where(begin > 0, values[np.maximum(begin - 1, 0) - low], np.uint64(0))
         wanted = base + words.astype(np.uint64) + _ONE
-        at = self.words.successor(wanted)
+        at = low + (np.searchsorted(values, wanted) if near else values.successor(wanted))
         inside = at < end
-        at = np.where(inside, at, np.minimum(begin, self.words.size - 1))
-        return np.where(inside & (self.words[at] == wanted), at, -1)
+        at = np.where(inside, at, np.minimum(begin, high - 1))
+        return np.where(inside & (values[at - low] == wanted), at, -1)
 
 
 def _find_runs(level: _Level, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -139,9 +200,9 @@ class NgramTrie:
         self.size = len(seconds)
         if not self.size:
             return
-        keys, at = np.unique((seconds.astype(np.int64) << 32) | thirds, return_inverse=True)
+        keys, at = numbered((seconds.astype(np.int64) << 32) | thirds)
         pair_counts, thirds = np.bincount(at, pair_counts), keys & 0xFFFFFFFF
-        middles, above = np.unique(keys >> 32, return_inverse=True)
+        middles, above = numbered(keys >> 32)
         self.middle = _Level(np.zeros(len(middles), np.int64), middles, 1)
         self.pairs = _Level(above, thirds, len(middles))
         totals, kinds = np.bincount(above, pair_counts), np.bincount(above)
@@ -152,10 +213,11 @@ class NgramTrie:
         self.grams_size = len(first)
         if not self.grams_size:
             return
-        at = np.searchsorted(keys, (second << 32) | third)
+        at = np.searchsorted(keys, (second << 32) | third) if pairs else at
         self.grams = _Level(at, first, len(keys))
-        contexts, within = np.unique((above[at] << 32) | first, return_inverse=True)
-        self.contexts = _Level(contexts >> 32, contexts & 0xFFFFFFFF, len(middles))
+        bits = int(first.max()).bit_length()
+        contexts, within = numbered((above[at] << bits) | first)
+        self.contexts = _Level(contexts >> bits, contexts & ((1 << bits) - 1), len(middles))
         totals, kinds = np.bincount(within, counts), np.bincount(within)
         rest = DISCOUNT * kinds / totals
         self.rest = _quantised(np.log10(rest))
@@ -163,7 +225,10 @@ class NgramTrie:
 
     def log10(self, grams: list[np.ndarray]) -> np.ndarray:
         """Logarithm of each gram's last word's probability after the other two; fastest for grams in the trie's order."""
-        first, second, third = grams
+        parts = range(0, len(grams[0]), LOOKED_UP)
+        return np.concatenate([np.zeros(0), *(self._log10(*(one[at : at + LOOKED_UP] for one in grams)) for at in parts)])
+
+    def _log10(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
         result = np.log10(self.lower[third])
         if not self.size:
             return result

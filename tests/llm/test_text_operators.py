@@ -18,7 +18,7 @@ from eventtally.llm.exact_dedup import DUPLICATES_SQL, drop_exact_duplicates, fi
 from eventtally.llm.language_model import score_texts
 from eventtally.llm.membership import may_be_in, without_ids
 from eventtally.llm.near_duplicates import STAGES, THRESHOLD, TOLERANCE, drop_near_duplicates, least_matches, minhash, near_duplicate_classes, one_byte
-from eventtally.llm.ngram_trie import EliasFano, NgramTrie
+from eventtally.llm.ngram_trie import EliasFano, NgramTrie, distinct, numbered
 from eventtally.llm.sequence_packing import Limits, Packer, Piece, pack_texts
 from eventtally.llm.simhash import RADIUS, fingerprints, key_blocks, near_counts, near_fingerprints
 from eventtally.llm.surrogates import replace_personal_data
@@ -216,6 +216,31 @@ def test_new_sequences_are_scored_by_their_word_pair():
     assert known > log10(0.9) and other < log10(0.1)
 
 
+def test_numbers_are_told_apart_by_all_their_bits():
+    random = np.random.default_rng(8)
+    alike = np.uint64(1 << 63) + random.integers(0, 50, 3000).astype(np.uint64)
+    for values in (alike, random.integers(0, 1 << 62, 3000), random.integers(0, 900, 3000), np.arange(5) // 2, np.zeros(0, np.int64)):
+        kinds, places = np.unique(values, return_inverse=True)
+        found, at = numbered(values)
+        assert found.tolist() == distinct(values).tolist() == kinds.tolist()
+        assert at.tolist() == places.tolist()
+
+
+def test_sequences_in_order_are_looked_up_with_few_reads(monkeypatch):
+    random = np.random.default_rng(9)
+    grams, counts = np.unique(random.zipf(1.3, (60_000, 3)) % 5000, axis=0, return_counts=True)
+    asked = np.concatenate([grams, random.integers(0, 5000, (9000, 3))])
+    grams, counts = grams[order := np.lexsort(grams.T[[0, 2, 1]])], counts[order]
+    asked = asked[np.lexsort(asked.T[[0, 2, 1]])]
+    trie = NgramTrie(list(grams.T), counts, np.full(5000, 1 / 5000))
+    read, low = [], EliasFano._low
+    monkeypatch.setattr(EliasFano, "_low", lambda self, at: read.append(len(at)) or low(self, at))
+    found = trie.log10(list(asked.T))
+    assert sum(read) < 10 * len(asked)
+    few = random.permutation(len(asked))[:300]  # far apart, so each is searched for
+    assert found[few].tolist() == trie.log10(list(asked[few].T)).tolist()
+
+
 def test_language_model_counts_and_plain_score(spark, odd, empty, monkeypatch):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     texts = {k: f"The cat {k % 5} sat\non the mat{'!' * (k % 3)}" for k in range(60)} | {60: "", 61: "unseen words"}
