op4_simhash: sort terms within each text and add up votes one bit at a time

Symptom: fingerprinting texts took most of the query's CPU time: 194 of about 263 task seconds over 0.51 GB of documents.
Evidence: a profile showed over half of the Python time in adding up votes for eight bits at once, where the values to be added lie apart, and a quarter in sorting the terms of many texts together.
Fix: each text's terms are sorted on their own, and the votes for one bit are added up at a time, side by side in memory. Fingerprints stay the same, bit for bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 699 -> 474 s, shuffle 1.06 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5933 -> 3618 s, shuffle 13.53 -> 13.03 GB, spill 2.58 -> 2.58 GB, read 6.07 -> 6.07 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 455 -> 348 s, shuffle 0.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -36,22 +36,25 @@ PAIRS_AT_ONCE = 1 << 20
 def fingerprints(texts: pa.Array) -> list[str]:
     """Fingerprint of each text, as ``BITS / 4`` hexadecimal digits; a text without words has all bits 0."""
     terms = hash_words(texts).runs(TERM_WORDS)
-    owners = terms.owners()
-    order = np.lexsort([terms.hashes, owners])
-    owners, hashes = owners[order], terms.hashes[order]
+    owners, hashes = terms.owners(), terms.hashes
+    for start, end in zip(terms.first, terms.first[1:]):
+        hashes[start:end].sort()  # equal terms of a text now follow one another
     new = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (hashes[1:] != hashes[:-1]))[: len(hashes)])
     repeats = np.diff(np.append(new, len(hashes)))
     owners, hashes, weights = owners[new], hashes[new], (1 + np.log2(repeats)).astype(np.float32)
     result = np.zeros((len(texts), BITS // 8), np.uint8)
     firsts = np.flatnonzero(np.append(True, np.diff(owners) != 0)[: len(owners)])
     if len(firsts):
-        total = np.add.reduceat(weights, firsts)
+        half = np.add.reduceat(weights, firsts) / 2
+        won = np.empty((BITS, len(firsts)), bool)
         for part in range(BITS // 64):
             words = mix(hashes + np.uint64(part + 1)).view(np.uint8).reshape(-1, 8)
             for byte in range(8):
-                bits = np.unpackbits(words[:, byte : byte + 1], axis=1)
-                votes = np.add.reduceat(bits * weights[:, None], firsts)
-                result[owners[firsts], part * 8 + byte] = np.packbits(votes > total[:, None] / 2, axis=1)[:, 0]
+                column = words[:, byte].copy()
+                for bit in range(8):  # one at a time, so that the votes to be added up lie side by side
+                    votes = (column >> (7 - bit) & 1) * weights
+                    won[part * 64 + byte * 8 + bit] = np.add.reduceat(votes, firsts) > half
+        result[owners[firsts]] = np.packbits(won, axis=0).T
     return [row.tobytes().hex() for row in result]
 
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from math import log10
 
@@ -22,7 +23,7 @@ from eventtally.llm.ngram_trie import EliasFano, NgramTrie, distinct, numbered
 from eventtally.llm.sequence_packing import Limits, Packer, Piece, pack_texts
 from eventtally.llm.simhash import RADIUS, fingerprints, key_blocks, near_counts, near_fingerprints
 from eventtally.llm.surrogates import replace_personal_data
-from eventtally.llm.text_hashing import hash_words
+from eventtally.llm.text_hashing import hash_words, mix
 from eventtally.llm.toxicity_chain import drop_toxic, fit_chain, labelled_sample, score_texts as score_toxicity
 
 SCHEMA = "doc_id long, text string, class_id string, ids string"  # the last two clash with names of results
@@ -183,6 +184,33 @@ def test_fingerprints_and_their_neighbours(spark, monkeypatch, block_rows):
     assert near_counts(frame.limit(0)).count() == near_fingerprints(frame.limit(0)).count() == 0
 
 
+def test_fingerprint_bits_follow_the_weighted_votes_of_distinct_terms():
+    def plain(text):
+        terms = Counter(hash_words(pa.array([text], pa.string())).runs(5).hashes.tolist())
+        bits = ""
+        for part in (1, 2):
+            hashes = {term: int(mix(np.array([term], np.uint64) + np.uint64(part))[0]).to_bytes(8, "little") for term in terms}
+            for bit in range(64):
+                votes = [(1 + np.log2(n)) * (1 if hashes[term][bit // 8] >> (7 - bit % 8) & 1 else -1) for term, n in terms.items()]
+                bits += "1" if sum(votes) > 1e-9 else "0"
+        return f"{int(bits, 2):032x}"
+
+    # Terms are repeated 1, 2 or 4 times, so that ties are exact.
+    texts = ["", None, "One", " \t", "a b c d e f g h", LONG, "a b c d e " * 2, "x y z v w " * 4 + "end", None, LONG + " more"]
+    assert fingerprints(pa.array(texts, pa.string())) == [plain(text) for text in texts]
+    assert fingerprints(pa.array([], pa.string())) == []
+
+
+def test_voting_takes_little_more_memory_than_hashing():
+    texts, peaks = pa.array([" ".join(f"w{k}" for k in range(300_000))]), []
+    for work in (lambda: hash_words(texts).runs(5), lambda: fingerprints(texts)):
+        tracemalloc.start()
+        work()
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_most_texts_with_one_word_changed_are_neighbours():
     texts = [[f"w{k}.{n}" for n in range(500)] for k in range(100)]
     edited = [[*text[:250], "changed", *text[251:]] for text in texts]
