op4_simhash: count the fingerprints that share a key once instead of twice

Symptom: with cheaper fingerprints, a quarter of the remaining task time went into the tables in which near fingerprints meet.
Evidence: three stages each worked out all 10.6 million keys of 256,410 documents, two of them only to count the rows that share a key.
Fix: the first count is kept and handed to the step that deals rows to tasks, which counted them again. Results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 699 -> 474 s, shuffle 1.06 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5933 -> 3618 s, shuffle 13.53 -> 13.03 GB, spill 2.58 -> 2.58 GB, read 6.07 -> 6.07 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 455 -> 348 s, shuffle 0.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -94,13 +94,15 @@ def _signed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(signed, "id long, words binary, signature binary, bands array<long>")
 
 
-def in_blocks(rows: DataFrame, group: str, most: int = BLOCK_ROWS) -> DataFrame:
+def in_blocks(rows: DataFrame, group: str, most: int = BLOCK_ROWS, *, sizes: DataFrame | None = None) -> DataFrame:
     """Deal ``rows (id, <group>, ...)`` to cells in which all pairs of a group meet; groups of one row are left out.
 
     A group of up to ``most`` rows is one cell. A larger one is cut into blocks, with a cell for each pair of them.
     Adds ``cell`` and ``side``: 0 where all pairs of the cell count, else the block (1 or 2) of a pair of blocks.
+    ``sizes (<group>, rows)`` holds the groups of several rows, if they were counted and stored before.
     """
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").checkpoint()
+    if sizes is None:
+        sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").checkpoint()
     blocks = F.ceil(F.col("rows") / most).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = join_by_size(rows, sizes, group, F.col("id")).select(*rows.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))

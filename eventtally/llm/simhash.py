@@ -147,8 +147,9 @@ def _near_rows(table: pa.Table, starts: np.ndarray, radius: int, together: int)
 def _in_tables(kinds: DataFrame, radius: int, together: int) -> DataFrame:
     """Distinct fingerprints ``kinds (id, rows)`` dealt to the cells of all tables, but for those that are alone there."""
     table = kinds.select("id", "rows", F.inline(block_keys(F.col("id"), radius, together))).withColumnRenamed("rows", "copies")
-    shared = stored(table.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("key"))
-    return in_blocks(may_be_in(table, F.col("key"), shared, "meets").where("meets").drop("meets"), "key")
+    sizes = stored(table.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"))
+    meeting = may_be_in(table, F.col("key"), sizes.select("key"), "meets").where("meets").drop("meets")
+    return in_blocks(meeting, "key", sizes=sizes)
 
 
 def _kinds(fingerprints: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from eventtally.llm import membership
 from eventtally.llm.exact_dedup import DUPLICATES_SQL, drop_exact_duplicates, find_exact_duplicates
 from eventtally.llm.language_model import score_texts
 from eventtally.llm.membership import may_be_in, without_ids
-from eventtally.llm.near_duplicates import STAGES, THRESHOLD, TOLERANCE, drop_near_duplicates, least_matches, minhash, near_duplicate_classes, one_byte
+from eventtally.llm.near_duplicates import STAGES, THRESHOLD, TOLERANCE, drop_near_duplicates, in_blocks, least_matches, minhash, near_duplicate_classes, one_byte
 from eventtally.llm.ngram_trie import EliasFano, NgramTrie, distinct, numbered
 from eventtally.llm.sequence_packing import Limits, Packer, Piece, pack_texts
 from eventtally.llm.simhash import RADIUS, fingerprints, key_blocks, near_counts, near_fingerprints
@@ -184,6 +184,13 @@ def test_fingerprints_and_their_neighbours(spark, monkeypatch, block_rows):
     assert near_counts(frame.limit(0)).count() == near_fingerprints(frame.limit(0)).count() == 0
 
 
+def test_groups_that_were_counted_before_are_dealt_alike(spark):
+    rows = spark.createDataFrame([(n, n % 7 if n < 90 else n) for n in range(100)] + [(100, None), (101, None)], "id long, key long")
+    sizes = rows.groupBy("key").count().where("count > 1").withColumnRenamed("count", "rows")
+    counted, given = in_blocks(rows, "key", 5), in_blocks(rows, "key", 5, sizes=sizes)
+    assert sorted(map(tuple, given.collect())) == sorted(map(tuple, counted.collect())) != []
+
+
 def test_fingerprint_bits_follow_the_weighted_votes_of_distinct_terms():
     def plain(text):
         terms = Counter(hash_words(pa.array([text], pa.string())).runs(5).hashes.tolist())
